@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -65,7 +66,14 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _naive(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _norm(v):
+    v = _naive(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -87,9 +95,9 @@ def rows_of(df_rows):
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9):
     """The Spark result equals the DuckDB result of ``sql`` as a multiset (floats within ``rel``)."""
-    got = [tuple(r) for r in spark_df.collect()]
+    got = [tuple(_naive(v) for v in r) for r in spark_df.collect()]
     con = duck(data_dir)
-    want = con.execute(sql).fetchall()
+    want = [tuple(_naive(v) for v in r) for r in con.execute(sql).fetchall()]
     cols = spark_df.columns
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     got_s = sorted(got, key=lambda r: _key(tuple(_norm(v) for v in r)))
