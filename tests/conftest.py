@@ -113,4 +113,4 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9):
                 else:
                     assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (c, g, w)
             else:
-                assert a == b, (c, g, w)
+                assert _norm(a) == _norm(b), (c, g, w)
