@@ -7,7 +7,7 @@ and where and when vehicles wait longest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytrace.functions.columns import half_width
@@ -191,46 +191,61 @@ REGION_BUSIEST_LANES_SQL = _busiest_sql(_SELECTED)
 def _congestion(rows: DataFrame, with_busiest: bool) -> DataFrame:
     """Longest mean wait by lane and by hour, plus (optionally) the busiest lanes.
 
-    All parts derive from one (hour, lane) aggregate holding the waiting sum,
-    the waiting count and the row count; Spark computes it once and reuses
-    its shuffle for every part, so the raw rows are scanned and shuffled once.
+    The raw rows are scanned and shuffled once: a single (hour, lane)
+    aggregate keeps the waiting sum, the waiting count and the row count.
+    Each aggregate row is then fanned out to the report parts it feeds
+    (its lane, its hour, its hour-and-lane), re-aggregated per part, and
+    ranked. Everything after the first aggregate works on at most
+    hours x lanes rows, so a hot lane costs no more than any other.
     """
     base = A.with_int_hour(rows).groupBy("hour", "vehicle_lane").agg(
         F.sum("vehicle_waiting").alias("wait_sum"),
         F.count("vehicle_waiting").alias("wait_n"),
         F.count(F.lit(1)).alias("row_count"),
     )
-
-    def longest(key: str) -> DataFrame:
-        means = base.groupBy(key).agg(
-            F.try_divide(F.sum("wait_sum"), F.sum("wait_n")).alias("mean_waiting")
+    null_int, null_str, null_long = F.lit(None).cast("int"), F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+    def part(report, hour, lane, with_wait: bool, count):
+        return F.struct(
+            F.lit(report).alias("report"),
+            hour.alias("hour"),
+            lane.alias("vehicle_lane"),
+            (F.col("wait_sum") if with_wait else F.lit(None).cast("double")).alias("wait_sum"),
+            (F.col("wait_n") if with_wait else null_long).alias("wait_n"),
+            count.alias("lane_count"),
         )
-        return A.longest_wait(means, key, 1)
 
-    lane = longest("vehicle_lane").select(
-        F.lit("longest_wait_lane").alias("report"),
-        F.lit(None).cast("int").alias("hour"),
-        "vehicle_lane",
-        "mean_waiting",
+    parts = [
+        part("longest_wait_lane", null_int, F.col("vehicle_lane"), True, null_long),
+        part("longest_wait_hour", F.col("hour"), null_str, True, null_long),
+    ]
+    if with_busiest:
+        busy = F.when(F.col("hour").isNotNull(), part("busiest_lane", F.col("hour"), F.col("vehicle_lane"), False, F.col("row_count")))
+        parts.append(busy)
+    fanned = base.select(F.inline(F.filter(F.array(*parts), lambda p: p.isNotNull())))
+    figures = fanned.groupBy("report", "hour", "vehicle_lane").agg(
+        F.try_divide(F.sum("wait_sum"), F.sum("wait_n")).alias("mean_waiting"),
+        F.sum("lane_count").alias("lane_count"),
     )
-    hour = longest("hour").select(
-        F.lit("longest_wait_hour").alias("report"),
-        "hour",
-        F.lit(None).cast("string").alias("vehicle_lane"),
-        "mean_waiting",
+    longest = Window.partitionBy("report").orderBy(
+        F.col("mean_waiting").desc_nulls_last(),
+        F.col("hour").asc_nulls_first(),
+        F.col("vehicle_lane").asc_nulls_first(),
+    )
+    busiest = Window.partitionBy("report", "hour").orderBy(F.col("lane_count").desc())
+    is_busy = F.col("report") == F.lit("busiest_lane")
+    ranked = figures.withColumn(
+        "_keep",
+        F.when(is_busy, F.rank().over(busiest) == 1).otherwise(F.row_number().over(longest) == 1),
     )
-    parts = lane.unionByName(hour)
-    if not with_busiest:
-        return parts
-    parts = parts.withColumn("lane_count", F.lit(None).cast("bigint"))
-    busiest = A.busiest_lanes(base.select("hour", "vehicle_lane", "row_count")).select(
-        F.lit("busiest_lane").alias("report"),
+    out = ranked.filter("_keep").select(
+        "report",
         "hour",
         "vehicle_lane",
-        F.lit(None).cast("double").alias("mean_waiting"),
-        F.col("max_count").alias("lane_count"),
+        F.when(~is_busy, F.col("mean_waiting")).alias("mean_waiting"),
+        "lane_count",
     )
-    return parts.unionByName(busiest)
+    return out if with_busiest else out.drop("lane_count")
 
 
 def congestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
