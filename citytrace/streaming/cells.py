@@ -206,7 +206,8 @@ class TopPerWindow(Output):
     Each batch upserts its changed (cell, window) totals, then re-ranks only
     the windows the batch touched, from the totals table; a window's ranking
     replaces its earlier version. Re-ranking from totals stays exact even when
-    a total could shrink.
+    a total could shrink. The totals are read only within the batch's window
+    range, which the Parquet scan uses to skip result files of older windows.
     """
 
     def __init__(self, path: str, figure: str, value_col: str, n: int = 3, decimals: int | None = None):
@@ -234,8 +235,12 @@ class TopPerWindow(Output):
             value = F.round(value, self.decimals)
         self.totals.write(batch.select("start_time", "end_time", "location_id", value.alias(self.value_col)), batch_id)
         spark = batch.sparkSession
+        span = batch.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
+        if span.lo is None:
+            return
         touched = batch.select("start_time").distinct()
-        current = self.totals.read(spark).join(touched, "start_time", "left_semi")
+        in_span = F.col("start_time").between(F.lit(span.lo), F.lit(span.hi))
+        current = self.totals.read(spark, where=in_span).join(touched, "start_time", "left_semi")
         self.table.write(W.top_per_window(current, self.value_col, self.n), batch_id)
 
 

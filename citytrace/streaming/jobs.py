@@ -9,6 +9,7 @@ committed batch and neither loses nor double-counts messages.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -41,11 +42,20 @@ class CellJob:
         decoded = decode_messages(messages)
         state = cell_window_state(decoded, self.figures(), self.duration, self.watermark)
 
+        outputs = list(self.outputs.values())
+
         def fan_out(batch: DataFrame, batch_id: int) -> None:
+            # The batch holds only the groups that changed; it is computed once
+            # (with its state-store commit) and every output reads the cached copy.
             batch = batch.persist()
             try:
-                for out in self.outputs.values():
-                    out.write(batch, batch_id)
+                if len(outputs) == 1:
+                    outputs[0].write(batch, batch_id)
+                    return
+                batch.count()
+                with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                    for done in [pool.submit(out.write, batch, batch_id) for out in outputs]:
+                        done.result()
             finally:
                 batch.unpersist()
 

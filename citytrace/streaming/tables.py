@@ -43,9 +43,15 @@ class VersionedTable:
         full = StructType(self.schema.fields + [StructField(BATCH, IntegerType())])
         return spark.read.schema(full).parquet(self.path).withColumn(BATCH, F.col(BATCH).cast("bigint"))
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Current content: for every group, the rows of its latest batch (optionally before a batch)."""
+    def read(self, spark: SparkSession, before: int | None = None, where=None) -> DataFrame:
+        """Current content: for every group, the rows of its latest batch (optionally before a batch).
+
+        ``where`` (a Column on group columns) is applied before resolving, so
+        it reaches the Parquet scan and skips files outside its range.
+        """
         rows = self.history(spark)
+        if where is not None:
+            rows = rows.filter(where)
         if before is not None:
             rows = rows.filter(F.col(BATCH) < F.lit(before))
         if self.append:
