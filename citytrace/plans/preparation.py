@@ -15,17 +15,42 @@ from citytrace import schemas
 from citytrace.operators import prepare as P
 from citytrace.session import fresh_path
 from citytrace.sources import messages as M
-from citytrace.sources.telemetry import read_compact, read_wide, table_path
-from citytrace.sources.traces import read_emissions, read_fcd
+from citytrace.sources.telemetry import read_compact, read_telemetry, read_wide, table_path, write_csv
+from citytrace.sources.traces import read_emissions, read_fcd, read_trace_xml
+
+
+def _write_wide(spark: SparkSession, motion: DataFrame, emissions: DataFrame, output: str | None) -> DataFrame:
+    output = output or fresh_path(spark, "telemetry_wide")
+    P.merge_traces(motion, emissions).write.mode("errorifexists").parquet(output)
+    return spark.read.schema(schemas.WIDE).parquet(output)
 
 
 def ingest_simulator_traces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten and join the motion and emission traces into the wide table, and write it."""
     motion = read_fcd(spark, table_path(data_dir, "fcd_trace"))
     emissions = read_emissions(spark, table_path(data_dir, "emission_trace"))
-    output = output or fresh_path(spark, "telemetry_wide")
-    P.merge_traces(motion, emissions).write.mode("errorifexists").parquet(output)
-    return spark.read.schema(schemas.WIDE).parquet(output)
+    return _write_wide(spark, motion, emissions, output)
+
+
+def ingest_xml_traces(spark: SparkSession, fcd_path: str, emission_path: str, output: str | None = None) -> DataFrame:
+    """The same ingest from the simulator's XML files (one ``timestep`` element per step)."""
+    motion = read_trace_xml(spark, fcd_path, schemas.FCD_TRACE)
+    emissions = read_trace_xml(spark, emission_path, schemas.EMISSION_TRACE)
+    return _write_wide(spark, motion, emissions, output)
+
+
+def wide_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export wide telemetry as CSV with a header and read it back with the declared schema.
+
+    CSV is the exchange format of the simulator tools; reading with the
+    declared schema (no inference pass) gives back every row and value.
+    """
+    output = output or fresh_path(spark, "telemetry_wide_csv")
+    write_csv(read_wide(spark, data_dir), output)
+    return read_telemetry(spark, output, schemas.WIDE, fmt="csv")
+
+
+WIDE_ROWS_SQL = "SELECT * FROM telemetry_wide"
 
 
 _MOTION_COLS = ", ".join(f"v.{c}" for c in ["id"] + P.MOTION_FIELDS)

@@ -45,5 +45,15 @@ def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write telemetry as CSV with a header, the exchange format of the simulator tools."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write telemetry as CSV with a header, the exchange format of the simulator tools.
+
+    Spark's CSV writer trims white space around values by default; text is
+    written unchanged instead, so padded values survive a round trip.
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

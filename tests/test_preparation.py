@@ -68,3 +68,9 @@ def test_decode_handles_bad_messages(spark):
     assert out[5].vehicle_speed == 2.5 and out[5].timestep_time is None
     assert out[5].vehicle_id == "veh1" and out[5].location_id is None
     assert out[6].timestep_time == 1000
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_csv_roundtrip(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(PR.wide_csv_roundtrip(spark, data_dir), PR.WIDE_ROWS_SQL, data_dir)
