@@ -89,3 +89,32 @@ def text_to_int(c: Column) -> Column:
     d = text_to_double(c)
     whole = (d == F.floor(d)) & (d >= F.lit(-2147483648.0)) & (d <= F.lit(2147483647.0))
     return F.when(whole, d.cast("int"))
+
+
+def row_key(*cols: Column) -> Column:
+    """Deterministic text key of the given columns: identical on every rerun and retry."""
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
+def with_row_key(df, keys: list[str] | None = None, name: str = "partition_key"):
+    """Add a sink row key: a hash of ``keys``, or a random UUID when no keys are given.
+
+    Hashed keys make writes idempotent (a retried batch lands on the same
+    rows); a random key only suits sinks that accept duplicates on retry.
+    """
+    key = row_key(*[F.col(k) for k in keys]) if keys else F.expr("uuid()")
+    return df.withColumn(name, key)
+
+
+def coerce(df, schema, keep: tuple[str, ...] = ()):
+    """Cast every column named in ``schema`` to its type with ``try_cast`` (bad values become NULL).
+
+    Columns listed in ``keep`` and columns not in the schema pass unchanged.
+    """
+    types = {f.name: f.dataType for f in schema.fields}
+    return df.select(
+        *[
+            (F.col(c).try_cast(types[c]).alias(c) if c in types and c not in keep else F.col(c))
+            for c in df.columns
+        ]
+    )

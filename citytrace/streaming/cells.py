@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 )
 
 from citytrace import schemas
-from citytrace.functions.columns import pollution_score
+from citytrace.functions.columns import pollution_score, row_key
 from citytrace.operators import windows as W
 from citytrace.sources.messages import valid_messages
 from citytrace.streaming.tables import VersionedTable
@@ -150,11 +150,6 @@ class Pollution(Output):
         self.table.write(batch, batch_id)
 
 
-def row_key(*cols: Column) -> Column:
-    """Deterministic text key of a (cell, window): identical on every rerun and retry."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
-
-
 class Flow(Output):
     """Mean speed, mean waiting and count per cell and window, under a stable row key."""
 
@@ -278,3 +273,18 @@ class TopOverall(Output):
         )
         kept = previous.join(changed, same, "left_anti")
         self.table.write(W.top_overall(changed.unionByName(kept), "visited_count", self.n), batch_id)
+
+
+class Console(Output):
+    """Prints each batch's changed groups, for watching a job from a terminal."""
+
+    def __init__(self, figures: list[str] | None = None, rows: int = 20):
+        self.figures = list(figures or ["count"])
+        self.rows = rows
+
+    def write(self, batch, batch_id):
+        print(f"batch {batch_id}")
+        batch.orderBy("start_time", "location_id").show(self.rows, truncate=False)
+
+    def read(self, spark):
+        raise NotImplementedError("the console keeps no table")
