@@ -134,34 +134,41 @@ RULE_METRICS_SQL = (
 def train_pollution_classifier(
     spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Train, save, reload and evaluate the binary classifier on a 70/30 split.
+    """Train, save, reload and evaluate the binary classifier on a random 70/30 split.
 
     Rows with a NULL among the ten numeric features are dropped for training.
-    The model is saved (replacing an earlier one at ``model_path``), reloaded,
-    and the reloaded model is evaluated on the 30% part.
+    The split is a seeded uniform draw per row. The model is saved
+    (replacing an earlier one at ``model_path``), reloaded, and the reloaded
+    model scores the kept rows once: that single pass counts the training
+    rows and measures the 30% test part.
     """
     model_path = model_path or default_model_path(spark, data_dir)
-    kept = FT.complete_rows(_labelled(spark, data_dir))
-    train, test = kept.randomSplit([0.7, 0.3], seed=seed)
-    train = train.cache()
-    try:
-        model = C.train_binary(train, seed=seed)
-        train_rows = train.count()
-    finally:
-        train.unpersist()
+    kept = FT.complete_rows(_labelled(spark, data_dir)).withColumn("_u", F.rand(seed))
+    model = C.train_binary(kept.filter(F.col("_u") < F.lit(0.7)), seed=seed)
     C.save_model(model, model_path)
     reloaded = C.load_model(model_path)
-    metrics = EV.binary_metrics(C.score(reloaded, test))
-    return metrics.select(
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
-        (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("test_rows"),
+    scored = C.score(reloaded, kept)
+    is_test = F.col("_u") >= F.lit(0.7)
+    lab, pred = F.col("label") == F.lit(1), F.col("prediction") == F.lit(1)
+    counts = scored.agg(
+        F.count_if(~is_test).alias("train_rows"),
+        F.count_if(is_test).alias("test_rows"),
+        F.count_if(is_test & ~lab & ~pred).alias("tn"),
+        F.count_if(is_test & ~lab & pred).alias("fp"),
+        F.count_if(is_test & lab & ~pred).alias("fn"),
+        F.count_if(is_test & lab & pred).alias("tp"),
+    )
+    tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
+    return counts.select(
+        "train_rows",
+        "test_rows",
         "tn",
         "fp",
         "fn",
         "tp",
-        "accuracy",
-        "precision",
-        "recall",
+        F.try_divide((tn + tp).cast("double"), F.col("test_rows")).alias("accuracy"),
+        F.try_divide(tp.cast("double"), tp + fp).alias("precision"),
+        F.try_divide(tp.cast("double"), tp + fn).alias("recall"),
     )
 
 
@@ -192,15 +199,13 @@ def train_three_class_classifier(
 ) -> DataFrame:
     """Train a one-versus-rest classifier of the three pollution levels; test confusion counts."""
     model_path = model_path or default_model_path(spark, data_dir, "pollution_ovr")
-    kept = FT.complete_rows(read_labelled(spark, data_dir)).withColumn(
-        "label", F.col("pollution_index").cast("double")
+    kept = (
+        FT.complete_rows(read_labelled(spark, data_dir))
+        .withColumn("label", F.col("pollution_index").cast("double"))
+        .withColumn("_u", F.rand(seed))
     )
-    train, test = kept.randomSplit([0.7, 0.3], seed=seed)
-    train = train.cache()
-    try:
-        model = C.train_one_vs_rest(train, seed=seed)
-    finally:
-        train.unpersist()
+    model = C.train_one_vs_rest(kept.filter(F.col("_u") < F.lit(0.7)), seed=seed)
     C.save_model(model, model_path)
+    test = kept.filter(F.col("_u") >= F.lit(0.7))
     scored = C.score(C.load_model(model_path), test)
     return EV.confusion(scored, label="pollution_index", classes=(0, 1, 2))

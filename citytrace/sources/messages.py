@@ -130,11 +130,7 @@ def write_messages(
             **options
         ).save()
         return
-    ordered = messages
-    if files:
-        ordered = ordered.repartitionByRange(files, time_col)
-    else:
-        ordered = ordered.repartitionByRange(time_col)
-    ordered.sortWithinPartitions(time_col).write.mode("errorifexists").format(fmt).options(**options).save(
-        target
-    )
+    # The message text is a second range key, so one crowded second can span several files.
+    order = [time_col, "value"]
+    ordered = messages.repartitionByRange(files, *order) if files else messages.repartitionByRange(*order)
+    ordered.sortWithinPartitions(*order).write.mode("errorifexists").format(fmt).options(**options).save(target)

@@ -78,3 +78,14 @@ def test_train_evaluate_and_score(spark, sf001):
     # Majority baseline on the whole table: the model must beat it.
     pos = scored.filter("pollution_index >= 1").count()
     assert ev.accuracy > max(pos, total - pos) / total
+
+
+def test_three_class_laws(spark, sf001):
+    rows = MD.train_three_class_classifier(spark, sf001, MD.default_model_path(spark, sf001, "ovr") + "-test").collect()
+    assert len(rows) == 9 and {(r.label, r.prediction) for r in rows} == {(a, p) for a in range(3) for p in range(3)}
+    test_rows = sum(r["count"] for r in rows)
+    kept = FT.complete_rows(spark.read.parquet(f"{sf001}/telemetry_labelled.parquet")).count()
+    assert 0 < test_rows < kept
+    diagonal = sum(r["count"] for r in rows if r.label == r.prediction) / test_rows
+    majority = max(sum(r["count"] for r in rows if r.label == a) for a in range(3)) / test_rows
+    assert diagonal > majority
