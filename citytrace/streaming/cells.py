@@ -54,12 +54,25 @@ def cell_window_state(
     figures: list[str],
     duration: str = "10 seconds",
     watermark: str | None = None,
+    clock: str = "record",
 ) -> DataFrame:
-    """Streaming aggregate of the requested figures per (window, cell) on message time."""
+    """Streaming aggregate of the requested figures per (window, cell).
+
+    ``clock="record"`` windows on the message timestamp (results do not
+    depend on when the job runs); ``clock="processing"`` windows on the time
+    each micro-batch is processed, so no message is ever late but results
+    depend on replay speed.
+    """
     rows = valid_messages(decoded)
+    time_col = "timestamp"
+    if clock == "processing":
+        rows = rows.withColumn("_processed", F.current_timestamp())
+        time_col = "_processed"
+    elif clock != "record":
+        raise ValueError("clock must be 'record' or 'processing'")
     if watermark:
-        rows = rows.withWatermark("timestamp", watermark)
-    rows = W.with_time_window(rows, duration, "timestamp")
+        rows = rows.withWatermark(time_col, watermark)
+    rows = W.with_time_window(rows, duration, time_col)
     return rows.groupBy("start_time", "end_time", "location_id").agg(*[_figure(f) for f in figures])
 
 

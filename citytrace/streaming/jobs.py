@@ -28,6 +28,7 @@ class CellJob:
     quarantine: str | None = None
     duration: str = "10 seconds"
     watermark: str | None = None
+    clock: str = "record"
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def figures(self) -> list[str]:
@@ -40,7 +41,7 @@ class CellJob:
         """Start the aggregation (and quarantine) queries on a streaming message source."""
         trigger = trigger or {"processingTime": "10 seconds"}
         decoded = decode_messages(messages)
-        state = cell_window_state(decoded, self.figures(), self.duration, self.watermark)
+        state = cell_window_state(decoded, self.figures(), self.duration, self.watermark, self.clock)
 
         outputs = list(self.outputs.values())
 

@@ -113,3 +113,16 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001):
     assert points.count() == decoded.count()
     assert points.filter("prediction IS NULL").count() == 0
     assert points.exceptAll(batch).count() == 0 and batch.exceptAll(points).count() == 0
+
+
+def test_processing_time_clock(spark, sf001, tmp_path):
+    from citytrace.streaming import cells as CE
+    from citytrace.streaming.jobs import CellJob
+
+    root = str(tmp_path / "pt")
+    job = CellJob({"visits": CE.Visits(f"{root}/visits")}, checkpoint=f"{root}/ck", clock="processing")
+    job.run_available(S.message_stream(spark, sf001))
+    total = job.outputs["visits"].read(spark).agg(F.sum("visited_count")).first()[0]
+    decodable = duck(sf001).execute(f"SELECT count(*) FROM ({S.LIVE_VISITS_SQL}) AS q").fetchone()[0]
+    per_window = duck(sf001).execute(f"SELECT sum(visited_count) FROM ({S.LIVE_VISITS_SQL}) AS q").fetchone()[0]
+    assert total == per_window and decodable > 0
