@@ -1,9 +1,9 @@
 """Idempotent result tables for micro-batch sinks.
 
 Parquet has no upsert, so a result table is a folder with one partition per
-micro-batch (``batch_id=N``). Writing batch N overwrites only its own
-partition, so a retried batch replaces its earlier attempt instead of adding
-rows. Readers resolve the current state: for every key group, the rows of
+micro-batch (``batch_id=N``). A retried batch finds its partition already
+committed and adds nothing; an unfinished attempt is replaced within its own
+partition only. Readers resolve the current state: for every key group, the rows of
 the latest batch that wrote that group. With the group being a row key this
 is an upsert ("latest value wins"); with the group being a window it replaces
 a window's whole ranking; with no group it is a snapshot of the latest batch. An append table keeps every batch.
@@ -18,6 +18,12 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 BATCH = "batch_id"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 class VersionedTable:
     """A result table written one micro-batch partition at a time."""
 
@@ -28,13 +34,19 @@ class VersionedTable:
         self.append = append
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as batch ``batch_id``, replacing an earlier attempt of the same batch."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        """Store ``rows`` as batch ``batch_id``.
+
+        A batch that was already committed (a retry after a failure further
+        on) is left as it is: a micro-batch recomputes to the same rows. Only
+        an unfinished earlier attempt of the same batch is replaced.
+        """
+        target = f"{self.path}/{BATCH}={batch_id}"
+        if _exists(rows.sparkSession, f"{target}/_SUCCESS"):
+            return
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
 
     def _exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+        return _exists(spark, self.path)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Every stored batch, with its ``batch_id``."""

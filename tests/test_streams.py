@@ -96,6 +96,7 @@ def test_retried_batch_adds_no_rows(spark, sf001, tmp_path):
     out.write(rows, 0)
     out.write(rows, 0)
     assert out.read(spark).count() == 2
+    assert out.table.history(spark).count() == 2
     out.write(rows.withColumn("count", F.col("count") + 1), 1)
     got = {r.location_id: r.visited_count for r in out.read(spark).collect()}
     assert got == {"1_1": 4, None: 3}
