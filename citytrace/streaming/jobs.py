@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.util import inheritable_thread_target
 from pyspark.sql.streaming import StreamingQuery
 
 from citytrace.sources.messages import decode_messages, quarantined_messages
@@ -55,7 +56,10 @@ class CellJob:
                     return
                 batch.count()
                 with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-                    for done in [pool.submit(out.write, batch, batch_id) for out in outputs]:
+                    # Each write runs with the calling thread's job properties, so
+                    # stopping the query also cancels the jobs of its outputs.
+                    writes = [pool.submit(inheritable_thread_target(out.write), batch, batch_id) for out in outputs]
+                    for done in writes:
                         done.result()
             finally:
                 batch.unpersist()
