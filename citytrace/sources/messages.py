@@ -73,18 +73,22 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
         _TEXT_WITH_CORRUPT,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
     )
-    fields: list[Column] = []
-    for name in schemas.COMPACT_COLUMNS:
+    # A JSON array, string or number is not a record, even where the parser would accept it.
+    is_object = F.ltrim(F.col("text")).startswith("{")
+    bad = F.col("m").isNull() | F.col("m")[CORRUPT].isNotNull() | ~is_object
+
+    def field(name: str) -> Column:
         raw = F.col("m")[name]
         if name == "timestep_time":
-            fields.append(text_to_int(raw).alias(name))
+            value = text_to_int(raw)
         elif name in ("vehicle_id", "location_id"):
-            fields.append(trimmed_text(raw).alias(name))
+            value = trimmed_text(raw)
         else:
-            fields.append(text_to_double(raw).alias(name))
-    corrupt = F.when(F.col("m").isNull() | F.col("m")[CORRUPT].isNotNull(), F.col("text"))
+            value = text_to_double(raw)
+        return F.when(~bad, value).alias(name)
+
     return messages.select(*keep, text.alias("text"), parsed.alias("m")).select(
-        *keep, *fields, corrupt.alias(CORRUPT)
+        *keep, *[field(n) for n in schemas.COMPACT_COLUMNS], F.when(bad, F.col("text")).alias(CORRUPT)
     )
 
 

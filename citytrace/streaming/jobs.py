@@ -58,7 +58,7 @@ class CellJob:
                 with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
                     # Each write runs with the calling thread's job properties, so
                     # stopping the query also cancels the jobs of its outputs.
-                    writes = [pool.submit(inheritable_thread_target(out.write), batch, batch_id) for out in outputs]
+                    writes = [pool.submit(inheritable_thread_target(batch.sparkSession)(out.write), batch, batch_id) for out in outputs]
                     for done in writes:
                         done.result()
             finally:

@@ -56,6 +56,8 @@ def test_decode_handles_bad_messages(spark):
         '{"vehicle_speed": 1.5, "timestep_time": 7}',
         '{"vehicle_speed": " 2.5 ", "timestep_time": "7.5", "vehicle_id": " veh1 ", "location_id": ""}',
         '{"timestep_time": "1e3", "unknown": "z"}',
+        '[{"vehicle_speed": "3"}]',
+        "null",
     ]
     df = spark.createDataFrame([(i, 0, bytearray(v.encode())) for i, v in enumerate(values)], "offset long, partition int, value binary")
     df = df.withColumn("timestamp", F.current_timestamp())
@@ -68,6 +70,8 @@ def test_decode_handles_bad_messages(spark):
     assert out[5].vehicle_speed == 2.5 and out[5].timestep_time is None
     assert out[5].vehicle_id == "veh1" and out[5].location_id is None
     assert out[6].timestep_time == 1000
+    assert out[7].corrupt_record is not None and out[7].vehicle_speed is None
+    assert out[8].corrupt_record == "null"
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
