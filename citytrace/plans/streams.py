@@ -191,6 +191,11 @@ LIVE_VISITS_SQL = (
     _VALID + "SELECT location_id, CAST(count(*) AS BIGINT) AS visited_count, start_time, end_time "
     "FROM w GROUP BY location_id, start_time, end_time"
 )
+# The flow table's figures; its row key is free-form text, so the statement leaves it out.
+LIVE_FLOW_FIGURES_SQL = (
+    _VALID + "SELECT location_id, avg(vehicle_speed) AS avg_speed, avg(vehicle_waiting) AS avg_waiting, "
+    "CAST(count(*) AS BIGINT) AS count, start_time, end_time FROM w GROUP BY location_id, start_time, end_time"
+)
 LIVE_POLLUTION_SQL = (
     _VALID + f"SELECT location_id, sum({_SCORE}) AS pollution, CAST(count(*) AS BIGINT) AS count, start_time, end_time "
     "FROM w GROUP BY location_id, start_time, end_time"

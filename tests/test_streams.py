@@ -32,12 +32,8 @@ def test_flow_keys_are_stable(spark, sf001):
     assert a.select("partition_key", "location_id", "start_time").exceptAll(
         b.select("partition_key", "location_id", "start_time")
     ).count() == 0
-    stats = S.LIVE_STATISTICS_SQL.replace(
-        "min(vehicle_speed) AS min_vehicle_speed, max(vehicle_speed) AS max_vehicle_speed, ", ""
-    )
-    want = duck(sf001).execute(stats).fetchall()
-    assert a.count() == len(want)
     assert a.filter("partition_key IS NULL").count() == 0
+    assert_same_rows(a.drop("partition_key"), S.LIVE_FLOW_FIGURES_SQL, sf001)
 
 
 def _split_log(spark, data_dir, folder, files):
@@ -127,3 +123,21 @@ def test_processing_time_clock(spark, sf001, tmp_path):
     decodable = duck(sf001).execute(f"SELECT count(*) FROM ({S.LIVE_VISITS_SQL}) AS q").fetchone()[0]
     per_window = duck(sf001).execute(f"SELECT sum(visited_count) FROM ({S.LIVE_VISITS_SQL}) AS q").fetchone()[0]
     assert total == per_window and decodable > 0
+
+
+def test_city_monitor_summary(spark, odd):
+    got = {r.output: r.rows for r in S.stream_city_monitor(spark, odd).collect()}
+    con = duck(odd)
+
+    def rows(sql):
+        return con.execute(f"SELECT count(*) FROM ({sql}) AS q").fetchone()[0]
+
+    assert got == {
+        "min_data": rows(S.LIVE_MIN_RECORDS_SQL),
+        "max_data": rows(S.LIVE_MAX_RECORDS_SQL),
+        "avg_data": rows(S.LIVE_FLOW_FIGURES_SQL),
+        "visits_data": rows(S.LIVE_TOP_VISITED_SQL),
+        "pollution_data": rows(S.LIVE_TOP_POLLUTED_SQL),
+    }
+    visits = {r.output: r.rows for r in S.stream_visits_monitor(spark, odd).collect()}
+    assert visits == {"statistics": rows(S.LIVE_STATISTICS_SQL), "visits_snapshot": 3}
