@@ -155,8 +155,7 @@ def replay_messages(
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed compact rows of the recorded message log; bad messages keep their text."""
-    messages = M.read_messages(spark, table_path(data_dir, "telemetry_messages"))
-    return M.decode_messages(messages)
+    return M.decode_messages(M.read_message_log(spark, data_dir))
 
 
 def _decoded_sql() -> str:

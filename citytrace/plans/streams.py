@@ -19,8 +19,7 @@ from citytrace.ml import classifier as C
 from citytrace.plans.models import ensure_model
 from citytrace.plans.preparation import DECODED_MESSAGES_SQL
 from citytrace.session import fresh_path
-from citytrace.sources.messages import read_messages
-from citytrace.sources.telemetry import table_path
+from citytrace.sources.messages import read_message_log
 from citytrace.streaming import cells as CE
 from citytrace.streaming.jobs import CellJob
 from citytrace.streaming.scoring import POINT_COLUMNS, start_scoring
@@ -28,10 +27,6 @@ from citytrace.streaming.scoring import POINT_COLUMNS, start_scoring
 TOP_N = 3
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(data_dir, "telemetry_messages"), streaming=True)
-
-
 def run_cell_job(
     spark: SparkSession,
     data_dir: str,
@@ -49,7 +44,7 @@ def run_cell_job(
         duration=duration,
         watermark=watermark,
     )
-    job.run_available(message_stream(spark, data_dir), name=name)
+    job.run_available(read_message_log(spark, data_dir, streaming=True), name=name)
     return job
 
 
@@ -161,7 +156,7 @@ def stream_score_pollution(spark: SparkSession, data_dir: str, model_path: str |
     """
     model = C.load_model(ensure_model(spark, data_dir, model_path))
     root = fresh_path(spark, "stream-scoring")
-    query = start_scoring(message_stream(spark, data_dir), model, f"{root}/points", f"{root}/checkpoint")
+    query = start_scoring(read_message_log(spark, data_dir, streaming=True), model, f"{root}/points", f"{root}/checkpoint")
     query.processAllAvailable()
     query.stop()
     if query.exception() is not None:

@@ -59,6 +59,11 @@ def read_messages(
     return spark.read.schema(schemas.MESSAGE).format(fmt).options(**options).load(path)
 
 
+def read_message_log(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The recorded message log ``telemetry_messages`` of a data folder, as a table or a stream."""
+    return read_messages(spark, f"{data_dir.rstrip('/')}/telemetry_messages.parquet", streaming=streaming)
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Decode message values into typed compact rows.
 

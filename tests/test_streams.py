@@ -114,11 +114,12 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001):
 
 def test_processing_time_clock(spark, sf001, tmp_path):
     from citytrace.streaming import cells as CE
+    from citytrace.sources.messages import read_message_log
     from citytrace.streaming.jobs import CellJob
 
     root = str(tmp_path / "pt")
     job = CellJob({"visits": CE.Visits(f"{root}/visits")}, checkpoint=f"{root}/ck", clock="processing")
-    job.run_available(S.message_stream(spark, sf001))
+    job.run_available(read_message_log(spark, sf001, streaming=True))
     total = job.outputs["visits"].read(spark).agg(F.sum("visited_count")).first()[0]
     decodable = duck(sf001).execute(f"SELECT count(*) FROM ({S.LIVE_VISITS_SQL}) AS q").fetchone()[0]
     per_window = duck(sf001).execute(f"SELECT sum(visited_count) FROM ({S.LIVE_VISITS_SQL}) AS q").fetchone()[0]
