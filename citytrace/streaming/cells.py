@@ -31,6 +31,9 @@ from citytrace.operators import windows as W
 from citytrace.sources.messages import valid_messages
 from citytrace.streaming.tables import VersionedTable
 
+# Result tables write their resolved state as a base every this many micro-batches.
+COMPACT_EVERY = 100
+
 # Arrival order of messages: earliest timestamp, then lowest partition, then lowest offset.
 ARRIVAL = ["timestamp", "partition", "offset"]
 CARRIED = [c for c in schemas.COMPACT_COLUMNS if c != "vehicle_speed"]
@@ -110,7 +113,7 @@ class Statistics(Output):
     )
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"])
+        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
         self.table.write(
@@ -136,7 +139,7 @@ class Visits(Output):
     )
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"])
+        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
         self.table.write(batch.withColumnRenamed("count", "visited_count"), batch_id)
@@ -157,7 +160,7 @@ class Pollution(Output):
     )
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"])
+        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
         self.table.write(batch, batch_id)
@@ -180,7 +183,7 @@ class Flow(Output):
     )
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, self.SCHEMA, ["partition_key"])
+        self.table = VersionedTable(path, self.SCHEMA, ["partition_key"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
         key = row_key(F.col("location_id").alias("cell"), F.unix_micros("start_time").alias("start"))
@@ -197,7 +200,7 @@ class ExtremeRecord(Output):
     def __init__(self, path: str, kind: str):
         self.kind = kind
         self.figures = [f"{kind}_speed", "first"]
-        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"])
+        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
         cols = [
@@ -234,8 +237,8 @@ class TopPerWindow(Output):
                 StructField(value_col, vtype),
             ]
         )
-        self.totals = VersionedTable(f"{path}/totals", totals, ["location_id", "start_time"])
-        self.table = VersionedTable(f"{path}/ranking", ranks, ["start_time"])
+        self.totals = VersionedTable(f"{path}/totals", totals, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
+        self.table = VersionedTable(f"{path}/ranking", ranks, ["start_time"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
         value = F.col(self.figure)
@@ -273,7 +276,7 @@ class TopOverall(Output):
 
     def __init__(self, path: str, n: int = 3):
         self.n = n
-        self.table = VersionedTable(path, self.SCHEMA)
+        self.table = VersionedTable(path, self.SCHEMA, compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
         spark = batch.sparkSession

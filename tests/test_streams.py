@@ -43,10 +43,13 @@ def _split_log(spark, data_dir, folder, files):
     return sorted(p for p in __import__("os").listdir(folder) if p.endswith(".parquet"))
 
 
-def test_many_batches_and_restart(spark, odd, tmp_path):
+def test_many_batches_and_restart(spark, odd, tmp_path, monkeypatch):
     from citytrace.sources.messages import read_messages
+    from citytrace.streaming import cells as CE
     from citytrace.streaming.jobs import CellJob
 
+    monkeypatch.setattr(CE, "COMPACT_EVERY", 2)
+
     whole = tmp_path / "whole"
     names = _split_log(spark, odd, str(whole), 6)
     landing = tmp_path / "landing"
@@ -80,6 +83,7 @@ def test_many_batches_and_restart(spark, odd, tmp_path):
     assert flow.count() == flow.select("partition_key").distinct().count()
     batches = out["statistics"].table.history(spark).select("batch_id").distinct().count()
     assert batches == 6
+    assert (tmp_path / "job" / "statistics.base" / "upto=4" / "_SUCCESS").exists()
 
 
 def test_retried_batch_adds_no_rows(spark, sf001, tmp_path):
@@ -142,3 +146,23 @@ def test_city_monitor_summary(spark, odd):
     }
     visits = {r.output: r.rows for r in S.stream_visits_monitor(spark, odd).collect()}
     assert visits == {"statistics": rows(S.LIVE_STATISTICS_SQL), "visits_snapshot": 3}
+
+
+def test_compaction_keeps_the_same_state(spark, tmp_path):
+    from citytrace.streaming.tables import VersionedTable
+
+    schema = "k string, v long"
+    plain = VersionedTable(str(tmp_path / "plain"), spark.createDataFrame([], schema).schema, ["k"])
+    compacted = VersionedTable(str(tmp_path / "compacted"), plain.schema, ["k"], compact_every=2)
+    # Made-up updates: key a changes every batch, b only in some, None is a key too.
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("a", 3), (None, 7)], [("b", 4)], [("a", 5)], [(None, 8)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        plain.write(df, i)
+        compacted.write(df, i)
+        want = sorted(map(tuple, plain.read(spark).collect()), key=str)
+        assert sorted(map(tuple, compacted.read(spark).collect()), key=str) == want
+        assert sorted(map(tuple, compacted.read(spark, before=i).collect()), key=str) == sorted(
+            map(tuple, plain.read(spark, before=i).collect()), key=str
+        )
+    assert (tmp_path / "compacted.base" / "upto=4" / "_SUCCESS").exists()
