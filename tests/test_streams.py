@@ -166,3 +166,24 @@ def test_compaction_keeps_the_same_state(spark, tmp_path):
             map(tuple, plain.read(spark, before=i).collect()), key=str
         )
     assert (tmp_path / "compacted.base" / "upto=4" / "_SUCCESS").exists()
+
+
+def test_write_table_with_any_stream(spark, sf001, tmp_path):
+    from citytrace.sources.messages import decode_messages, read_message_log, valid_messages
+    from citytrace.streaming.sinks import ExternalTable, write_table
+    from citytrace.streaming.tables import VersionedTable
+
+    decoded = valid_messages(decode_messages(read_message_log(spark, sf001, streaming=True)))
+    per_vehicle = decoded.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("messages"))
+    table = VersionedTable(str(tmp_path / "per_vehicle"), per_vehicle.schema, ["vehicle_id"])
+    q = write_table(per_vehicle, table, str(tmp_path / "ck"), trigger={"availableNow": True})
+    q.awaitTermination()
+    batch = valid_messages(decode_messages(read_message_log(spark, sf001))).groupBy("vehicle_id").count()
+    got = {r.vehicle_id: r.messages for r in table.read(spark).collect()}
+    assert got == {r.vehicle_id: r["count"] for r in batch.collect()}
+
+    external = ExternalTable("parquet", {"path": str(tmp_path / "external")}, keys=["vehicle_id"], key_column="partition_key")
+    q = write_table(per_vehicle, external, str(tmp_path / "ck2"), mode="complete", trigger={"availableNow": True})
+    q.awaitTermination()
+    out = spark.read.parquet(str(tmp_path / "external"))
+    assert out.count() == len(got) and out.select("partition_key").distinct().count() == len(got)
