@@ -22,7 +22,7 @@ from citytrace.session import fresh_path
 from citytrace.sources.messages import read_message_log
 from citytrace.streaming import cells as CE
 from citytrace.streaming.jobs import CellJob
-from citytrace.streaming.scoring import POINT_COLUMNS, start_scoring
+from citytrace.streaming.scoring import POINT_COLUMNS, points_table, start_scoring
 
 TOP_N = 3
 
@@ -161,8 +161,6 @@ def stream_score_pollution(spark: SparkSession, data_dir: str, model_path: str |
     query.stop()
     if query.exception() is not None:
         raise query.exception()
-    from citytrace.streaming.scoring import points_table
-
     return points_table(f"{root}/points").read(spark).select(*POINT_COLUMNS)
 
 

@@ -187,3 +187,38 @@ def test_write_table_with_any_stream(spark, sf001, tmp_path):
     q.awaitTermination()
     out = spark.read.parquet(str(tmp_path / "external"))
     assert out.count() == len(got) and out.select("partition_key").distinct().count() == len(got)
+
+
+def test_scoring_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
+    from citytrace.ml import classifier as C
+    from citytrace.plans.models import ensure_model
+    from citytrace.sources.messages import decode_messages, read_message_log, read_messages, valid_messages
+    from citytrace.streaming.scoring import points_table, start_scoring
+
+    whole = tmp_path / "whole"
+    names = _split_log(spark, sf001, str(whole), 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    model = C.load_model(ensure_model(spark, sf001))
+    points, ck = str(tmp_path / "points"), str(tmp_path / "ck")
+
+    def run():
+        q = start_scoring(
+            read_messages(spark, str(landing), streaming=True, max_files_per_trigger=1),
+            model,
+            points,
+            ck,
+            trigger={"availableNow": True},
+        )
+        q.awaitTermination()
+
+    for n in names[:2]:
+        (landing / n).write_bytes((whole / n).read_bytes())
+    run()
+    for n in names[2:]:
+        (landing / n).write_bytes((whole / n).read_bytes())
+    run()
+    got = points_table(points).read(spark)
+    want = valid_messages(decode_messages(read_message_log(spark, sf001))).count()
+    assert got.count() == want
+    assert got.select("partition", "offset").distinct().count() == want
