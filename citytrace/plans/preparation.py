@@ -132,24 +132,28 @@ def replay_messages(
     target: str | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    step_seconds: int = 3600,
+    speedup: float | None = None,
 ) -> DataFrame:
-    """Publish compact telemetry as all-text JSON messages in simulation-time order.
+    """Publish compact telemetry as all-text JSON messages, paced by simulation time.
 
-    ``event_time`` is ``origin`` (UTC) plus ``timestep_time`` seconds. With
-    ``fmt="kafka"`` the messages go to the topic named in ``options``;
-    otherwise they are written to a folder, ordered by event time, and the
-    folder's messages are returned.
+    ``event_time`` is ``origin`` (UTC) plus ``timestep_time`` seconds. The
+    messages go out one ``step_seconds`` slice of event time after another
+    (see :func:`~citytrace.sources.messages.replay_paced`); ``speedup`` adds
+    real-time pacing. With ``fmt="kafka"`` they go to the topic named in
+    ``options``; otherwise to a folder, whose messages are returned.
     """
     compact = read_compact(spark, data_dir)
     event_time = F.timestamp_seconds(
         F.unix_timestamp(F.to_timestamp(F.lit(origin)), "yyyy-MM-dd HH:mm:ss") + F.col("timestep_time")
     )
     messages = compact.select(M.encode_messages(compact).alias("value"), event_time.alias("event_time"))
+    staging = fresh_path(spark, "replay_staging")
     if fmt == "kafka":
-        M.write_messages(messages, "", fmt="kafka", options=options)
+        M.replay_paced(messages, "", staging, step_seconds, speedup, fmt="kafka", options=options)
         return messages
     target = target or fresh_path(spark, "telemetry_replay")
-    M.write_messages(messages, target, fmt=fmt, options=options)
+    M.replay_paced(messages, target, staging, step_seconds, speedup, fmt=fmt, options=options)
     return spark.read.schema("value string, event_time timestamp").format(fmt).load(target)
 
 

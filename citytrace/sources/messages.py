@@ -9,9 +9,11 @@ aside with their text instead of failing the job.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from citytrace import schemas
 from citytrace.functions.columns import text_to_double, text_to_int, trimmed_text
@@ -126,20 +128,57 @@ def write_messages(
     time_col: str = "event_time",
     files: int | None = None,
 ) -> None:
-    """Publish messages in event-time order to a topic or a folder.
+    """Publish messages in event-time order to a topic or a folder, in one job.
 
     For Kafka the rows go through Spark's Kafka sink (``topic`` in options).
     For a folder the rows are range-partitioned by ``time_col`` and sorted in
-    each file, so file ``part-00000`` holds the earliest messages and a file
-    stream with ``maxFilesPerTrigger`` replays them paced by event time.
+    each file, so file ``part-00000`` holds the earliest messages.
     """
     options = dict(options or {})
     if fmt == "kafka":
         messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka").options(
             **options
-        ).save()
+        ).mode("append").save()
         return
     # The message text is a second range key, so one crowded second can span several files.
     order = [time_col, "value"]
     ordered = messages.repartitionByRange(files, *order) if files else messages.repartitionByRange(*order)
-    ordered.sortWithinPartitions(*order).write.mode("errorifexists").format(fmt).options(**options).save(target)
+    ordered.sortWithinPartitions(*order).write.mode("append").format(fmt).options(**options).save(target)
+
+
+def replay_paced(
+    messages: DataFrame,
+    target: str,
+    staging: str,
+    step_seconds: int = 3600,
+    speedup: float | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    time_col: str = "event_time",
+) -> int:
+    """Publish messages step by step in event time, like a live feed.
+
+    The messages are staged once, partitioned by ``step_seconds`` of event
+    time; each step is then published as its own job, in time order (messages
+    without a time first), so a topic or a file stream receives them in
+    event-time order. With ``speedup`` the replay also waits between steps so
+    that ``speedup`` seconds of event time pass per second of wall time.
+    The step list is ``span / step_seconds`` long, a bound the caller sets.
+    Returns the number of steps published.
+    """
+    spark = messages.sparkSession
+    step = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(step_seconds)).cast("bigint")
+    messages.withColumn("replay_step", step).write.mode("errorifexists").partitionBy("replay_step").parquet(staging)
+    staged = spark.read.schema(
+        StructType(messages.schema.fields + [StructField("replay_step", LongType())])
+    ).parquet(staging)
+    steps = [r.replay_step for r in staged.select("replay_step").distinct().orderBy(F.col("replay_step").asc_nulls_first()).collect()]
+    started = time.monotonic()
+    first = next((s for s in steps if s is not None), None)
+    for s in steps:
+        if speedup and s is not None and first is not None:
+            due = (s - first) * step_seconds / speedup
+            time.sleep(max(0.0, due - (time.monotonic() - started)))
+        part = staged.filter(F.col("replay_step").isNull() if s is None else F.col("replay_step") == F.lit(s))
+        write_messages(part.drop("replay_step"), target, fmt, options, time_col)
+    return len(steps)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,10 +41,14 @@ def test_replay_round_trip(spark, request, which):
         F.col("event_time") != F.lit(origin) + F.make_interval(secs=F.col("timestep_time"))
     ).count()
     assert bad == 0
-    # Files are written in event-time order: reading them in name order never goes back in time.
-    times = [r.event_time for r in replayed.select("event_time", F.input_file_name().alias("f")).orderBy("f").collect()]
-    ordered = [t for t in times if t is not None]
-    assert ordered == sorted(ordered)
+    # Steps are published one after another: files written later never hold earlier event-time steps.
+    files = replayed.groupBy(F.input_file_name().alias("f")).agg(
+        F.min("event_time").alias("lo"), F.max("event_time").alias("hi")
+    ).collect()
+    by_mtime = sorted(files, key=lambda r: os.stat(r.f.removeprefix("file:")).st_mtime_ns)
+    steps = [(r.lo.timestamp() // 3600 if r.lo else -1, r.hi.timestamp() // 3600 if r.hi else -1) for r in by_mtime]
+    for (_, hi_before), (lo_after, _) in zip(steps, steps[1:]):
+        assert hi_before <= lo_after or lo_after == -1 and hi_before == -1
 
 
 def test_decode_handles_bad_messages(spark):
