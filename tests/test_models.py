@@ -89,3 +89,19 @@ def test_three_class_laws(spark, sf001):
     diagonal = sum(r["count"] for r in rows if r.label == r.prediction) / test_rows
     majority = max(sum(r["count"] for r in rows if r.label == a) for a in range(3)) / test_rows
     assert diagonal > majority
+
+
+def test_training_handles_many_cells(spark):
+    from citytrace import schemas
+    from citytrace.ml import classifier as C
+
+    # Made-up rows over 40 grid cells, more than the default 32 tree bins.
+    rows = [
+        (t, f"veh{t % 7}", float(t % 50), 21.9, 43.3, 1.0, float(1000 + 100 * (t % 40)), 0.1, 0.01, 60.0, 0.0, f"{t % 40}_0", int(t % 40 >= 20))
+        for t in range(800)
+    ]
+    df = spark.createDataFrame(rows, schemas.LABELLED).withColumnRenamed("pollution_index", "label")
+    model = C.train_binary(df, maxIter=2)
+    assert len(model.stages[0].labelsArray[0]) == 40
+    scored = C.score(model, df.limit(10))
+    assert scored.filter("prediction IS NULL").count() == 0
