@@ -17,7 +17,11 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
     )
     rows = F.array(
         *[
-            F.struct(F.lit(a).cast("int").alias("label"), F.lit(p).cast("int").alias("prediction"), F.col(f"c_{i}").alias("count"))
+            F.struct(
+                F.lit(a).cast("int").alias("label"),
+                F.lit(p).cast("int").alias("prediction"),
+                F.col(f"c_{i}").alias("count"),
+            )
             for i, (a, p) in enumerate(pairs)
         ]
     )

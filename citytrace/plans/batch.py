@@ -220,7 +220,8 @@ def _congestion(rows: DataFrame, with_busiest: bool) -> DataFrame:
         part("longest_wait_hour", F.col("hour"), null_str, True, null_long),
     ]
     if with_busiest:
-        busy = F.when(F.col("hour").isNotNull(), part("busiest_lane", F.col("hour"), F.col("vehicle_lane"), False, F.col("row_count")))
+        busy = part("busiest_lane", F.col("hour"), F.col("vehicle_lane"), False, F.col("row_count"))
+        busy = F.when(F.col("hour").isNotNull(), busy)
         parts.append(busy)
     fanned = base.select(F.inline(F.filter(F.array(*parts), lambda p: p.isNotNull())))
     figures = fanned.groupBy("report", "hour", "vehicle_lane").agg(

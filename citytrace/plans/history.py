@@ -88,7 +88,9 @@ TOP_VISITED_HISTORY_SQL = (
 )
 
 
-def top_polluted_history(spark: SparkSession, data_dir: str, n: int = TOP_N, seconds: int = WINDOW_SECONDS) -> DataFrame:
+def top_polluted_history(
+    spark: SparkSession, data_dir: str, n: int = TOP_N, seconds: int = WINDOW_SECONDS
+) -> DataFrame:
     """The ``n`` cells with the highest pollution total of every window.
 
     Totals are rounded to 4 decimal places before ranking, so that float

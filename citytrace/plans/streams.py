@@ -156,7 +156,8 @@ def stream_score_pollution(spark: SparkSession, data_dir: str, model_path: str |
     """
     model = C.load_model(ensure_model(spark, data_dir, model_path))
     root = fresh_path(spark, "stream-scoring")
-    query = start_scoring(read_message_log(spark, data_dir, streaming=True), model, f"{root}/points", f"{root}/checkpoint")
+    source = read_message_log(spark, data_dir, streaming=True)
+    query = start_scoring(source, model, f"{root}/points", f"{root}/checkpoint")
     query.processAllAvailable()
     query.stop()
     if query.exception() is not None:

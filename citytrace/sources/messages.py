@@ -172,7 +172,8 @@ def replay_paced(
     staged = spark.read.schema(
         StructType(messages.schema.fields + [StructField("replay_step", LongType())])
     ).parquet(staging)
-    steps = [r.replay_step for r in staged.select("replay_step").distinct().orderBy(F.col("replay_step").asc_nulls_first()).collect()]
+    step_list = staged.select("replay_step").distinct().orderBy(F.col("replay_step").asc_nulls_first())
+    steps = [r.replay_step for r in step_list.collect()]
     started = time.monotonic()
     first = next((s for s in steps if s is not None), None)
     for s in steps:

@@ -135,7 +135,12 @@ class Visits(Output):
 
     figures = ["count"]
     SCHEMA = StructType(
-        [StructField("location_id", StringType()), StructField("visited_count", LongType()), _ts("start_time"), _ts("end_time")]
+        [
+            StructField("location_id", StringType()),
+            StructField("visited_count", LongType()),
+            _ts("start_time"),
+            _ts("end_time"),
+        ]
     )
 
     def __init__(self, path: str):
@@ -226,7 +231,12 @@ class TopPerWindow(Output):
         self.figure, self.value_col, self.n, self.decimals = figure, value_col, n, decimals
         vtype = LongType() if figure == "count" else DoubleType()
         totals = StructType(
-            [_ts("start_time"), _ts("end_time"), StructField("location_id", StringType()), StructField(value_col, vtype)]
+            [
+                _ts("start_time"),
+                _ts("end_time"),
+                StructField("location_id", StringType()),
+                StructField(value_col, vtype),
+            ]
         )
         ranks = StructType(
             [
@@ -237,7 +247,9 @@ class TopPerWindow(Output):
                 StructField(value_col, vtype),
             ]
         )
-        self.totals = VersionedTable(f"{path}/totals", totals, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
+        self.totals = VersionedTable(
+            f"{path}/totals", totals, ["location_id", "start_time"], compact_every=COMPACT_EVERY
+        )
         self.table = VersionedTable(f"{path}/ranking", ranks, ["start_time"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):

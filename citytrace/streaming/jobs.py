@@ -13,8 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.util import inheritable_thread_target
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.util import inheritable_thread_target
 
 from citytrace.sources.messages import decode_messages, quarantined_messages
 from citytrace.streaming.cells import Output, cell_window_state
@@ -58,7 +58,8 @@ class CellJob:
                 with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
                     # Each write runs with the calling thread's job properties, so
                     # stopping the query also cancels the jobs of its outputs.
-                    writes = [pool.submit(inheritable_thread_target(batch.sparkSession)(out.write), batch, batch_id) for out in outputs]
+                    inherit = inheritable_thread_target(batch.sparkSession)
+                    writes = [pool.submit(inherit(out.write), batch, batch_id) for out in outputs]
                     for done in writes:
                         done.result()
             finally:
