@@ -18,6 +18,7 @@ from citytrace.plans import batch, history, models, preparation, streams
 
 
 def jobs() -> dict:
+    """Every job of ``citytrace.plans`` that takes ``(spark, data_dir)`` and returns a table."""
     found = {}
     for module in (batch, history, preparation, models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -39,6 +40,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job from the command line."""
     parser = argparse.ArgumentParser(prog="citytrace")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

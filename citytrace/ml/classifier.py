@@ -63,10 +63,12 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Reload a saved pipeline (indexer, assembler and classifier)."""
     return PipelineModel.load(path)
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a saved model is at ``path`` (on any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path + "/metadata")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

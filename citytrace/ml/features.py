@@ -59,6 +59,7 @@ def feature_vectors(df: DataFrame, indexer: StringIndexerModel) -> DataFrame:
 
 
 def features_as_array(vectors: DataFrame, col: str = "features") -> DataFrame:
+    """Replace the feature vector with an array of doubles (for storage and SQL)."""
     return vectors.withColumn(col, vector_to_array(F.col(col)))
 
 

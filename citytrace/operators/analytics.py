@@ -79,6 +79,7 @@ def lane_position(df: DataFrame) -> DataFrame:
 
 
 def with_int_hour(df: DataFrame) -> DataFrame:
+    """Replace the stored double ``hour`` with its integer value."""
     return df.withColumn("hour", stored_hour())
 
 

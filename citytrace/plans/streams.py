@@ -115,6 +115,7 @@ def _summary(spark: SparkSession, job: CellJob) -> DataFrame:
 
 
 def visits_monitor_outputs(root: str) -> dict[str, CE.Output]:
+    """Tables of the record-time job: statistics and the all-time top-3 visits snapshot."""
     return {
         "statistics": CE.Statistics(f"{root}/statistics"),
         "visits_snapshot": CE.TopOverall(f"{root}/visits_snapshot", TOP_N),
@@ -122,6 +123,7 @@ def visits_monitor_outputs(root: str) -> dict[str, CE.Output]:
 
 
 def city_monitor_outputs(root: str) -> dict[str, CE.Output]:
+    """Tables of the five-output job: extreme records, flow, top visited, top polluted."""
     return {
         "min_data": CE.ExtremeRecord(f"{root}/min_data", "min"),
         "max_data": CE.ExtremeRecord(f"{root}/max_data", "max"),

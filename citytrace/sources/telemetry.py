@@ -33,14 +33,17 @@ def read_telemetry(
 
 
 def read_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide 27-column telemetry table of a data folder."""
     return read_telemetry(spark, table_path(data_dir, "telemetry_wide"), schemas.WIDE)
 
 
 def read_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compact 12-column telemetry table of a data folder."""
     return read_telemetry(spark, table_path(data_dir, "telemetry_compact"), schemas.COMPACT)
 
 
 def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training table of a data folder."""
     return read_telemetry(spark, table_path(data_dir, "telemetry_labelled"), schemas.LABELLED)
 
 

@@ -51,8 +51,10 @@ def flatten_trace(trace: DataFrame) -> DataFrame:
 
 
 def read_fcd(spark: SparkSession, path: str) -> DataFrame:
+    """The motion trace (positions, speeds, lanes) with its declared schema."""
     return read_trace(spark, path, schemas.FCD_TRACE)
 
 
 def read_emissions(spark: SparkSession, path: str) -> DataFrame:
+    """The emission trace (gases, fuel, noise, waiting) with its declared schema."""
     return read_trace(spark, path, schemas.EMISSION_TRACE)

@@ -90,9 +90,11 @@ class Output:
     table: VersionedTable
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store this output's view of one micro-batch of changed (window, cell) groups."""
         raise NotImplementedError
 
     def read(self, spark) -> DataFrame:
+        """The output's current table."""
         return self.table.read(spark)
 
 

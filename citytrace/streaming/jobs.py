@@ -33,6 +33,7 @@ class CellJob:
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def figures(self) -> list[str]:
+        """The figures the attached outputs need, each computed once."""
         wanted: list[str] = []
         for out in self.outputs.values():
             wanted += [f for f in out.figures if f not in wanted]

@@ -41,6 +41,7 @@ def line_protocol(measurement: str = "vehicle_pollution", time_col: str = "times
 
 
 def points_table(path: str) -> VersionedTable:
+    """The append table of scored points, with their line-protocol text."""
     schema = StructType(
         [StructField("partition", schemas.MESSAGE["partition"].dataType), StructField("offset", LongType())]
         + [StructField(f.name, f.dataType) for f in schemas.COMPACT.fields if f.name != "vehicle_id"]

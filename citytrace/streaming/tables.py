@@ -55,6 +55,7 @@ class VersionedTable:
 
     @property
     def base_path(self) -> str:
+        """Folder of the compacted bases, next to the table."""
         return f"{self.path}.base"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
