@@ -167,8 +167,18 @@ def replay_paced(
     Returns the number of steps published.
     """
     spark = messages.sparkSession
+    options = dict(options or {})
+    order = [time_col, "value"]
     step = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(step_seconds)).cast("bigint")
-    messages.withColumn("replay_step", step).write.mode("errorifexists").partitionBy("replay_step").parquet(staging)
+    # Stage once: range-partitioned and sorted by time, one folder per step.
+    (
+        messages.withColumn("replay_step", step)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("errorifexists")
+        .partitionBy("replay_step")
+        .parquet(staging)
+    )
     staged = spark.read.schema(
         StructType(messages.schema.fields + [StructField("replay_step", LongType())])
     ).parquet(staging)
@@ -181,5 +191,11 @@ def replay_paced(
             due = (s - first) * step_seconds / speedup
             time.sleep(max(0.0, due - (time.monotonic() - started)))
         part = staged.filter(F.col("replay_step").isNull() if s is None else F.col("replay_step") == F.lit(s))
-        write_messages(part.drop("replay_step"), target, fmt, options, time_col)
+        part = part.drop("replay_step").sortWithinPartitions(*order)
+        if fmt == "kafka":
+            part.select(F.col("value").cast("binary").alias("value")).write.format("kafka").options(
+                **options
+            ).mode("append").save()
+        else:
+            part.write.mode("append").format(fmt).options(**options).save(target)
     return len(steps)
