@@ -68,12 +68,12 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_VECTORS_SQL = (
-    f"WITH idx AS ({CELL_INDEX_SQL}), n AS (SELECT CAST(count(*) AS DOUBLE) AS cells FROM idx) "
+    f"WITH idx AS ({CELL_INDEX_SQL}) "
     "SELECT l.timestep_time, l.vehicle_id, ["
     + ", ".join(f"coalesce(CAST(l.{c} AS DOUBLE), 'nan'::DOUBLE)" for c in FT.NUMERIC_FEATURES)
-    + ", coalesce(CAST(idx.cell_index AS DOUBLE), n.cells)] AS features, "
+    + ", coalesce(CAST(idx.cell_index AS DOUBLE), (SELECT CAST(count(*) AS DOUBLE) FROM idx))] AS features, "
     "CAST(l.pollution_index AS DOUBLE) AS label "
-    "FROM telemetry_labelled AS l LEFT JOIN idx ON l.location_id = idx.location_id CROSS JOIN n"
+    "FROM telemetry_labelled AS l LEFT JOIN idx ON l.location_id = idx.location_id"
 )
 
 
@@ -106,10 +106,11 @@ _RULE_SQL = (
     "SELECT CASE WHEN pollution_index >= 1 THEN 1 ELSE 0 END AS label, "
     f"CASE WHEN {_SCORE_SQL} >= 2500 THEN 1 ELSE 0 END AS prediction FROM telemetry_labelled"
 )
-RULE_CONFUSION_SQL = (
-    "SELECT CAST(a.l AS INTEGER) AS label, CAST(b.p AS INTEGER) AS prediction, "
-    "CAST(count(r.label) AS BIGINT) AS count FROM (VALUES (0), (1)) AS a(l) CROSS JOIN (VALUES (0), (1)) AS b(p) "
-    f"LEFT JOIN ({_RULE_SQL}) AS r ON r.label = a.l AND r.prediction = b.p GROUP BY 1, 2"
+RULE_CONFUSION_SQL = "\nUNION ALL\n".join(
+    f"SELECT {a} AS label, {p} AS prediction, CAST(count(*) FILTER (WHERE label = {a} AND prediction = {p}) AS BIGINT) "
+    f"AS count FROM ({_RULE_SQL}) AS r"
+    for a in (0, 1)
+    for p in (0, 1)
 )
 
 

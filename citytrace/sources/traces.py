@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from citytrace import schemas
 
@@ -28,13 +28,11 @@ def read_trace_xml(spark: SparkSession, path: str, schema: StructType) -> DataFr
     both layouts feed the same flattening code.
     """
     vehicle = schema["vehicle"].dataType.elementType
-    xml_vehicle = StructType([f.__class__("_" + f.name, f.dataType, True) for f in vehicle.fields])
+    xml_vehicle = StructType([StructField("_" + f.name, f.dataType, True) for f in vehicle.fields])
     xml_schema = StructType(
         [
-            schema["timestep_time"].__class__("_time", schema["timestep_time"].dataType, True),
-            schema["vehicle"].__class__(
-                "vehicle", schema["vehicle"].dataType.__class__(xml_vehicle, True), True
-            ),
+            StructField("_time", schema["timestep_time"].dataType, True),
+            StructField("vehicle", ArrayType(xml_vehicle, True), True),
         ]
     )
     raw = spark.read.format("xml").option("rowTag", "timestep").schema(xml_schema).load(path)
