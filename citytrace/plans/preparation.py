@@ -8,6 +8,8 @@ table rather than a plan to recompute.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,9 +146,9 @@ def replay_messages(
     ``options``; otherwise to a folder, whose messages are returned.
     """
     compact = read_compact(spark, data_dir)
-    event_time = F.timestamp_seconds(
-        F.unix_timestamp(F.to_timestamp(F.lit(origin)), "yyyy-MM-dd HH:mm:ss") + F.col("timestep_time")
-    )
+    # The origin is a UTC instant whatever the session's time zone.
+    origin_seconds = int(datetime.datetime.fromisoformat(origin).replace(tzinfo=datetime.timezone.utc).timestamp())
+    event_time = F.timestamp_seconds(F.lit(origin_seconds).cast("bigint") + F.col("timestep_time"))
     messages = compact.select(M.encode_messages(compact).alias("value"), event_time.alias("event_time"))
     staging = fresh_path(spark, "replay_staging")
     if fmt == "kafka":

@@ -83,3 +83,16 @@ def test_decode_handles_bad_messages(spark):
 def test_csv_roundtrip(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(PR.wide_csv_roundtrip(spark, data_dir), PR.WIDE_ROWS_SQL, data_dir)
+
+
+def test_replay_origin_is_utc_in_any_session_zone(spark, sf001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        replayed = PR.replay_messages(spark, sf001, origin="2026-05-04 06:00:00")
+        first = replayed.select(F.min(F.unix_seconds("event_time"))).first()[0]
+        least = spark.read.parquet(f"{sf001}/telemetry_compact.parquet").select(F.min("timestep_time")).first()[0]
+        origin = int(datetime.datetime(2026, 5, 4, 6, tzinfo=datetime.timezone.utc).timestamp())
+        assert first == origin + least
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
