@@ -15,8 +15,9 @@ from citytrace.operators import analytics as A
 from citytrace.operators.filters import select_area
 from citytrace.sources.telemetry import read_wide
 
-# Default region: a square around the city centre, the afternoon of the run.
-REGION = {"x": 21.93, "y": 43.317, "size": "MEDIUM", "start": 3600.0, "duration": 28800.0}
+# Default region: the small square at (21.91, 43.32) in the city centre, from the
+# first to the ninth simulated hour.
+REGION = {"x": 21.91, "y": 43.32, "size": "SMALL", "start": 3600.0, "duration": 28800.0}
 
 
 def _region_where(x: float, y: float, size: str, start: float | None, duration: float | None) -> str:
