@@ -104,9 +104,12 @@ def stream_top_visited_overall(spark: SparkSession, data_dir: str, n: int = TOP_
 
 
 def _summary(spark: SparkSession, job: CellJob) -> DataFrame:
+    """Rows held by each output table, and the number of quarantined messages."""
+    tables = [(name, out.read(spark)) for name, out in job.outputs.items()]
+    if job.quarantine:
+        tables.append(("quarantine", spark.read.schema(job.quarantine_schema()).parquet(job.quarantine)))
     parts = [
-        out.read(spark).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
-        for name, out in job.outputs.items()
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows") for name, df in tables
     ]
     result = parts[0]
     for p in parts[1:]:
@@ -136,7 +139,8 @@ def city_monitor_outputs(root: str) -> dict[str, CE.Output]:
 def stream_visits_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record-time job: one source feeding the statistics table and the top-3 visits snapshot.
 
-    Returns the number of rows each output table holds at the end.
+    Returns the number of rows each output table holds at the end, and the
+    number of quarantined messages.
     """
     return _summary(spark, run_cell_job(spark, data_dir, "visits_monitor", visits_monitor_outputs))
 
@@ -145,7 +149,8 @@ def stream_city_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-output job: min and max speed records, flow averages, top visited and top polluted cells.
 
     All five tables are fed from one aggregation of one source. Returns the
-    number of rows each output table holds at the end.
+    number of rows each output table holds at the end, and the number of
+    quarantined messages.
     """
     return _summary(spark, run_cell_job(spark, data_dir, "city_monitor", city_monitor_outputs))
 

@@ -14,9 +14,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.util import inheritable_thread_target
 
-from citytrace.sources.messages import decode_messages, quarantined_messages
+from citytrace import schemas
+from citytrace.sources.messages import CORRUPT, decode_messages, quarantined_messages
 from citytrace.streaming.cells import Output, cell_window_state
 
 
@@ -32,6 +34,12 @@ class CellJob:
     clock: str = "record"
     queries: list[StreamingQuery] = field(default_factory=list)
 
+    def quarantine_schema(self) -> StructType:
+        """Schema of the quarantine table: envelope columns, decoded (all NULL) fields, message text."""
+        envelope = [StructField(n, schemas.MESSAGE[n].dataType) for n in ("partition", "offset", "timestamp")]
+        decoded = [StructField(f.name, f.dataType) for f in schemas.COMPACT.fields]
+        return StructType(envelope + decoded + [StructField(CORRUPT, StringType())])
+
     def figures(self) -> list[str]:
         """The figures the attached outputs need, each computed once."""
         wanted: list[str] = []

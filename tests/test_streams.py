@@ -137,7 +137,12 @@ def test_city_monitor_summary(spark, odd):
     def rows(sql):
         return con.execute(f"SELECT count(*) FROM ({sql}) AS q").fetchone()[0]
 
+    quarantined = con.execute(
+        f"SELECT count(*) FROM ({S.DECODED_MESSAGES_SQL}) AS q WHERE corrupt_record IS NOT NULL"
+    ).fetchone()[0]
+    assert quarantined > 0
     assert got == {
+        "quarantine": quarantined,
         "min_data": rows(S.LIVE_MIN_RECORDS_SQL),
         "max_data": rows(S.LIVE_MAX_RECORDS_SQL),
         "avg_data": rows(S.LIVE_FLOW_FIGURES_SQL),
@@ -145,7 +150,7 @@ def test_city_monitor_summary(spark, odd):
         "pollution_data": rows(S.LIVE_TOP_POLLUTED_SQL),
     }
     visits = {r.output: r.rows for r in S.stream_visits_monitor(spark, odd).collect()}
-    assert visits == {"statistics": rows(S.LIVE_STATISTICS_SQL), "visits_snapshot": 3}
+    assert visits == {"statistics": rows(S.LIVE_STATISTICS_SQL), "visits_snapshot": 3, "quarantine": quarantined}
 
 
 def test_compaction_keeps_the_same_state(spark, tmp_path):
