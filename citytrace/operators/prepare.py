@@ -20,19 +20,18 @@ EMISSION_FIELDS = [f.name for f in schemas.EMISSION_VEHICLE.fields if f.name !=
 TRACE_KEYS = ["timestep_time", "id"]
 
 
-def merge_traces(motion: DataFrame, emissions: DataFrame, partitions: int | None = None) -> DataFrame:
+def merge_traces(motion: DataFrame, emissions: DataFrame) -> DataFrame:
     """Join flattened motion and emission records into wide telemetry rows.
 
     Exact repeats inside a trace are dropped, then records are inner-joined
     on ``(timestep_time, id)``; every combination of distinct records sharing
-    a pair is kept. Both sides are hash-partitioned once on the join keys:
-    the de-duplication and the join then reuse that partitioning, so each
-    side is shuffled exactly once. The keys are a time step and a vehicle,
-    so no key is hot.
+    a pair is kept. De-duplication runs as an aggregate with a map-side
+    partial step, so even a huge group of copies is reduced to one row per
+    task before any shuffle; the join then shuffles only distinct records, on
+    a time step and a vehicle, which is never a hot key.
     """
-    n = partitions or int(motion.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    m = flatten_trace(motion).repartition(n, *TRACE_KEYS).dropDuplicates()
-    e = flatten_trace(emissions).repartition(n, *TRACE_KEYS).dropDuplicates()
+    m = flatten_trace(motion).dropDuplicates()
+    e = flatten_trace(emissions).dropDuplicates()
     joined = m.join(e, on=TRACE_KEYS, how="inner")
     out = [F.col("timestep_time")]
     for name in schemas.WIDE.fieldNames()[1:]:
