@@ -82,14 +82,22 @@ def prepare_stream_input(
 ) -> DataFrame:
     """Compact telemetry (grid cells, km/h) written in simulation-time order.
 
-    Range partitioning on (time, vehicle) plus a sort inside each file keeps
-    the files in time order, so a replay can read them one after another; the
-    vehicle as second key lets one crowded second spread over several files.
+    Range partitioning on (time, vehicle, row) plus a sort inside each file
+    keeps the files in time order, so a replay can read them one after
+    another; the vehicle and a per-row tie-breaker let one crowded second,
+    or a large group of repeated rows, spread over several files.
     """
     compact = P.to_compact(read_wide(spark, data_dir), origin, cell_size)
     output = output or fresh_path(spark, "telemetry_compact")
     order = ["timestep_time", "vehicle_id"]
-    compact.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(output)
+    (
+        compact.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(*order, "_row")
+        .sortWithinPartitions(*order)
+        .drop("_row")
+        .write.mode("errorifexists")
+        .parquet(output)
+    )
     return spark.read.schema(schemas.COMPACT).parquet(output)
 
 

@@ -140,10 +140,12 @@ def write_messages(
             **options
         ).mode("append").save()
         return
-    # The message text is a second range key, so one crowded second can span several files.
+    # The text and a per-row tie-breaker are further range keys, so one crowded
+    # second or a large group of repeated messages can span several files.
     order = [time_col, "value"]
-    ordered = messages.repartitionByRange(files, *order) if files else messages.repartitionByRange(*order)
-    ordered.sortWithinPartitions(*order).write.mode("append").format(fmt).options(**options).save(target)
+    keyed = messages.withColumn("_row", F.monotonically_increasing_id())
+    ordered = keyed.repartitionByRange(files, *order, "_row") if files else keyed.repartitionByRange(*order, "_row")
+    ordered.sortWithinPartitions(*order).drop("_row").write.mode("append").format(fmt).options(**options).save(target)
 
 
 def replay_paced(
@@ -173,8 +175,10 @@ def replay_paced(
     # Stage once: range-partitioned and sorted by time, one folder per step.
     (
         messages.withColumn("replay_step", step)
-        .repartitionByRange(*order)
+        .withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(*order, "_row")
         .sortWithinPartitions(*order)
+        .drop("_row")
         .write.mode("errorifexists")
         .partitionBy("replay_step")
         .parquet(staging)

@@ -96,3 +96,15 @@ def test_replay_origin_is_utc_in_any_session_zone(spark, sf001):
         assert first == origin + least
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_repeated_messages_spread_over_files(spark, tmp_path):
+    # Made-up log: one message repeated 4,000 times plus a few others.
+    rows = [('{"vehicle_id": "veh1"}', datetime.datetime(2026, 5, 4, 6, 0, 0))] * 4000
+    rows += [(f'{{"vehicle_id": "veh{i}"}}', datetime.datetime(2026, 5, 4, 6, 0, i)) for i in range(2, 10)]
+    df = spark.createDataFrame(rows, "value string, event_time timestamp")
+    M.write_messages(df, str(tmp_path / "out"), files=4)
+    out = spark.read.parquet(str(tmp_path / "out"))
+    per_file = out.groupBy(F.input_file_name()).count().collect()
+    assert out.count() == 4008
+    assert len(per_file) >= 3 and max(r["count"] for r in per_file) < 4000
