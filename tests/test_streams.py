@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,11 +38,15 @@ def test_flow_keys_are_stable(spark, sf001):
     assert_same_rows(a.drop("partition_key"), S.LIVE_FLOW_FIGURES_SQL, sf001)
 
 
-def _split_log(spark, data_dir, folder, files):
+def _split_log(spark, data_dir, folder, files, order=("offset", "partition")):
     """Write the message log as ``files`` parquet files in offset order (a replayed topic)."""
     log = spark.read.parquet(f"{data_dir}/telemetry_messages.parquet")
-    log.repartitionByRange(files, "offset", "partition").write.parquet(folder)
-    return sorted(p for p in __import__("os").listdir(folder) if p.endswith(".parquet"))
+    log.repartitionByRange(files, *order).write.parquet(folder)
+    names = sorted(p for p in os.listdir(folder) if p.endswith(".parquet"))
+    # The file source reads files by modification time; make that the range order.
+    for i, name in enumerate(names):
+        os.utime(os.path.join(folder, name), (1_000_000 + i, 1_000_000 + i))
+    return names
 
 
 def test_many_batches_and_restart(spark, odd, tmp_path, monkeypatch):
@@ -227,3 +233,30 @@ def test_scoring_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     want = valid_messages(decode_messages(read_message_log(spark, sf001))).count()
     assert got.count() == want
     assert got.select("partition", "offset").distinct().count() == want
+
+
+@pytest.mark.parametrize("figure,sql", [("count", S.LIVE_TOP_VISITED_SQL), ("pollution", S.LIVE_TOP_POLLUTED_SQL)])
+def test_closed_window_rankings(spark, odd, tmp_path, figure, sql):
+    from citytrace.sources.messages import decode_messages, read_messages
+    from citytrace.streaming.closed import closed_window_ranking
+
+    # Files in arrival-time order: messages are then at most 15 minutes late, within the watermark.
+    folder = tmp_path / "log"
+    _split_log(spark, odd, str(folder), 4, order=("timestamp", "partition", "offset"))
+    source = read_messages(spark, str(folder), streaming=True, max_files_per_trigger=1)
+    ranking = closed_window_ranking(decode_messages(source), figure, decimals=4 if figure == "pollution" else None)
+    name = f"closed_{figure}"
+    q = (
+        ranking.writeStream.outputMode("append")
+        .format("memory")
+        .queryName(name)
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    got = spark.table(name)
+    assert got.select("start_time").distinct().count() > 100
+    assert got.groupBy("start_time", "rank").count().filter("count > 1").count() == 0
+    emitted = ", ".join(f"TIMESTAMP '{r.start_time}'" for r in got.select("start_time").distinct().collect())
+    assert_same_rows(got, f"SELECT * FROM ({sql}) AS r WHERE start_time IN ({emitted})", odd)
