@@ -105,3 +105,20 @@ def test_training_handles_many_cells(spark):
     assert len(model.stages[0].labelsArray[0]) == 40
     scored = C.score(model, df.limit(10))
     assert scored.filter("prediction IS NULL").count() == 0
+
+
+def test_scoring_unseen_cells_and_null_fields(spark, sf001):
+    from citytrace import schemas
+    from citytrace.ml import classifier as C
+
+    model = C.load_model(MD.ensure_model(spark, sf001))
+    # Made-up rows: a cell the model never saw, a NULL cell, and every measure NULL.
+    rows = [
+        (10, "vehX", 30.0, 21.9, 43.3, 1.0, 3000.0, 0.1, 0.01, 60.0, 0.0, "99_99", 1),
+        (11, "vehY", None, None, None, None, None, None, None, None, None, None, 0),
+        (None, None, None, None, None, None, None, None, None, None, None, "1_1", 0),
+    ]
+    scored = C.score(model, spark.createDataFrame(rows, schemas.LABELLED), with_probability=True).collect()
+    assert len(scored) == 3
+    assert all(r.prediction in (0, 1) and 0.0 <= r.probability <= 1.0 for r in scored)
+    assert all((r.probability > 0.5) == (r.prediction == 1) for r in scored)
