@@ -79,9 +79,19 @@ def trimmed_text(c: Column) -> Column:
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 
+# A plain decimal number with an optional exponent: "47.052", "-3", ".5", "1e-05".
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def text_to_double(c: Column) -> Column:
-    """The number a text denotes, NULL when it is not a number (never raises)."""
-    return trimmed_text(c).try_cast("double")
+    """The number a text denotes; NULL for anything else (never raises).
+
+    Only plain decimal or exponent notation counts, so type suffixes such as
+    ``1.5d``, words such as ``NaN`` and values beyond the double range give NULL.
+    """
+    t = trimmed_text(c)
+    d = t.try_cast("double")
+    return F.when(t.rlike(NUMBER_PATTERN) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def text_to_int(c: Column) -> Column:

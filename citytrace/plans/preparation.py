@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrace import schemas
+from citytrace.functions.columns import NUMBER_PATTERN
 from citytrace.operators import prepare as P
 from citytrace.session import fresh_path
 from citytrace.sources import messages as M
@@ -174,7 +175,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decoded_sql() -> str:
     def num(name: str) -> str:
-        return f"TRY_CAST(NULLIF(trim(json_extract_string(j, '$.{name}'), ' \t\n\r'), '') AS DOUBLE)"
+        t = f"NULLIF(trim(json_extract_string(j, '$.{name}'), ' \t\n\r'), '')"
+        d = f"TRY_CAST({t} AS DOUBLE)"
+        return f"CASE WHEN regexp_full_match({t}, '{NUMBER_PATTERN}') AND isfinite({d}) THEN {d} END"
 
     cols = []
     for name in schemas.COMPACT_COLUMNS:

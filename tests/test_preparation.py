@@ -63,6 +63,7 @@ def test_decode_handles_bad_messages(spark):
         '{"timestep_time": "1e3", "unknown": "z"}',
         '[{"vehicle_speed": "3"}]',
         "null",
+        '{"vehicle_speed": "1.5d", "vehicle_x": "NaN", "vehicle_y": "1e999", "vehicle_CO": "-.5", "vehicle_HC": "+2E3"}',
     ]
     df = spark.createDataFrame([(i, 0, bytearray(v.encode())) for i, v in enumerate(values)], "offset long, partition int, value binary")
     df = df.withColumn("timestamp", F.current_timestamp())
@@ -77,6 +78,8 @@ def test_decode_handles_bad_messages(spark):
     assert out[6].timestep_time == 1000
     assert out[7].corrupt_record is not None and out[7].vehicle_speed is None
     assert out[8].corrupt_record == "null"
+    assert out[9].vehicle_speed is None and out[9].vehicle_x is None and out[9].vehicle_y is None
+    assert out[9].vehicle_CO == -0.5 and out[9].vehicle_HC == 2000.0
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
