@@ -32,6 +32,7 @@ class CellJob:
     duration: str = "10 seconds"
     watermark: str | None = None
     clock: str = "record"
+    state_partitions: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def quarantine_schema(self) -> StructType:
@@ -74,14 +75,14 @@ class CellJob:
             finally:
                 batch.unpersist()
 
-        main = (
+        writer = (
             state.writeStream.outputMode("update")
             .queryName(name)
             .option("checkpointLocation", f"{self.checkpoint}/{name}")
             .trigger(**trigger)
             .foreachBatch(fan_out)
-            .start()
         )
+        main = self._start_with_state_partitions(messages.sparkSession, writer)
         self.queries = [main]
         if self.quarantine:
             bad = (
@@ -96,6 +97,23 @@ class CellJob:
             self.queries.append(bad)
         return self.queries
 
+    def _start_with_state_partitions(self, spark, writer) -> StreamingQuery:
+        """Start ``writer``; with ``state_partitions`` the state store gets that many partitions.
+
+        A streaming query copies the session's settings when it starts and
+        keeps its state partition count for the life of its checkpoint, so the
+        setting is changed only around the start call.
+        """
+        if not self.state_partitions:
+            return writer.start()
+        key = "spark.sql.shuffle.partitions"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(key, previous)
+
     def drain(self) -> None:
         """Wait until every started query has processed all available input, then stop it."""
         for q in self.queries:

@@ -260,3 +260,18 @@ def test_closed_window_rankings(spark, odd, tmp_path, figure, sql):
     assert got.groupBy("start_time", "rank").count().filter("count > 1").count() == 0
     emitted = ", ".join(f"TIMESTAMP '{r.start_time}'" for r in got.select("start_time").distinct().collect())
     assert_same_rows(got, f"SELECT * FROM ({sql}) AS r WHERE start_time IN ({emitted})", odd)
+
+
+def test_state_partitions(spark, sf001, tmp_path):
+    from citytrace.sources.messages import read_message_log
+    from citytrace.streaming import cells as CE
+    from citytrace.streaming.jobs import CellJob
+
+    root = str(tmp_path / "sp")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job = CellJob({"visits": CE.Visits(f"{root}/visits")}, checkpoint=f"{root}/ck", state_partitions=3)
+    job.run_available(read_message_log(spark, sf001, streaming=True), name="visits_sp")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = tmp_path / "sp" / "ck" / "visits_sp" / "state" / "0"
+    assert sorted(p.name for p in state.iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    assert_same_rows(job.outputs["visits"].read(spark), S.LIVE_VISITS_SQL, sf001)
