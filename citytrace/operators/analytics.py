@@ -102,20 +102,28 @@ def peak_load(load: DataFrame) -> DataFrame:
     return load.groupBy("hour").agg(F.max("row_count").alias("max_count"))
 
 
+def rows_at_max(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """Rows whose ``measure`` equals the largest value within their ``keys`` group, ties all kept.
+
+    One window pass with ``rank() == 1`` replaces a join of the group maxima
+    back to the rows. Rows with a NULL key take no part, as in an equi-join.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(measure).desc())
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.filter(present).withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def busiest_lanes(load: DataFrame) -> DataFrame:
     """Every lane whose count equals its hour's largest count, ties all kept.
 
-    Instead of joining the per-hour maxima back to the counts, one window pass
-    keeps ``rank() == 1``; the window partitions by hour over already
-    aggregated (hour, lane) counts, so its groups are bounded by the number
-    of lanes, not by traffic. Rows with a NULL hour take no part.
+    The window partitions by hour over already aggregated (hour, lane)
+    counts, so its groups are bounded by the number of lanes, not by traffic.
+    Rows with a NULL hour take no part.
     """
-    w = Window.partitionBy("hour").orderBy(F.col("row_count").desc())
-    return (
-        load.filter(F.col("hour").isNotNull())
-        .withColumn("_rank", F.rank().over(w))
-        .filter(F.col("_rank") == 1)
-        .select("hour", "vehicle_lane", F.col("row_count").alias("max_count"))
+    return rows_at_max(load, ["hour"], "row_count").select(
+        "hour", "vehicle_lane", F.col("row_count").alias("max_count")
     )
 
 

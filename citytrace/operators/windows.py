@@ -58,6 +58,16 @@ def cell_window_figures(windowed: DataFrame, figures: tuple[str, ...] = ALL_FIGU
     return windowed.groupBy(*WINDOW_KEYS).agg(*figure_aggs(figures))
 
 
+def window_speed_stats(windowed: DataFrame) -> DataFrame:
+    """Mean, minimum and maximum speed and row count per (window, cell)."""
+    return cell_window_figures(windowed, ("avg_speed", "min_speed", "max_speed", "row_count"))
+
+
+def window_flow(windowed: DataFrame) -> DataFrame:
+    """Mean speed, mean waiting and row count per (window, cell)."""
+    return cell_window_figures(windowed, ("avg_speed", "avg_waiting", "row_count"))
+
+
 def window_visits(windowed: DataFrame) -> DataFrame:
     """Rows (vehicle-seconds) per (window, cell)."""
     return windowed.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("visited_count"))
@@ -101,9 +111,18 @@ def top_overall(figures: DataFrame, value_col: str, n: int = 3) -> DataFrame:
     )
 
 
-def window_extreme(windowed: DataFrame, kind: str = "min", columns: list[str] | None = None) -> DataFrame:
+def window_extreme(
+    windowed: DataFrame,
+    kind: str = "min",
+    columns: list[str] | None = None,
+    carry: str = "extreme",
+    order_cols: list[str] | None = None,
+) -> DataFrame:
     """For each (window, cell), the whole record with the lowest or highest speed.
 
+    ``carry="first"`` instead keeps the extreme speed with the other fields of
+    the first record by ``order_cols`` (see :func:`window_carry_first`).
+
     Rows without a speed cannot be chosen. Remaining ties go to the smaller
     ``timestep_time``, then ``vehicle_id``, then the other columns in table
     order, NULLs first. The choice is one ``min`` over an ordered struct, a
@@ -113,6 +132,10 @@ def window_extreme(windowed: DataFrame, kind: str = "min", columns: list[str] |
     columns = columns or schemas.COMPACT_COLUMNS
     if kind not in ("min", "max"):
         raise ValueError("kind must be 'min' or 'max'")
+    if carry == "first":
+        return window_carry_first(windowed, kind, order_cols or ["timestep_time", "vehicle_id"], columns)
+    if carry != "extreme":
+        raise ValueError("carry must be 'extreme' or 'first'")
     speed_key = F.col("vehicle_speed") if kind == "min" else -F.col("vehicle_speed")
     rest = [c for c in columns if c != "vehicle_speed"]
     ordered = F.struct(speed_key.alias("_key"), *[F.col(c) for c in rest])

@@ -164,7 +164,7 @@ def region_window_speed_stats(
 ) -> DataFrame:
     """Per-cell windowed speed statistics of the rows inside a square region."""
     rows = W.with_sim_window(in_region(read_compact(spark, data_dir), x, y, size), seconds)
-    return W.cell_window_figures(rows, ("avg_speed", "min_speed", "max_speed", "row_count"))
+    return W.window_speed_stats(rows)
 
 
 REGION_WINDOW_SPEED_STATS_SQL = (

@@ -28,16 +28,35 @@ def _escape_tag(c: Column) -> Column:
     return F.regexp_replace(c, r"([ ,=\\])", r"\\$1")
 
 
-def line_protocol(measurement: str = "vehicle_pollution", time_col: str = "timestamp") -> Column:
-    """One time-series point per row: cell tag, measures as fields, integer prediction."""
-    tags = F.concat(F.lit(measurement + ",location_id="), F.coalesce(_escape_tag(F.col("location_id")), F.lit("none")))
-    fields = F.concat_ws(
-        ",",
-        *[F.when(F.col(m).isNotNull(), F.concat(F.lit(m + "="), F.col(m).cast("string"))) for m in MEASURES],
-        F.concat(F.lit("prediction="), F.col("prediction").cast("string"), F.lit("i")),
+def line_protocol(
+    measurement: str = "vehicle_pollution",
+    fields: list[str] | None = None,
+    tags: tuple[str, ...] = ("location_id",),
+    time_col: str = "timestamp",
+    integer_fields: tuple[str, ...] = ("prediction",),
+) -> Column:
+    """One time-series point per row: measurement, tags, fields and a nanosecond time.
+
+    NULL fields are left out of the point; a NULL tag is written as ``none``.
+    Integer fields carry the ``i`` suffix.
+    """
+    fields = fields if fields is not None else MEASURES
+    head = F.concat(
+        F.lit(measurement),
+        *[F.concat(F.lit(f",{t}="), F.coalesce(_escape_tag(F.col(t).cast("string")), F.lit("none"))) for t in tags],
     )
+    parts = [F.when(F.col(m).isNotNull(), F.concat(F.lit(m + "="), F.col(m).cast("string"))) for m in fields]
+    parts += [
+        F.when(F.col(m).isNotNull(), F.concat(F.lit(m + "="), F.col(m).cast("string"), F.lit("i")))
+        for m in integer_fields
+    ]
     nanos = (F.unix_micros(F.col(time_col)) * F.lit(1000)).cast("string")
-    return F.concat_ws(" ", tags, fields, nanos)
+    return F.concat_ws(" ", head, F.concat_ws(",", *parts), nanos)
+
+
+def to_points(df: DataFrame, measurement: str = "vehicle_pollution", **kwargs) -> DataFrame:
+    """Add a ``line`` column holding each row as a time-series point (see :func:`line_protocol`)."""
+    return df.withColumn("line", line_protocol(measurement, **kwargs))
 
 
 def points_table(path: str) -> VersionedTable:
@@ -61,7 +80,7 @@ def start_scoring(
     """Score a message stream and write one point per decodable message (10-second trigger by default)."""
     table = points_table(points_path)
     decoded = valid_messages(decode_messages(messages))
-    scored = score(model, decoded).withColumn("line", line_protocol())
+    scored = to_points(score(model, decoded))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)

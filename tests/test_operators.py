@@ -161,3 +161,32 @@ def test_pollution_index(spark):
     got = [r.pollution_index for r in with_pollution_index(df).orderBy("timestep_time", "vehicle_id").collect()]
     by_time = sorted(zip([r[0] for r in WINDOW_ROWS], [r[1] for r in WINDOW_ROWS], [0, 0, 0, 1, 1, 2, 0, 1, 1]))
     assert got == [x[2] for x in by_time]
+
+
+def test_rows_at_max_keeps_ties_and_skips_null_keys(spark):
+    df = spark.createDataFrame([(1, "a", 3), (1, "b", 3), (1, "c", 1), (None, "d", 9), (2, None, 4)], "h int, lane string, n int")
+    got = sorted(tuple(r) for r in A.rows_at_max(df, ["h"], "n").collect())
+    assert got == [(1, "a", 3), (1, "b", 3), (2, None, 4)]
+
+
+def test_extreme_carry_switch(windowed):
+    first = {(r.start_time, r.location_id): r for r in W.window_extreme(windowed, "max", carry="first").collect()}
+    assert first[(0, "0_0")].vehicle_id == "a" and first[(0, "0_0")].vehicle_speed == 100.0
+    with pytest.raises(ValueError):
+        W.window_extreme(windowed, "max", carry="last")
+
+
+def test_speed_stats_and_flow(windowed):
+    stats = {(r.start_time, r.location_id): r for r in W.window_speed_stats(windowed).collect()}
+    assert (stats[(0, "0_0")].min_speed, stats[(0, "0_0")].row_count) == (9.5, 3)
+    flow = {(r.start_time, r.location_id): r for r in W.window_flow(windowed).collect()}
+    assert flow[(0, "0_1")].avg_waiting == pytest.approx(5.5)
+
+
+def test_time_series_points(spark):
+    from citytrace.streaming.scoring import to_points
+
+    df = spark.createDataFrame([("1 1", 2.5, None, 1, 0)], "location_id string, vehicle_speed double, vehicle_x double, prediction int, t long")
+    df = df.withColumn("timestamp", F.timestamp_seconds("t"))
+    line = to_points(df, fields=["vehicle_speed", "vehicle_x"]).first().line
+    assert line == "vehicle_pollution,location_id=1\\ 1 vehicle_speed=2.5,prediction=1i 0"
