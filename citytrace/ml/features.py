@@ -85,3 +85,25 @@ def keyed_split(
     buckets = 1_000_000
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)) / F.lit(float(buckets))
     return df.withColumn(out, F.when(u < F.lit(share), F.lit("train")).otherwise(F.lit("test")))
+
+
+def split(
+    df: DataFrame,
+    weights: tuple[float, float] = (0.7, 0.3),
+    seed: int = 1712,
+    keys: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test parts: a seeded random draw per row, or by a hash of ``keys``.
+
+    With ``keys`` every key value falls on one side and the assignment does
+    not depend on partitioning; without, rows are drawn independently.
+    """
+    share = float(weights[0]) / float(sum(weights))
+    if keys:
+        keyed = df if len(keys) == 1 else df.withColumn("_split_key", F.to_json(F.struct(*keys)))
+        tagged = keyed_split(keyed, weights, seed, keys[0] if len(keys) == 1 else "_split_key", "_side")
+        train = tagged.filter(F.col("_side") == "train").drop("_side", "_split_key")
+        test = tagged.filter(F.col("_side") == "test").drop("_side", "_split_key")
+        return train, test
+    drawn = df.withColumn("_u", F.rand(seed))
+    return drawn.filter(F.col("_u") < F.lit(share)).drop("_u"), drawn.filter(F.col("_u") >= F.lit(share)).drop("_u")

@@ -16,17 +16,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_telemetry(
     spark: SparkSession,
     path: str,
-    schema: StructType = schemas.WIDE,
+    schema: StructType | None = schemas.WIDE,
     fmt: str | None = None,
 ) -> DataFrame:
     """Read a telemetry table with a declared schema.
 
     ``fmt`` defaults to CSV for ``.csv`` paths (with a header row, as the
     simulator exports write them) and Parquet otherwise. The declared schema
-    avoids an inference pass and keeps types stable across files.
+    avoids an inference pass and keeps types stable across files; passing
+    ``schema=None`` asks for inference (an extra pass over CSV input), for
+    exploring files of unknown layout only.
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
     if fmt == "csv":
         return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
     return reader.format(fmt).load(path)

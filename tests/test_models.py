@@ -122,3 +122,23 @@ def test_scoring_unseen_cells_and_null_fields(spark, sf001):
     assert len(scored) == 3
     assert all(r.prediction in (0, 1) and 0.0 <= r.probability <= 1.0 for r in scored)
     assert all((r.probability > 0.5) == (r.prediction == 1) for r in scored)
+
+
+def test_split_helper(spark, odd):
+    labelled = spark.read.parquet(f"{odd}/telemetry_labelled.parquet")
+    train, test = FT.split(labelled, keys=["vehicle_id"])
+    assert train.count() + test.count() == labelled.count()
+    assert train.select("vehicle_id").intersect(test.select("vehicle_id")).count() == 0
+    train2, test2 = FT.split(labelled, keys=["vehicle_id", "location_id"])
+    assert train2.count() + test2.count() == labelled.count() and "_split_key" not in train2.columns
+    a, b = FT.split(labelled)
+    assert a.count() + b.count() == labelled.count()
+
+
+def test_read_with_inference(spark, tmp_path):
+    from citytrace.sources.telemetry import read_telemetry
+
+    path = str(tmp_path / "t.csv")
+    spark.createDataFrame([(1.5, "veh1")], "vehicle_speed double, vehicle_id string").write.option("header", True).csv(path)
+    inferred = read_telemetry(spark, path, schema=None, fmt="csv")
+    assert dict(inferred.dtypes) == {"vehicle_speed": "double", "vehicle_id": "string"}
