@@ -54,8 +54,8 @@ def train_one_vs_rest(train: DataFrame, label: str = "label", seed: int = 1712,
     return Pipeline(stages=[indexer, assembler(), ovr]).fit(train)
 
 
-def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
-    """Persist a fitted pipeline; by default an earlier model at ``path`` is replaced."""
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Persist a fitted pipeline; with ``overwrite`` an earlier model at ``path`` is replaced."""
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()

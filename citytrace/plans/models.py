@@ -132,21 +132,32 @@ RULE_METRICS_SQL = (
 # ---------------------------------------------------------------- learned models
 
 
+def _replace(own: bool, overwrite: bool | None) -> bool:
+    """Replace an earlier model: always in this application's workspace, elsewhere only when asked."""
+    return own if overwrite is None else overwrite
+
+
 def train_pollution_classifier(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    seed: int = SEED,
+    overwrite: bool | None = None,
 ) -> DataFrame:
     """Train, save, reload and evaluate the binary classifier on a random 70/30 split.
 
     Rows with a NULL among the ten numeric features are dropped for training.
-    The split is a seeded uniform draw per row. The model is saved
-    (replacing an earlier one at ``model_path``), reloaded, and the reloaded
+    The split is a seeded uniform draw per row. The model is saved, replacing
+    an earlier one in this application's workspace (at a caller's
+    ``model_path`` only with ``overwrite=True``), reloaded, and the reloaded
     model scores the kept rows once: that single pass counts the training
     rows and measures the 30% test part.
     """
+    own = model_path is None
     model_path = model_path or default_model_path(spark, data_dir)
     kept = FT.complete_rows(_labelled(spark, data_dir)).withColumn("_u", F.rand(seed))
     model = C.train_binary(kept.filter(F.col("_u") < F.lit(0.7)), seed=seed)
-    C.save_model(model, model_path)
+    C.save_model(model, model_path, overwrite=_replace(own, overwrite))
     reloaded = C.load_model(model_path)
     scored = C.score(reloaded, kept)
     is_test = F.col("_u") >= F.lit(0.7)
@@ -196,9 +207,14 @@ def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = Non
 
 
 def train_three_class_classifier(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    seed: int = SEED,
+    overwrite: bool | None = None,
 ) -> DataFrame:
     """Train a one-versus-rest classifier of the three pollution levels; test confusion counts."""
+    own = model_path is None
     model_path = model_path or default_model_path(spark, data_dir, "pollution_ovr")
     kept = (
         FT.complete_rows(read_labelled(spark, data_dir))
@@ -206,7 +222,7 @@ def train_three_class_classifier(
         .withColumn("_u", F.rand(seed))
     )
     model = C.train_one_vs_rest(kept.filter(F.col("_u") < F.lit(0.7)), seed=seed)
-    C.save_model(model, model_path)
+    C.save_model(model, model_path, overwrite=_replace(own, overwrite))
     test = kept.filter(F.col("_u") >= F.lit(0.7))
     scored = C.score(C.load_model(model_path), test)
     return EV.confusion(scored, label="pollution_index", classes=(0, 1, 2))

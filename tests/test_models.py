@@ -142,3 +142,14 @@ def test_read_with_inference(spark, tmp_path):
     spark.createDataFrame([(1.5, "veh1")], "vehicle_speed double, vehicle_id string").write.option("header", True).csv(path)
     inferred = read_telemetry(spark, path, schema=None, fmt="csv")
     assert dict(inferred.dtypes) == {"vehicle_speed": "double", "vehicle_id": "string"}
+
+
+def test_model_replacement_rules(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    MD.train_pollution_classifier(spark, sf001, path).collect()
+    with pytest.raises(Exception):
+        MD.train_pollution_classifier(spark, sf001, path).collect()
+    MD.train_pollution_classifier(spark, sf001, path, overwrite=True).collect()
+    # The workspace default is replaced without asking.
+    MD.train_pollution_classifier(spark, sf001).collect()
+    MD.train_pollution_classifier(spark, sf001).collect()
