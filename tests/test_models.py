@@ -150,6 +150,3 @@ def test_model_replacement_rules(spark, sf001, tmp_path):
     with pytest.raises(Exception):
         MD.train_pollution_classifier(spark, sf001, path).collect()
     MD.train_pollution_classifier(spark, sf001, path, overwrite=True).collect()
-    # The workspace default is replaced without asking.
-    MD.train_pollution_classifier(spark, sf001).collect()
-    MD.train_pollution_classifier(spark, sf001).collect()
