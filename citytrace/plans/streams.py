@@ -35,14 +35,21 @@ def run_cell_job(
     duration: str = "10 seconds",
     watermark: str | None = None,
 ) -> CellJob:
-    """Run a per-cell job over every available message and stop."""
+    """Run a per-cell job over every available message and stop.
+
+    The run starts a fresh checkpoint, so its state partition count is chosen
+    here: the session's shuffle partitions, capped at the default parallelism
+    (the cores available), since streaming state gets no adaptive coalescing.
+    """
     root = fresh_path(spark, f"stream-{name}")
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     job = CellJob(
         outputs(root),
         checkpoint=f"{root}/checkpoints",
         quarantine=f"{root}/quarantine",
         duration=duration,
         watermark=watermark,
+        state_partitions=max(1, min(configured, spark.sparkContext.defaultParallelism)),
     )
     job.run_available(read_message_log(spark, data_dir, streaming=True), name=name)
     return job

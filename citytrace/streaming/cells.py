@@ -84,10 +84,24 @@ def _ts(name: str) -> StructField:
 
 
 class Output:
-    """A result table fed from the per-cell window aggregate."""
+    """A result table fed from the per-cell window aggregate.
+
+    A micro-batch arrives in a session of its own in which adaptive execution
+    is off (its plan carries streaming state). Outputs therefore only project
+    and write the batch, and do any re-reading and re-ranking through the
+    session the job was started from (``bind``), where Spark can size shuffles.
+    """
 
     figures: list[str] = []
     table: VersionedTable
+    session = None
+
+    def bind(self, session) -> None:
+        """Use ``session`` for reads and rankings (the job's own session)."""
+        self.session = session
+
+    def _session(self, batch: DataFrame):
+        return self.session or batch.sparkSession
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Store this output's view of one micro-batch of changed (window, cell) groups."""
@@ -129,6 +143,7 @@ class Statistics(Output):
                 "end_time",
             ),
             batch_id,
+            session=self.session,
         )
 
 
@@ -149,7 +164,7 @@ class Visits(Output):
         self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
-        self.table.write(batch.withColumnRenamed("count", "visited_count"), batch_id)
+        self.table.write(batch.withColumnRenamed("count", "visited_count"), batch_id, session=self.session)
 
 
 class Pollution(Output):
@@ -170,7 +185,7 @@ class Pollution(Output):
         self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
-        self.table.write(batch, batch_id)
+        self.table.write(batch, batch_id, session=self.session)
 
 
 class Flow(Output):
@@ -194,7 +209,7 @@ class Flow(Output):
 
     def write(self, batch, batch_id):
         key = row_key(F.col("location_id").alias("cell"), F.unix_micros("start_time").alias("start"))
-        self.table.write(batch.withColumn("partition_key", key), batch_id)
+        self.table.write(batch.withColumn("partition_key", key), batch_id, session=self.session)
 
 
 class ExtremeRecord(Output):
@@ -215,7 +230,7 @@ class ExtremeRecord(Output):
             for c in schemas.COMPACT_COLUMNS
             if c != "location_id"
         ]
-        self.table.write(batch.select("start_time", "end_time", *cols, "location_id"), batch_id)
+        self.table.write(batch.select("start_time", "end_time", *cols, "location_id"), batch_id, session=self.session)
 
 
 class TopPerWindow(Output):
@@ -258,15 +273,17 @@ class TopPerWindow(Output):
         value = F.col(self.figure)
         if self.decimals is not None:
             value = F.round(value, self.decimals)
-        self.totals.write(batch.select("start_time", "end_time", "location_id", value.alias(self.value_col)), batch_id)
-        spark = batch.sparkSession
-        span = batch.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
+        spark = self._session(batch)
+        rows = batch.select("start_time", "end_time", "location_id", value.alias(self.value_col))
+        self.totals.write(rows, batch_id, session=spark)
+        written = self.totals.batch(spark, batch_id)
+        span = written.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
         if span.lo is None:
             return
-        touched = batch.select("start_time").distinct()
+        touched = written.select("start_time").distinct()
         in_span = F.col("start_time").between(F.lit(span.lo), F.lit(span.hi))
         current = self.totals.read(spark, where=in_span).join(touched, "start_time", "left_semi")
-        self.table.write(W.top_per_window(current, self.value_col, self.n), batch_id)
+        self.table.write(W.top_per_window(current, self.value_col, self.n), batch_id, session=spark)
 
 
 class TopOverall(Output):
@@ -293,16 +310,18 @@ class TopOverall(Output):
         self.table = VersionedTable(path, self.SCHEMA, compact_every=COMPACT_EVERY)
 
     def write(self, batch, batch_id):
-        spark = batch.sparkSession
+        spark = self._session(batch)
         changed = batch.select("start_time", "end_time", "location_id", F.col("count").alias("visited_count"))
-        previous = self.table.read(spark, before=batch_id).select(
-            "start_time", "end_time", "location_id", "visited_count"
+        # The previous leaders are at most n rows; they join the batch's session as literal rows.
+        previous = batch.sparkSession.createDataFrame(
+            self.table.read(spark, before=batch_id).select("start_time", "end_time", "location_id", "visited_count").collect(),
+            changed.schema,
         )
         same = (previous["start_time"] == changed["start_time"]) & previous["location_id"].eqNullSafe(
             changed["location_id"]
         )
         kept = previous.join(changed, same, "left_anti")
-        self.table.write(W.top_overall(changed.unionByName(kept), "visited_count", self.n), batch_id)
+        self.table.write(W.top_overall(changed.unionByName(kept), "visited_count", self.n), batch_id, session=spark)
 
 
 class Console(Output):

@@ -55,6 +55,8 @@ class CellJob:
         state = cell_window_state(decoded, self.figures(), self.duration, self.watermark, self.clock)
 
         outputs = list(self.outputs.values())
+        for out in outputs:
+            out.bind(messages.sparkSession)
 
         def fan_out(batch: DataFrame, batch_id: int) -> None:
             # The batch holds only the groups that changed; it is computed once

@@ -58,13 +58,14 @@ class VersionedTable:
         """Folder of the compacted bases, next to the table."""
         return f"{self.path}.base"
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, session: SparkSession | None = None) -> None:
         """Store ``rows`` as batch ``batch_id``, then compact if this batch completes a period.
 
         A batch that was already committed (a retry after a failure further
         on) is left as it is: a micro-batch recomputes to the same rows.
+        Compaction reads through ``session`` when given.
         """
-        spark = rows.sparkSession
+        spark = session or rows.sparkSession
         target = f"{self.path}/{BATCH}={batch_id}"
         if not _exists(spark, f"{target}/_SUCCESS"):
             rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
@@ -122,6 +123,10 @@ class VersionedTable:
             rows = rows.join(F.broadcast(last), F.col(BATCH) == F.col("_latest")).drop("_latest")
         return rows if keep_batch else rows.drop(BATCH)
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows stored for one batch (read from its partition only)."""
+        return self.history(spark).filter(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+
     def history(self, spark: SparkSession) -> DataFrame:
         """Every stored batch partition, with its ``batch_id`` (bases not included)."""
         if not _exists(spark, self.path):
