@@ -313,10 +313,8 @@ class TopOverall(Output):
         spark = self._session(batch)
         changed = batch.select("start_time", "end_time", "location_id", F.col("count").alias("visited_count"))
         # The previous leaders are at most n rows; they join the batch's session as literal rows.
-        previous = batch.sparkSession.createDataFrame(
-            self.table.read(spark, before=batch_id).select("start_time", "end_time", "location_id", "visited_count").collect(),
-            changed.schema,
-        )
+        leaders = self.table.read(spark, before=batch_id).select(*changed.columns).collect()
+        previous = batch.sparkSession.createDataFrame(leaders, changed.schema)
         same = (previous["start_time"] == changed["start_time"]) & previous["location_id"].eqNullSafe(
             changed["location_id"]
         )
