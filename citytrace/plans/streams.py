@@ -51,7 +51,8 @@ def run_cell_job(
         watermark=watermark,
         state_partitions=max(1, min(configured, spark.sparkContext.defaultParallelism)),
     )
-    job.run_available(read_message_log(spark, data_dir, streaming=True), name=name)
+    # The run's folder name is unique, so concurrent runs never share a query name.
+    job.run_available(read_message_log(spark, data_dir, streaming=True), name=root.rsplit("/", 1)[-1])
     return job
 
 
@@ -171,7 +172,7 @@ def stream_score_pollution(spark: SparkSession, data_dir: str, model_path: str |
     model = C.load_model(ensure_model(spark, data_dir, model_path))
     root = fresh_path(spark, "stream-scoring")
     source = read_message_log(spark, data_dir, streaming=True)
-    query = start_scoring(source, model, f"{root}/points", f"{root}/checkpoint")
+    query = start_scoring(source, model, f"{root}/points", f"{root}/checkpoint", name=root.rsplit("/", 1)[-1])
     query.processAllAvailable()
     query.stop()
     if query.exception() is not None:
