@@ -275,3 +275,17 @@ def test_state_partitions(spark, sf001, tmp_path):
     state = tmp_path / "sp" / "ck" / "visits_sp" / "state" / "0"
     assert sorted(p.name for p in state.iterdir() if p.name.isdigit()) == ["0", "1", "2"]
     assert_same_rows(job.outputs["visits"].read(spark), S.LIVE_VISITS_SQL, sf001)
+
+
+def test_start_and_drain_on_processing_trigger(spark, sf001, tmp_path):
+    from citytrace.sources.messages import read_message_log
+    from citytrace.streaming import cells as CE
+    from citytrace.streaming.jobs import CellJob
+
+    root = str(tmp_path / "live")
+    job = CellJob({"statistics": CE.Statistics(f"{root}/statistics")}, checkpoint=f"{root}/ck", quarantine=f"{root}/q")
+    queries = job.start(read_message_log(spark, sf001, streaming=True), name="live_statistics")
+    assert len(queries) == 2 and all(q.isActive for q in queries)
+    job.drain()
+    assert not any(q.isActive for q in queries)
+    assert_same_rows(job.outputs["statistics"].read(spark), S.LIVE_STATISTICS_SQL, sf001)
