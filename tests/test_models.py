@@ -35,10 +35,8 @@ def test_keyed_split_laws(spark, odd):
     assert first.exceptAll(again).count() == 0
 
 
-def test_keyed_split_share():
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
+def test_keyed_split_share(spark):
+    # Made-up vehicle ids: 5,000 of them.
     ids = spark.range(5000).select(F.concat(F.lit("veh"), F.col("id").cast("string")).alias("vehicle_id"))
     share = FT.keyed_split(ids).filter("split = 'train'").count() / 5000
     assert 0.65 <= share <= 0.75
