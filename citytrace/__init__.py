@@ -9,4 +9,6 @@ Everything is a plain function over ``pyspark.sql.DataFrame`` so that jobs
 compose with ``DataFrame.transform`` and Catalyst sees one logical plan.
 """
 
-__all__ = ["schemas", "session"]
+__version__ = "0.1.0"
+
+__all__ = ["functions", "ml", "operators", "plans", "schemas", "session", "sources", "streaming"]
