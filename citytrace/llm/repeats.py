@@ -267,17 +267,17 @@ def repeated_passages(docs: DataFrame, most: int = 50_000) -> DataFrame:
     return spans
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_bytes``, ``kept`` (binary) and ``spans``.
+def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Each row of ``docs`` (``doc_id``, ``text``): ``key``, ``n_bytes``, ``kept`` (binary) and ``spans``.
 
     Texts are taken as UTF-8, nulls as empty. ``spans`` are the removed runs of bytes
     (``start``, ``end``), in order; ``kept`` is what remains. Of repeats, the one with
     the smallest ``doc_id`` and position stays. Rows without an id stay whole and count as no one's original.
-    Other columns are ignored.
+    ``key`` names the column to return beside them; others are ignored.
     """
     spans = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(spans, "doc_id", "left")
-    schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_bytes long, kept binary, spans array<struct<start: long, end: long>>")])
+    rows = docs.select(F.col(key).alias("key"), "doc_id", F.col("text").cast("string").alias("text")).join(spans, "doc_id", "left")
+    schema = T.StructType([docs.schema[key], *T._parse_datatype_string("n_bytes long, kept binary, spans array<struct<start: long, end: long>>")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -298,7 +298,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 names=schema.names,
             )
 
-    return map_batches(rows.select("doc_id", "text", "found"), cut, schema)
+    return map_batches(rows.select("key", "text", "found"), cut, schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
