@@ -11,12 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import citytrace
 from citytrace.session import fresh_path
 
 _SHIPPED: set[str] = set()
+#: Bits of a filter (16 MiB). A full filter lets everything pass, which costs time but no results.
+FILTER_BITS = 27
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -79,3 +82,34 @@ def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
         padded = np.append(values, values.dtype.type(0))
         out[full] = np.add.reduceat(padded, cuts)[::2]
     return out
+
+
+def bit_filter(hashes: DataFrame) -> np.ndarray:
+    """Bit field of the 64-bit hashes in the only column of ``hashes``, of fixed size and so fit to broadcast."""
+    rows = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS).alias("bit"))
+    words = (
+        rows.groupBy(F.shiftright("bit", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
+        .toArrow()  # at most 2**(FILTER_BITS - 6) rows
+    )
+    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def passes(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in the filter; none that is gets lost."""
+    bit = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (field[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def filtered(rows: DataFrame, hash_column: str, hashes: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose hash is not in ``hashes``, so that a join need not shuffle them."""
+    field = rows.sparkSession.sparkContext.broadcast(bit_filter(hashes))
+    at = rows.columns.index(hash_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(field.value, batch.column(at).to_numpy())))
+
+    return map_batches(rows, keep, rows.schema)
