@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citytrace.llm.common import map_batches, read_table, row_blocks, stored, text_bytes
+from citytrace.llm.common import filtered, map_batches, read_table, row_blocks, stored, text_bytes
 from citytrace.llm.components import components
 
 WORDS = 5
@@ -224,9 +224,13 @@ def near_duplicates(docs: DataFrame, miss: float = 1e-7, block: int = 2048) -> D
     )
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("hub"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
     crowded = crowded.where("n > 1").groupBy("n", "hub", "who").agg(F.min("bucket").alias("bucket"))
-    met = stored(members.join(crowded, "bucket").select("bucket", "n", "hub", "id"), "buckets")
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
-    texts = stored(texts.join(met.select("id").distinct(), "id"), "candidates")
+    crowded = stored(crowded, "crowded")
+    met = stored(filtered(members, "bucket", crowded.select("bucket")).join(crowded, "bucket").select("bucket", "n", "hub", "id"), "buckets")
+    texts = docs.where("doc_id is not null").select(
+        F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("hash")
+    )
+    met_ids = met.select("id").distinct()
+    texts = stored(filtered(texts, "hash", met_ids.select(F.xxhash64("id"))).drop("hash").join(met_ids, "id"), "candidates")
 
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("id", F.lit("block")), blocks).cast("int")
