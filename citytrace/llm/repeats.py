@@ -21,12 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citytrace.llm.common import map_batches, read_table, stored, text_bytes
+from citytrace.llm.common import bit_filter, filtered, map_batches, passes, read_table, stored, text_bytes
 
 LENGTH, GRAM = 100, 32
 SIDE = LENGTH - GRAM
-#: Bits of the broadcast filter of repeated anchors (16 MiB); a full filter costs time, not results.
-FILTER_BITS = 27
 
 
 def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -61,8 +59,8 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield i, data[first:last]
 
 
-def _repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """Bit field of the anchor hashes that occur more than once; of fixed size."""
+def _repeated_anchors(docs: DataFrame) -> DataFrame:
+    """Anchor hashes (``key``) that occur more than once."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,19 +68,8 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
             keys, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts > 1)], names=["key", "many"])
 
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    fields = (
-        map_batches(docs, hashes, "key long, many boolean")
-        .groupBy("key")
-        .agg((F.max("many") | (F.count("*") > 1)).alias("many"))
-        .where("many")
-        .groupBy(F.shiftright(bit, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-        .toArrow()  # at most 2**(FILTER_BITS - 6) rows
-    )
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[fields["word"].to_numpy()] = fields["bits"].to_numpy()
-    return out.view(np.uint64)
+    found = map_batches(docs, hashes, "key long, many boolean").groupBy("key")
+    return found.agg((F.max("many") | (F.count("*") > 1)).alias("many")).where("many").select("key")
 
 
 def _surroundings(docs: DataFrame, repeated: Broadcast) -> DataFrame:
@@ -95,8 +82,7 @@ def _surroundings(docs: DataFrame, repeated: Broadcast) -> DataFrame:
             rows, places, keys, around = [], [], [], []
             for i, text in _texts(batch):
                 at, key = anchors(text)
-                bit = key >> np.uint64(64 - FILTER_BITS)
-                held = (field[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                held = passes(field, key)
                 at, raw = at[held], text.tobytes()
                 rows.append(np.full(len(at), i))
                 places.append(at)
@@ -246,20 +232,22 @@ def repeated_passages(docs: DataFrame, most: int = 50_000) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     context = docs.sparkSession.sparkContext
-    found = _surroundings(docs, context.broadcast(_repeated_anchors(docs)))
+    found = _surroundings(docs, context.broadcast(bit_filter(_repeated_anchors(docs))))
     found = found.withColumn("same", F.xxhash64("left", "around"))
-    first = F.min(F.struct("doc_id", "at", "left", "around")).alias("first")
-    firsts = stored(found.groupBy("key", "same").agg(first, F.count("*").alias("n")), "surroundings")
-    copied = firsts.where("n > 1").select("key", "same", F.struct("first.doc_id", "first.at").alias("earliest"))
+    earliest = F.min(F.struct("doc_id", "at")).alias("earliest")
+    kinds = stored(found.groupBy("key", "same").agg(earliest, F.count("*").alias("n")), "surroundings")
     whole = (
         found.select("key", "same", "doc_id", "at", "left", F.length("around").alias("size"))
         .where(f"size >= {LENGTH}")
-        .join(copied, ["key", "same"])
+        .join(kinds.where("n > 1").select("key", "same", "earliest"), ["key", "same"])
         .where(F.struct("doc_id", "at") > F.col("earliest"))
         .select("doc_id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") - F.col("left") + F.col("size")).alias("end"))
     )
-    counts = firsts.groupBy("key").agg(F.count("*").alias("different")).where("different > 1")
-    others = firsts.join(counts, "key").select("key", "first.*", "different")
+    counts = kinds.groupBy("key").agg(F.count("*").alias("different")).where("different > 1")
+    ends = stored(kinds.join(counts, "key").select("key", "earliest.*", "different"), "ends")
+    placed = found.select("key", "doc_id", "at", "left", "around", F.xxhash64("doc_id", "at").alias("place"))
+    placed = filtered(placed, "place", ends.select(F.xxhash64("doc_id", "at"))).drop("place")
+    others = placed.join(ends, ["key", "doc_id", "at"])
     spans = whole.union(_at_ends(others.where(F.col("different") <= most)))
     large = counts.where(F.col("different") > most)
     if not large.isEmpty():
