@@ -38,10 +38,12 @@ def train_binary(train: DataFrame, label: str = "label", seed: int = 1712, **par
     return Pipeline(stages=[indexer, assembler(), gbt]).fit(train)
 
 
-def train_one_vs_rest(train: DataFrame, label: str = "label", seed: int = 1712, **params) -> PipelineModel:
+def train_one_vs_rest(
+    train: DataFrame, label: str = "label", seed: int = 1712, parallelism: int = 1, **params
+) -> PipelineModel:
     """Fit a one-versus-rest GBT classifier for any number of classes.
 
-    The per-class models train in parallel threads of the same application.
+    ``parallelism`` classes train at once, each with its own cached copy of the rows.
     """
     indexer = cell_indexer().fit(train)
     gbt = GBTClassifier(
@@ -50,7 +52,7 @@ def train_one_vs_rest(train: DataFrame, label: str = "label", seed: int = 1712,
         seed=seed,
         **{**GBT_PARAMS, **params},
     )
-    ovr = OneVsRest(classifier=gbt, labelCol=label, featuresCol="features", parallelism=4)
+    ovr = OneVsRest(classifier=gbt, labelCol=label, featuresCol="features", parallelism=parallelism)
     return Pipeline(stages=[indexer, assembler(), ovr]).fit(train)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Features, in model order: ten telemetry values, then the cell index.
@@ -68,6 +68,15 @@ def complete_rows(df: DataFrame, features: list[str] | None = None) -> DataFrame
     return df.dropna(how="any", subset=features or NUMERIC_FEATURES)
 
 
+def row_draw(df: DataFrame, seed: int) -> Column:
+    """A number in [0, 1) for each row, from a seeded hash of all its columns.
+
+    Unlike ``rand``, it doesn't depend on how files are split into tasks; equal rows draw alike.
+    """
+    buckets = 1_000_000
+    return F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(buckets)) / F.lit(float(buckets))
+
+
 def keyed_split(
     df: DataFrame,
     weights: tuple[float, float] = (0.7, 0.3),
@@ -93,10 +102,10 @@ def split(
     seed: int = 1712,
     keys: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Training and test parts: a seeded random draw per row, or by a hash of ``keys``.
+    """Training and test parts: by a seeded hash of the whole row, or of ``keys``.
 
     With ``keys`` every key value falls on one side and the assignment does
-    not depend on partitioning; without, rows are drawn independently.
+    not depend on partitioning; without, different rows are drawn independently.
     """
     share = float(weights[0]) / float(sum(weights))
     if keys:
@@ -105,5 +114,5 @@ def split(
         train = tagged.filter(F.col("_side") == "train").drop("_side", "_split_key")
         test = tagged.filter(F.col("_side") == "test").drop("_side", "_split_key")
         return train, test
-    drawn = df.withColumn("_u", F.rand(seed))
+    drawn = df.withColumn("_u", row_draw(df, seed))
     return drawn.filter(F.col("_u") < F.lit(share)).drop("_u"), drawn.filter(F.col("_u") >= F.lit(share)).drop("_u")

@@ -147,7 +147,7 @@ def train_pollution_classifier(
     """Train, save, reload and evaluate the binary classifier on a random 70/30 split.
 
     Rows with a NULL among the ten numeric features are dropped for training.
-    The split is a seeded uniform draw per row. The model is saved, replacing
+    The split is a seeded hash of the row, the same at every read. The model is saved, replacing
     an earlier one in this application's workspace (at a caller's
     ``model_path`` only with ``overwrite=True``), reloaded, and the reloaded
     model scores the kept rows once: that single pass counts the training
@@ -155,7 +155,8 @@ def train_pollution_classifier(
     """
     own = model_path is None
     model_path = model_path or default_model_path(spark, data_dir)
-    kept = FT.complete_rows(_labelled(spark, data_dir)).withColumn("_u", F.rand(seed))
+    kept = FT.complete_rows(_labelled(spark, data_dir))
+    kept = kept.withColumn("_u", FT.row_draw(kept, seed))
     model = C.train_binary(kept.filter(F.col("_u") < F.lit(0.7)), seed=seed)
     C.save_model(model, model_path, overwrite=_replace(own, overwrite))
     reloaded = C.load_model(model_path)
@@ -185,10 +186,18 @@ def train_pollution_classifier(
 
 
 def ensure_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
-    """Path of the saved binary model, training it first only if none is saved there."""
-    model_path = model_path or default_model_path(spark, data_dir)
+    """Path of the saved binary model.
+
+    Without ``model_path``, this application's own model is trained first if there is
+    none yet. A given path must hold a model; it is never trained in its place.
+    """
+    if model_path is not None:
+        if not C.model_exists(spark, model_path):
+            raise FileNotFoundError(f"no saved model at {model_path}")
+        return model_path
+    model_path = default_model_path(spark, data_dir)
     if not C.model_exists(spark, model_path):
-        train_pollution_classifier(spark, data_dir, model_path).collect()
+        train_pollution_classifier(spark, data_dir).collect()
     return model_path
 
 
@@ -216,11 +225,8 @@ def train_three_class_classifier(
     """Train a one-versus-rest classifier of the three pollution levels; test confusion counts."""
     own = model_path is None
     model_path = model_path or default_model_path(spark, data_dir, "pollution_ovr")
-    kept = (
-        FT.complete_rows(read_labelled(spark, data_dir))
-        .withColumn("label", F.col("pollution_index").cast("double"))
-        .withColumn("_u", F.rand(seed))
-    )
+    kept = FT.complete_rows(read_labelled(spark, data_dir))
+    kept = kept.withColumn("_u", FT.row_draw(kept, seed)).withColumn("label", F.col("pollution_index").cast("double"))
     model = C.train_one_vs_rest(kept.filter(F.col("_u") < F.lit(0.7)), seed=seed)
     C.save_model(model, model_path, overwrite=_replace(own, overwrite))
     test = kept.filter(F.col("_u") >= F.lit(0.7))

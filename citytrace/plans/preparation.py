@@ -170,7 +170,7 @@ def replay_messages(
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed compact rows of the recorded message log; bad messages keep their text."""
-    return M.decode_messages(M.read_message_log(spark, data_dir))
+    return M.decode_messages(M.read_message_log(spark, data_dir)).drop("decoded")
 
 
 def _decoded_sql() -> str:

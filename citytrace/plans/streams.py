@@ -21,7 +21,7 @@ from citytrace.plans.preparation import DECODED_MESSAGES_SQL
 from citytrace.session import fresh_path
 from citytrace.sources.messages import read_message_log
 from citytrace.streaming import cells as CE
-from citytrace.streaming.jobs import CellJob
+from citytrace.streaming.jobs import CellJob, job_session
 from citytrace.streaming.scoring import POINT_COLUMNS, points_table, start_scoring
 
 TOP_N = 3
@@ -34,25 +34,25 @@ def run_cell_job(
     outputs: Callable[[str], dict[str, CE.Output]],
     duration: str = "10 seconds",
     watermark: str | None = None,
+    state_partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> CellJob:
     """Run a per-cell job over every available message and stop.
 
-    The run starts a fresh checkpoint, so its state partition count is chosen
-    here: the session's shuffle partitions, capped at the default parallelism
-    (the cores available), since streaming state gets no adaptive coalescing.
+    The state has as many partitions as the session's shuffles, or
+    ``state_partitions``. ``max_files_per_trigger`` bounds a micro-batch of a long log.
     """
     root = fresh_path(spark, f"stream-{name}")
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     job = CellJob(
         outputs(root),
         checkpoint=f"{root}/checkpoints",
         quarantine=f"{root}/quarantine",
         duration=duration,
         watermark=watermark,
-        state_partitions=max(1, min(configured, spark.sparkContext.defaultParallelism)),
     )
     # The run's folder name is unique, so concurrent runs never share a query name.
-    job.run_available(read_message_log(spark, data_dir, streaming=True), name=root.rsplit("/", 1)[-1])
+    source = read_message_log(job_session(spark, state_partitions), data_dir, True, max_files_per_trigger)
+    job.run_available(source, name=root.rsplit("/", 1)[-1])
     return job
 
 
@@ -183,7 +183,7 @@ def stream_score_pollution(spark: SparkSession, data_dir: str, model_path: str |
 # ---------------------------------------------------------------- SQL statements
 
 _VALID = (
-    f"WITH d AS ({DECODED_MESSAGES_SQL}), v AS (SELECT *, "
+    f"WITH d AS ({DECODED_MESSAGES_SQL} WHERE \"value\" IS NOT NULL), v AS (SELECT *, "
     "make_timestamp(CAST(floor(epoch_us(\"timestamp\") / 10000000) * 10000000 AS BIGINT)) AS start_time "
     "FROM d WHERE corrupt_record IS NULL), w AS (SELECT *, start_time + INTERVAL 10 SECOND AS end_time FROM v) "
 )

@@ -20,7 +20,8 @@ from citytrace.functions.columns import text_to_double, text_to_int, trimmed_tex
 
 CORRUPT = "corrupt_record"
 
-_TEXT_WITH_CORRUPT = StructType(schemas.MESSAGE_TEXT.fields + [StructField(CORRUPT, StringType(), True)])
+#: A message is parsed as the only field of an object, so that text after it is an error.
+_WRAPPED = StructType([StructField("record", schemas.MESSAGE_TEXT), StructField(CORRUPT, StringType())])
 
 
 def _single_file_glob(path: str) -> str:
@@ -61,9 +62,12 @@ def read_messages(
     return spark.read.schema(schemas.MESSAGE).format(fmt).options(**options).load(path)
 
 
-def read_message_log(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+def read_message_log(
+    spark: SparkSession, data_dir: str, streaming: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The recorded message log ``telemetry_messages`` of a data folder, as a table or a stream."""
-    return read_messages(spark, f"{data_dir.rstrip('/')}/telemetry_messages.parquet", streaming=streaming)
+    path = f"{data_dir.rstrip('/')}/telemetry_messages.parquet"
+    return read_messages(spark, path, streaming=streaming, max_files_per_trigger=max_files_per_trigger)
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -72,20 +76,26 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     Every field is parsed as text with a declared all-text schema, trimmed,
     and converted with ``try_cast`` (NULL for junk, never an exception).
     ``corrupt_record`` holds the text of values that are not JSON objects;
-    their fields are NULL. Columns in ``keep`` are copied from the envelope.
+    their fields are NULL. ``decoded`` tells whether a message was an object; one
+    without a value was not, and has no text. Columns in ``keep`` are copied from the envelope.
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(
-        text,
-        _TEXT_WITH_CORRUPT,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+        F.concat(F.lit('{"record":'), text, F.lit("}")),
+        _WRAPPED,
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": CORRUPT,
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
     # A JSON array, string or number is not a record, even where the parser would accept it.
-    is_object = F.ltrim(F.col("text")).startswith("{")
-    bad = F.col("m").isNull() | F.col("m")[CORRUPT].isNotNull() | ~is_object
+    is_object = F.coalesce(F.col("text").rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    bad = F.col("m").isNull() | F.col("m")[CORRUPT].isNotNull() | F.col("m")["record"].isNull() | ~is_object
 
     def field(name: str) -> Column:
-        raw = F.col("m")[name]
+        raw = F.col("m")["record"][name]
         if name == "timestep_time":
             value = text_to_int(raw)
         elif name in ("vehicle_id", "location_id"):
@@ -95,18 +105,18 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
         return F.when(~bad, value).alias(name)
 
     return messages.select(*keep, text.alias("text"), parsed.alias("m")).select(
-        *keep, *[field(n) for n in schemas.COMPACT_COLUMNS], F.when(bad, F.col("text")).alias(CORRUPT)
+        *keep, *[field(n) for n in schemas.COMPACT_COLUMNS], F.when(bad, F.col("text")).alias(CORRUPT), (~bad).alias("decoded")
     )
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:
     """Decoded rows of well-formed messages (the quarantine keeps the others)."""
-    return decoded.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return decoded.filter("decoded").drop("decoded", CORRUPT)
 
 
 def quarantined_messages(decoded: DataFrame) -> DataFrame:
-    """Messages that could not be decoded, with their text."""
-    return decoded.filter(F.col(CORRUPT).isNotNull())
+    """Messages that could not be decoded, with their text (NULL where there was none)."""
+    return decoded.filter("not decoded").drop("decoded")
 
 
 def encode_messages(rows: DataFrame, columns: list[str] | None = None) -> Column:

@@ -20,15 +20,15 @@ from citytrace.sources.messages import valid_messages
 
 def closed_window_ranking(
     decoded: DataFrame,
+    watermark: str,
     figure: str = "count",
     n: int = 3,
     duration: str = "10 seconds",
-    watermark: str = "20 minutes",
     decimals: int | None = None,
 ) -> DataFrame:
     """Append-mode stream of ``start_time, end_time, rank, location_id, <figure>`` per closed window.
 
-    ``figure`` is ``count`` (messages per cell) or ``pollution`` (total
+    Messages later than ``watermark`` are left out. ``figure`` is ``count`` (messages per cell) or ``pollution`` (total
     score). Equal values go to the smaller cell, a NULL cell first.
     """
     value = {"count": F.count(F.lit(1)), "pollution": F.sum(pollution_score())}[figure]

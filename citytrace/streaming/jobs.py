@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.util import inheritable_thread_target
@@ -22,6 +22,21 @@ from citytrace.sources.messages import CORRUPT, decode_messages, quarantined_mes
 from citytrace.streaming.cells import Output, cell_window_state
 
 
+def job_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session with the settings of ``spark``, for a job whose state needs its own number of partitions.
+
+    A live job keeps the number that its session has when its checkpoint is first
+    created. Read the job's messages in this session; the caller's is left as it is.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    if state_partitions:
+        own.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return own
+
+
 @dataclass
 class CellJob:
     """A live per-cell job: its outputs, checkpoint folder and quarantine folder."""
@@ -32,7 +47,6 @@ class CellJob:
     duration: str = "10 seconds"
     watermark: str | None = None
     clock: str = "record"
-    state_partitions: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def quarantine_schema(self) -> StructType:
@@ -84,8 +98,7 @@ class CellJob:
             .trigger(**trigger)
             .foreachBatch(fan_out)
         )
-        main = self._start_with_state_partitions(messages.sparkSession, writer)
-        self.queries = [main]
+        self.queries = [writer.start()]
         if self.quarantine:
             bad = (
                 quarantined_messages(decoded)
@@ -99,23 +112,6 @@ class CellJob:
             self.queries.append(bad)
         return self.queries
 
-    def _start_with_state_partitions(self, spark, writer) -> StreamingQuery:
-        """Start ``writer``; with ``state_partitions`` the state store gets that many partitions.
-
-        A streaming query copies the session's settings when it starts and
-        keeps its state partition count for the life of its checkpoint, so the
-        setting is changed only around the start call.
-        """
-        if not self.state_partitions:
-            return writer.start()
-        key = "spark.sql.shuffle.partitions"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, str(self.state_partitions))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(key, previous)
-
     def drain(self) -> None:
         """Wait until every started query has processed all available input, then stop it."""
         for q in self.queries:

@@ -80,7 +80,8 @@ def start_scoring(
     """Score a message stream and write one point per decodable message (10-second trigger by default)."""
     table = points_table(points_path)
     decoded = valid_messages(decode_messages(messages))
-    scored = to_points(score(model, decoded))
+    # Messages of one cell may share a time; partition and offset keep their points apart.
+    scored = to_points(score(model, decoded), tags=("location_id", "partition", "offset"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)

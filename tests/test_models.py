@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citytrace.ml import features as FT
 from citytrace.plans import models as MD
+from citytrace.sources.telemetry import read_labelled
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -148,3 +149,16 @@ def test_model_replacement_rules(spark, sf001, tmp_path):
     with pytest.raises(Exception):
         MD.train_pollution_classifier(spark, sf001, path).collect()
     MD.train_pollution_classifier(spark, sf001, path, overwrite=True).collect()
+
+
+def test_hold_out_does_not_depend_on_file_splits(spark, sf001):
+    labelled = read_labelled(spark, sf001)
+    sides = [{tuple(r) for r in FT.split(rows)[0].select("timestep_time", "vehicle_id", "vehicle_speed").collect()} for rows in (labelled, labelled.repartition(7))]
+    assert sides[0] == sides[1]
+
+
+def test_a_given_path_must_hold_a_model(spark, sf001, tmp_path):
+    for job in (MD.evaluate_saved_model, MD.batch_score):
+        with pytest.raises(FileNotFoundError):
+            job(spark, sf001, str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()

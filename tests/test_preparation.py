@@ -111,3 +111,21 @@ def test_repeated_messages_spread_over_files(spark, tmp_path):
     per_file = out.groupBy(F.input_file_name()).count().collect()
     assert out.count() == 4008
     assert len(per_file) >= 3 and max(r["count"] for r in per_file) < 4000
+
+
+def test_only_whole_json_objects_are_records(spark):
+    # Messages made up for the test.
+    texts = {
+        '\n\t {"vehicle_speed": "1.5"} ': True,
+        "{}": True,
+        '{"vehicle_speed": "1.5"} junk': False,
+        '{"vehicle_speed": "1.5"} {"vehicle_speed": "2"}': False,
+        "{'vehicle_speed': '1.5'}": False,
+        '["a"]': False,
+        "": False,
+        None: False,
+    }
+    rows = spark.createDataFrame([(bytearray(t.encode()) if t is not None else None,) for t in texts], "value binary")
+    decoded = M.decode_messages(rows, keep=("value",))
+    assert {r.value and bytes(r.value).decode(): r.decoded for r in decoded.collect() if r.value} == {t: ok for t, ok in texts.items() if t}
+    assert M.valid_messages(decoded).count() == 2 and M.quarantined_messages(decoded).count() == 6

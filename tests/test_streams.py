@@ -144,7 +144,8 @@ def test_city_monitor_summary(spark, odd):
         return con.execute(f"SELECT count(*) FROM ({sql}) AS q").fetchone()[0]
 
     quarantined = con.execute(
-        f"SELECT count(*) FROM ({S.DECODED_MESSAGES_SQL}) AS q WHERE corrupt_record IS NOT NULL"
+        f"SELECT (SELECT count(*) FROM ({S.DECODED_MESSAGES_SQL}) AS q WHERE corrupt_record IS NOT NULL) "
+        "+ (SELECT count(*) FROM telemetry_messages WHERE value IS NULL)"
     ).fetchone()[0]
     assert quarantined > 0
     assert got == {
@@ -244,7 +245,7 @@ def test_closed_window_rankings(spark, odd, tmp_path, figure, sql):
     folder = tmp_path / "log"
     _split_log(spark, odd, str(folder), 4, order=("timestamp", "partition", "offset"))
     source = read_messages(spark, str(folder), streaming=True, max_files_per_trigger=1)
-    ranking = closed_window_ranking(decode_messages(source), figure, decimals=4 if figure == "pollution" else None)
+    ranking = closed_window_ranking(decode_messages(source), "20 minutes", figure, decimals=4 if figure == "pollution" else None)
     name = f"closed_{figure}"
     q = (
         ranking.writeStream.outputMode("append")
@@ -262,19 +263,29 @@ def test_closed_window_rankings(spark, odd, tmp_path, figure, sql):
     assert_same_rows(got, f"SELECT * FROM ({sql}) AS r WHERE start_time IN ({emitted})", odd)
 
 
-def test_state_partitions(spark, sf001, tmp_path):
+def test_jobs_with_their_own_state_partitions(spark, sf001, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
     from citytrace.sources.messages import read_message_log
     from citytrace.streaming import cells as CE
-    from citytrace.streaming.jobs import CellJob
+    from citytrace.streaming.jobs import CellJob, job_session
+
+    before = dict(spark.conf.getAll)
+
+    def run(parts: int) -> int:
+        root = tmp_path / f"job{parts}"
+        job = CellJob({"visits": CE.Visits(f"{root}/visits")}, checkpoint=f"{root}/ck")
+        job.run_available(read_message_log(job_session(spark, parts), sf001, streaming=True), name=f"visits{parts}")
+        return len([p for p in (root / "ck" / f"visits{parts}" / "state" / "0").iterdir() if p.name.isdigit()])
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(run, (2, 3, 4, 5))) == [2, 3, 4, 5]
+    assert dict(spark.conf.getAll) == before
+
 
-    root = str(tmp_path / "sp")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    job = CellJob({"visits": CE.Visits(f"{root}/visits")}, checkpoint=f"{root}/ck", state_partitions=3)
-    job.run_available(read_message_log(spark, sf001, streaming=True), name="visits_sp")
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    state = tmp_path / "sp" / "ck" / "visits_sp" / "state" / "0"
-    assert sorted(p.name for p in state.iterdir() if p.name.isdigit()) == ["0", "1", "2"]
-    assert_same_rows(job.outputs["visits"].read(spark), S.LIVE_VISITS_SQL, sf001)
+def test_messages_without_value_count_nowhere(spark, odd):
+    visits = S.stream_cell_visits(spark, odd)
+    assert visits.groupBy().sum("visited_count").first()[0] == 4134
 
 
 def test_start_and_drain_on_processing_trigger(spark, sf001, tmp_path):
