@@ -14,13 +14,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from citytrace.plans import batch, history, models, preparation, streams
+from citytrace.plans import batch, history, models, preparation, streams, trips
 
 
 def jobs() -> dict:
     """Every job of ``citytrace.plans`` that takes ``(spark, data_dir)`` and returns a table."""
     found = {}
-    for module in (batch, history, preparation, models, streams):
+    for module in (batch, history, preparation, models, streams, trips):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
