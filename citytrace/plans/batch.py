@@ -7,7 +7,7 @@ and where and when vehicles wait longest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrace.functions.columns import half_width
@@ -195,9 +195,9 @@ def _congestion(rows: DataFrame, with_busiest: bool) -> DataFrame:
     The raw rows are scanned and shuffled once: a single (hour, lane)
     aggregate keeps the waiting sum, the waiting count and the row count.
     Each aggregate row is then fanned out to the report parts it feeds
-    (its lane, its hour, its hour-and-lane), re-aggregated per part, and
-    ranked. Everything after the first aggregate works on at most
-    hours x lanes rows, so a hot lane costs no more than any other.
+    (its lane, its hour, its hour-and-lane) and re-aggregated per part. The
+    longest waits are a mergeable minimum and the busiest lanes are ranked
+    hour by hour, so no task sorts the whole report.
     """
     base = A.with_int_hour(rows).groupBy("hour", "vehicle_lane").agg(
         F.sum("vehicle_waiting").alias("wait_sum"),
@@ -229,25 +229,21 @@ def _congestion(rows: DataFrame, with_busiest: bool) -> DataFrame:
         F.try_divide(F.sum("wait_sum"), F.sum("wait_n")).alias("mean_waiting"),
         F.sum("lane_count").alias("lane_count"),
     )
-    longest = Window.partitionBy("report").orderBy(
-        F.col("mean_waiting").desc_nulls_last(),
-        F.col("hour").asc_nulls_first(),
-        F.col("vehicle_lane").asc_nulls_first(),
+    # The longest wait is the least of these structs, so each task passes on one row per report.
+    mean = F.col("mean_waiting")
+    order = F.struct(mean.isNull().alias("missing"), F.coalesce(~F.isnan(mean), F.lit(True)).alias("number"), (-mean).alias("rank"), "hour", "vehicle_lane")
+    longest = (
+        figures.where(F.col("report") != F.lit("busiest_lane"))
+        .groupBy("report")
+        .agg(F.min_by(F.struct("hour", "vehicle_lane", "mean_waiting"), order).alias("first"))
+        .select("report", "first.*")
     )
-    busiest = Window.partitionBy("report", "hour").orderBy(F.col("lane_count").desc())
-    is_busy = F.col("report") == F.lit("busiest_lane")
-    ranked = figures.withColumn(
-        "_keep",
-        F.when(is_busy, F.rank().over(busiest) == 1).otherwise(F.row_number().over(longest) == 1),
+    if not with_busiest:
+        return longest
+    busiest = A.rows_at_max(figures.where(F.col("report") == F.lit("busiest_lane")), ["hour"], "lane_count")
+    return longest.withColumn("lane_count", null_long).unionByName(
+        busiest.withColumn("mean_waiting", F.lit(None).cast("double"))
     )
-    out = ranked.filter("_keep").select(
-        "report",
-        "hour",
-        "vehicle_lane",
-        F.when(~is_busy, F.col("mean_waiting")).alias("mean_waiting"),
-        "lane_count",
-    )
-    return out if with_busiest else out.drop("lane_count")
 
 
 def congestion_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from citytrace.functions.columns import NUMBER_PATTERN
 from citytrace.operators import prepare as P
 from citytrace.session import fresh_path
 from citytrace.sources import messages as M
-from citytrace.sources.telemetry import read_compact, read_telemetry, read_wide, table_path, write_csv
+from citytrace.sources.telemetry import read_compact, read_csv, read_wide, table_path, write_csv
 from citytrace.sources.traces import read_emissions, read_fcd, read_trace_xml
 
 
@@ -50,7 +50,7 @@ def wide_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or fresh_path(spark, "telemetry_wide_csv")
     write_csv(read_wide(spark, data_dir), output)
-    return read_telemetry(spark, output, schemas.WIDE, fmt="csv")
+    return read_csv(spark, output)
 
 
 WIDE_ROWS_SQL = "SELECT * FROM telemetry_wide"
@@ -159,12 +159,11 @@ def replay_messages(
     origin_seconds = int(datetime.datetime.fromisoformat(origin).replace(tzinfo=datetime.timezone.utc).timestamp())
     event_time = F.timestamp_seconds(F.lit(origin_seconds).cast("bigint") + F.col("timestep_time"))
     messages = compact.select(M.encode_messages(compact).alias("value"), event_time.alias("event_time"))
-    staging = fresh_path(spark, "replay_staging")
     if fmt == "kafka":
-        M.replay_paced(messages, "", staging, step_seconds, speedup, fmt="kafka", options=options)
+        M.replay_paced(messages, "", step_seconds, speedup, fmt="kafka", options=options)
         return messages
     target = target or fresh_path(spark, "telemetry_replay")
-    M.replay_paced(messages, target, staging, step_seconds, speedup, fmt=fmt, options=options)
+    M.replay_paced(messages, target, step_seconds, speedup, fmt=fmt, options=options)
     return spark.read.schema("value string, event_time timestamp").format(fmt).load(target)
 
 

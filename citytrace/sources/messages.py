@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from citytrace import schemas
 from citytrace.functions.columns import text_to_double, text_to_int, trimmed_text
+from citytrace.session import fresh_path
 
 CORRUPT = "corrupt_record"
 
@@ -150,18 +151,25 @@ def write_messages(
             **options
         ).mode("append").save()
         return
-    # The text and a per-row tie-breaker are further range keys, so one crowded
-    # second or a large group of repeated messages can span several files.
+    ordered = in_time_order(messages, time_col, files)
+    ordered.write.mode("append").format(fmt).options(**options).save(target)
+
+
+def in_time_order(messages: DataFrame, time_col: str, partitions: int | None = None) -> DataFrame:
+    """Messages sorted so that no partition begins before the previous one ends.
+
+    The text and a per-row tie-breaker are further range keys, so one crowded
+    second or a large group of repeated messages can span several partitions.
+    """
     order = [time_col, "value"]
     keyed = messages.withColumn("_row", F.monotonically_increasing_id())
-    ordered = keyed.repartitionByRange(files, *order, "_row") if files else keyed.repartitionByRange(*order, "_row")
-    ordered.sortWithinPartitions(*order).drop("_row").write.mode("append").format(fmt).options(**options).save(target)
+    ranged = keyed.repartitionByRange(partitions, *order, "_row") if partitions else keyed.repartitionByRange(*order, "_row")
+    return ranged.sortWithinPartitions(*order).drop("_row")
 
 
 def replay_paced(
     messages: DataFrame,
     target: str,
-    staging: str,
     step_seconds: int = 3600,
     speedup: float | None = None,
     fmt: str = "parquet",
@@ -171,28 +179,20 @@ def replay_paced(
     """Publish messages step by step in event time, like a live feed.
 
     The messages are staged once, partitioned by ``step_seconds`` of event
-    time; each step is then published as its own job, in time order (messages
-    without a time first), so a topic or a file stream receives them in
-    event-time order. With ``speedup`` the replay also waits between steps so
+    time, and the staged copy is removed at the end. Each step is published as its
+    own job, in time order (messages without a time first), and within a step no
+    file begins before the previous one ends. The tasks of a step write at the
+    same time: a topic keeps the order of the steps, and inside a step the order
+    of each task's messages. With ``speedup`` the replay also waits between steps so
     that ``speedup`` seconds of event time pass per second of wall time.
     The step list is ``span / step_seconds`` long, a bound the caller sets.
     Returns the number of steps published.
     """
     spark = messages.sparkSession
     options = dict(options or {})
-    order = [time_col, "value"]
+    staging = fresh_path(spark, "replay_staging")
     step = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(step_seconds)).cast("bigint")
-    # Stage once: range-partitioned and sorted by time, one folder per step.
-    (
-        messages.withColumn("replay_step", step)
-        .withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "_row")
-        .sortWithinPartitions(*order)
-        .drop("_row")
-        .write.mode("errorifexists")
-        .partitionBy("replay_step")
-        .parquet(staging)
-    )
+    in_time_order(messages, time_col).withColumn("replay_step", step).write.partitionBy("replay_step").parquet(staging)
     staged = spark.read.schema(
         StructType(messages.schema.fields + [StructField("replay_step", LongType())])
     ).parquet(staging)
@@ -205,11 +205,13 @@ def replay_paced(
             due = (s - first) * step_seconds / speedup
             time.sleep(max(0.0, due - (time.monotonic() - started)))
         part = staged.filter(F.col("replay_step").isNull() if s is None else F.col("replay_step") == F.lit(s))
-        part = part.drop("replay_step").sortWithinPartitions(*order)
+        part = in_time_order(part.drop("replay_step"), time_col)
         if fmt == "kafka":
             part.select(F.col("value").cast("binary").alias("value")).write.format("kafka").options(
                 **options
             ).mode("append").save()
         else:
             part.write.mode("append").format(fmt).options(**options).save(target)
+    staged_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    staged_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged_path, True)
     return len(steps)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from citytrace import schemas
 
@@ -25,12 +26,13 @@ def read_telemetry(
     simulator exports write them) and Parquet otherwise. The declared schema
     avoids an inference pass and keeps types stable across files; passing
     ``schema=None`` asks for inference (an extra pass over CSV input), for
-    exploring files of unknown layout only.
+    exploring files of unknown layout only. A CSV file whose header names other
+    columns, or the same ones in another order, is an error.
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return reader.option("header", True).option("enforceSchema", schema is None).option("mode", "PERMISSIVE").csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -49,16 +51,37 @@ def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_telemetry(spark, table_path(data_dir, "telemetry_labelled"), schemas.LABELLED)
 
 
+#: How written CSV text stands for a backslash and line breaks. The backslash comes last when reading.
+_ESCAPES = {"\n": "\\n", "\r": "\\r", "\\": "\\b"}
+_CSV = {"header": True, "nullValue": "\\N", "escape": '"'}
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write telemetry as CSV with a header, the exchange format of the simulator tools.
+    r"""Write telemetry as CSV with a header, the exchange format of the simulator tools.
 
-    Spark's CSV writer trims white space around values by default; text is
-    written unchanged instead, so padded values survive a round trip.
+    Every value survives :func:`read_csv`: text keeps its white space, NULL is
+    ``\N`` and differs from empty text, and a line break or backslash inside a
+    text is written as ``\n``, ``\r`` or ``\b``, so files can still be split by line.
     """
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    for name in _text_columns(df):
+        text = F.col(name)
+        for sign in reversed(_ESCAPES):
+            text = F.replace(text, F.lit(sign), F.lit(_ESCAPES[sign]))
+        df = df.withColumn(name, text)
+    options = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(**options).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType = schemas.WIDE) -> DataFrame:
+    """Read what :func:`write_csv` wrote; a header that differs from ``schema`` is an error."""
+    df = spark.read.schema(schema).options(**_CSV, enforceSchema=False).csv(path)
+    for name in _text_columns(df):
+        text = F.col(name)
+        for sign, written in _ESCAPES.items():
+            text = F.replace(text, F.lit(written), F.lit(sign))
+        df = df.withColumn(name, text)
+    return df

@@ -35,7 +35,16 @@ def test_summary_scans_once(spark, sf001):
 
 def test_congestion_report_scans_and_shuffles_raw_rows_once(spark, sf001):
     p = plan(batch.congestion_report(spark, sf001))
-    assert scans(p) == 1
+    assert len(set(re.findall(r"ReadSchema: .*", p))) == 1
+    report = batch.congestion_report(spark, sf001)
+    report.collect()
+    assert "ReusedExchange" in plan(report)
+
+
+def test_congestion_report_is_not_sorted_in_one_task(spark, sf001):
+    for job in (batch.congestion_report, batch.region_congestion_report):
+        windows = re.findall(r"windowspecdefinition\(([a-z_]+)#", plan(job(spark, sf001)))
+        assert "report" not in windows
 
 
 def test_rankings_use_group_limits(spark, sf001):

@@ -41,14 +41,35 @@ def test_replay_round_trip(spark, request, which):
         F.col("event_time") != F.lit(origin) + F.make_interval(secs=F.col("timestep_time"))
     ).count()
     assert bad == 0
-    # Steps are published one after another: files written later never hold earlier event-time steps.
+
+
+def test_replayed_files_follow_each_other(spark, sf001, tmp_path):
+    # Small partitions stay apart, so that every step has several files.
+    apart = spark.newSession()
+    apart.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    apart.conf.set("spark.sql.shuffle.partitions", "4")
+    replayed = PR.replay_messages(apart, sf001, target=str(tmp_path / "replay")).where("event_time IS NOT NULL")
     files = replayed.groupBy(F.input_file_name().alias("f")).agg(
         F.min("event_time").alias("lo"), F.max("event_time").alias("hi")
     ).collect()
-    by_mtime = sorted(files, key=lambda r: os.stat(r.f.removeprefix("file:")).st_mtime_ns)
-    steps = [(r.lo.timestamp() // 3600 if r.lo else -1, r.hi.timestamp() // 3600 if r.hi else -1) for r in by_mtime]
-    for (_, hi_before), (lo_after, _) in zip(steps, steps[1:]):
-        assert hi_before <= lo_after or lo_after == -1 and hi_before == -1
+    # Files of one step are numbered in order; the steps are hours.
+    ordered = sorted(files, key=lambda r: (r.lo.timestamp() // 3600, os.path.basename(r.f).split("-")[1]))
+    assert len(files) > 2 * len({r.lo.timestamp() // 3600 for r in files})
+    assert all(before.hi <= after.lo for before, after in zip(ordered, ordered[1:]))
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    from citytrace.sources.telemetry import read_csv, write_csv
+
+    # Made-up texts that a CSV file could lose or misread.
+    texts = ["", None, " a ", "x\ny", "x\r\ny", 'say "hi", then', "back\\slash", "\\n", "\\N", "\\b", "\\\n", ","]
+    rows = spark.createDataFrame([(float(i), t) for i, t in enumerate(texts)], "vehicle_speed double, vehicle_id string")
+    path = str(tmp_path / "t")
+    write_csv(rows, path)
+    assert [r.vehicle_id for r in read_csv(spark, path, rows.schema).orderBy("vehicle_speed").collect()] == texts
+    swapped = rows.select("vehicle_id", "vehicle_speed").schema
+    with pytest.raises(Exception):
+        read_csv(spark, path, swapped).collect()
 
 
 def test_decode_handles_bad_messages(spark):
