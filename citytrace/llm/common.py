@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
@@ -31,10 +32,22 @@ def ship_package(spark: SparkSession) -> None:
         _SHIPPED.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker that waits for its next task would keep the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the GNU C library has it
+        trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
-    """``rows.mapInArrow`` with this package at hand in the workers."""
+    """``rows.mapInArrow`` with this package at hand in the workers, which release their memory after each task."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
