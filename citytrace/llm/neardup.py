@@ -212,16 +212,14 @@ def near_duplicates(docs: DataFrame, miss: float = 1e-7, block: int = 2048) -> D
     Buckets of more than ``block`` texts are compared in blocks.
     """
     sketches = stored(_sketched(docs), "sketches")
-    classes = stored(
-        sketches.where("copy_key is not null and doc_id is not null").groupBy("copy_key").agg(F.min("doc_id").alias("first")), "classes"
+    classes = stored(  # equal sets have equal sketches
+        sketches.where("copy_key is not null and doc_id is not null")
+        .groupBy("copy_key")
+        .agg(F.min("doc_id").alias("first"), F.any_value("sketch").alias("sketch")),
+        "classes",
     )
     bands = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND - 1)), lambda i: F.substring("sketch", i * 4 * BAND + 1, F.lit(4 * BAND))))
-    members = (
-        sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-        .where("sketch is not null")
-        .select(F.col("doc_id").alias("id"), bands)
-        .select("id", F.xxhash64("pos", "col").alias("bucket"))
-    )
+    members = classes.select(F.col("first").alias("id"), bands).select("id", F.xxhash64("pos", "col").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("hub"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
     crowded = crowded.where("n > 1").groupBy("n", "hub", "who").agg(F.min("bucket").alias("bucket"))
     crowded = stored(crowded, "crowded")
@@ -229,8 +227,8 @@ def near_duplicates(docs: DataFrame, miss: float = 1e-7, block: int = 2048) -> D
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("hash")
     )
-    met_ids = met.select("id").distinct()
-    texts = stored(filtered(texts, "hash", met_ids.select(F.xxhash64("id"))).drop("hash").join(met_ids, "id"), "candidates")
+    # The filter lets a few others pass; the joins below leave them out.
+    texts = stored(filtered(texts, "hash", met.select(F.xxhash64("id"))).drop("hash"), "candidates")
 
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("id", F.lit("block")), blocks).cast("int")
