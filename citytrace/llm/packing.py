@@ -38,7 +38,7 @@ class WordIds:
     anew; results don't depend on it.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer: str, limit: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
