@@ -2,25 +2,28 @@
 
 The content view reads hashed subwords. The page view reads source, language,
 length and the shares of capitals, digits, signs, spaces and line breaks. Each
-is a logistic model trained on labelled rows. In every round, each view gives
-the pages it is surest about, with its own verdict, to the other view as
-further training rows. Scores of both are calibrated on labelled rows kept
+is a logistic model trained on labelled rows. In every round, each view reads all
+unlabelled pages and gives those it is surest about, with its own verdict, to the
+other view as further training rows. Scores of both are calibrated on labelled rows kept
 apart, then averaged.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citytrace.llm.common import map_batches, read_table, row_blocks, sums, text_bytes
+from citytrace.llm.common import map_batches, read_table, row_blocks, stored, sums, text_bytes
 from citytrace.llm.language import BITS, LENGTHS, subwords
 
 PAGE_BITS = 8
@@ -50,7 +53,13 @@ def content_votes(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray) ->
 def page_features(data: np.ndarray, bounds: np.ndarray, sources: list[str | None], languages: list[str | None]) -> np.ndarray:
     """One row of numbers for each page."""
     size = np.diff(bounds)
-    shares = [sums(row[data], bounds[:-1], bounds[1:]) / np.maximum(size, 1) for row in _CLASSES]
+    shares = np.zeros((len(_CLASSES), len(size)))
+    for first, last in row_blocks(bounds, 1 << 18):
+        at = bounds[first : last + 1] - bounds[first]
+        block = data[bounds[first] : bounds[last]]
+        for share, row in zip(shares, _CLASSES):
+            share[first:last] = sums(row[block], at[:-1], at[1:])
+    shares /= np.maximum(size, 1)
     named = np.zeros((len(size), 1 << PAGE_BITS))
     for i, names in enumerate(zip(sources, languages)):
         for field, name in zip(("source", "lang"), names):
@@ -67,9 +76,13 @@ class QualityModel:
     content_scale: tuple[float, float] = (1.0, 0.0)
     page_scale: tuple[float, float] = (1.0, 0.0)
 
+    def votes(self, data: np.ndarray, bounds: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Verdicts by content and by page: above 0 for good, surer the further from it."""
+        return content_votes(data, bounds, self.content), pages @ self.page
+
     def scores(self, data: np.ndarray, bounds: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Calibrated probability of good quality by content and by page."""
-        votes = (content_votes(data, bounds, self.content), pages @ self.page)
+        votes = self.votes(data, bounds, pages)
         return tuple(_sigmoid(a * vote + b) for vote, (a, b) in zip(votes, (self.content_scale, self.page_scale)))
 
 
@@ -102,53 +115,94 @@ def _scale(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return slope / spread, offset
 
 
-def co_train(texts: list[bytes], pages: np.ndarray, labels: np.ndarray, rounds: int = 3, share: float = 0.1) -> QualityModel:
-    """Fit on labelled rows (0 or 1) and unlabelled ones (-1); every fifth labelled row calibrates.
-
-    In each round, each view labels the ``share`` of the unlabelled rows it is surest about for the other view.
-    """
-    known = np.flatnonzero(labels >= 0)
-    apart, free = known[4::5], np.flatnonzero(labels < 0)
-    learned = np.setdiff1d(known, apart)
-    given = {view: dict(zip(learned.tolist(), labels[learned].tolist())) for view in ("content", "page")}
-    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-    for turn in range(rounds + 1):
-        rows = list(given["content"])
-        content = _fit_content([texts[i] for i in rows], np.array([given["content"][i] for i in rows]))
-        rows = list(given["page"])
-        page = _fit_page(pages[rows], np.array([given["page"][i] for i in rows]))
-        votes = {"content": content_votes(data, bounds, content), "page": pages @ page}
-        if turn == rounds or not len(free):
-            break
-        for view, other in (("content", "page"), ("page", "content")):
-            surest = free[np.argsort(-np.abs(votes[view][free]), kind="stable")[: max(1, int(share * len(free)))]]
-            given[other].update({int(i): float(votes[view][i] > 0) for i in surest if i not in given[other]})
-    model = QualityModel(content, page)
-    if len(apart):
-        model.content_scale, model.page_scale = (_scale(votes[view][apart], labels[apart]) for view in ("content", "page"))
-    return model
-
-
 def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, bounds = text_bytes(batch.column("text"))
     return data, bounds, page_features(data, bounds, batch.column("source").to_pylist(), batch.column("lang").to_pylist())
 
 
-def trained_model(docs: DataFrame, labels: DataFrame, limit: int = 2000) -> QualityModel | None:
-    """A model of at most ``limit`` labelled and as many unlabelled rows, chosen by a hash of the id; None without labels."""
+def _pages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    return docs.select(key, *(F.col(name).cast("string").alias(name) for name in ("text", "source", "lang")))
+
+
+@dataclass
+class _Examples:
+    """Training rows of a view: texts, page features and labels (0 or 1)."""
+
+    texts: list[bytes]
+    pages: np.ndarray
+    labels: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _Examples:
+        return _Examples([self.texts[i] for i in np.flatnonzero(chosen)], self.pages[chosen], self.labels[chosen])
+
+    def __add__(self, more: _Examples) -> _Examples:
+        return _Examples(self.texts + more.texts, np.concatenate([self.pages, more.pages]), np.concatenate([self.labels, more.labels]))
+
+
+def _examples(table: pa.Table) -> _Examples:
+    data, bounds, pages = _columns(table.combine_chunks().to_batches()[0])
+    return _Examples([data[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pages, table["quality"].to_numpy().astype(float))
+
+
+def _by_hash() -> list[F.Column]:
+    return [F.xxhash64(F.col("doc_id").cast("string"), F.lit("quality")), F.col("doc_id")]
+
+
+def _surest(docs: DataFrame, named: DataFrame, model: QualityModel, given: dict[str, list], share: float, most: int) -> DataFrame:
+    """What each view gives the other: ``doc_id``, ``view`` (the one that gets it) and ``quality`` (the giver's verdict)."""
+    rows = _pages(docs).where("doc_id is not null")
+    schema = T.StructType([rows.schema[0], *T._parse_datatype_string("content double, page double")])
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, model.votes(*_columns(batch)))], names=schema.names)
+
+    votes = stored(map_batches(rows, vote, schema).join(named, "doc_id", "left_anti"), "votes")
+    count = min(most, math.ceil(share * votes.count()))
+    parts = []
+    for view, other in (("content", "page"), ("page", "content")):
+        fresh = votes.where(~F.col("doc_id").isin(given[other]))
+        for quality, verdict in enumerate((F.col(view) <= 0, F.col(view) > 0)):
+            first = fresh.where(verdict).orderBy(F.abs(view).desc(), *_by_hash()).limit(count)
+            parts.append(first.select("doc_id", F.lit(other).alias("view"), F.lit(quality).alias("quality")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def trained_model(
+    docs: DataFrame, labels: DataFrame, limit: int = 2000, rounds: int = 3, share: float = 0.05, most: int = 100
+) -> QualityModel | None:
+    """A model co-trained on at most ``limit`` labelled rows, chosen by a hash of the id, and on all unlabelled ones; None without labels.
+
+    Every fifth labelled row calibrates. In each round, both views score every
+    unlabelled document. Each gives the other those it is surest about that the
+    other has not been given before: of good and of bad ones ``share`` of the
+    unlabelled documents each, but no more than ``most``.
+    """
     named = labels.select("doc_id", "quality").where("quality in (0, 1)")
-    order = [F.xxhash64(F.col("doc_id").cast("string"), F.lit("quality")), F.col("doc_id")]
-    fields = ["doc_id", *(F.col(name).cast("string").alias(name) for name in ("text", "source", "lang"))]
-    chosen = named.orderBy(*order).limit(limit)
-    rows = docs.select(*fields).join(F.broadcast(chosen), "doc_id").unionByName(
-        docs.select(*fields).join(named, "doc_id", "left_anti").orderBy(*order).limit(limit).withColumn("quality", F.lit(-1))
-    )
-    table = rows.orderBy(*order).toArrow().combine_chunks()
-    if not table.num_rows or max(table["quality"].to_pylist()) < 0:
+    chosen = named.orderBy(*_by_hash()).limit(limit)
+    table = _pages(docs).join(F.broadcast(chosen), "doc_id").orderBy(*_by_hash()).toArrow()
+    if not table.num_rows:
         return None
-    data, bounds, pages = _columns(table.to_batches()[0])
-    texts = [data[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-    return co_train(texts, pages, table["quality"].to_numpy().astype(float))
+    known = _examples(table)
+    apart = np.arange(len(known.texts)) % 5 == 4
+    rows = dict.fromkeys(("content", "page"), known.where(~apart))
+    given: dict[str, list] = {view: [] for view in rows}
+    for turn in range(rounds + 1):
+        model = QualityModel(_fit_content(rows["content"].texts, rows["content"].labels), _fit_page(rows["page"].pages, rows["page"].labels))
+        if turn == rounds:
+            break
+        surest = _surest(docs, named, model, given, share, most)
+        more = _pages(docs).join(F.broadcast(surest), "doc_id").orderBy("view", *_by_hash()).toArrow()
+        for view in rows:
+            own = more.filter(pc.equal(more["view"], view))
+            if own.num_rows:
+                rows[view] += _examples(own)
+                given[view] += own["doc_id"].to_pylist()
+    if apart.any():
+        kept = known.where(apart)
+        data, bounds = np.frombuffer(b"".join(kept.texts), np.uint8), np.cumsum([0, *map(len, kept.texts)])
+        model.content_scale, model.page_scale = (_scale(votes, kept.labels) for votes in model.votes(data, bounds, kept.pages))
+    return model
 
 
 def rate(docs: DataFrame, model: QualityModel | None, key: str = "doc_id") -> DataFrame:
@@ -157,7 +211,7 @@ def rate(docs: DataFrame, model: QualityModel | None, key: str = "doc_id") -> Da
     ``docs`` has ``text``, ``source`` and ``lang``; null texts count as empty, null names
     as names of their own. Without a model all scores are null. Other columns are ignored.
     """
-    rows = docs.select(key, *(F.col(name).cast("string").alias(name) for name in ("text", "source", "lang")))
+    rows = _pages(docs, key)
     schema = T.StructType([rows.schema[0], *T._parse_datatype_string("content_score double, page_score double, score double")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,3 +65,15 @@ def test_quality_of_rows_without_label(spark):
     assert np.mean([(r.score > 0.5) == (r.doc_id % 2 == 0) for r in found if r.doc_id >= 80]) > 0.95
     assert quality.trained_model(docs, labels.limit(0)) is None
     assert {r.score for r in quality.rate(docs, None).collect()} == {None}
+
+
+def test_quality_learns_from_all_rows_without_label(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    words = ["house", "street", "river", "bridge", "tree", "road"]
+    rows = [(i, f"{i} " + " ".join(w + "###" * (i % 2) for w in rng.choice(words, 20)), None, f"s{i % 3}") for i in range(440)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    seen, fit = [], quality._fit_content
+    monkeypatch.setattr(quality, "_fit_content", lambda texts, labels: seen.append(texts) or fit(texts, labels))
+    quality.trained_model(docs, labels, limit=40)
+    assert [len(set(texts)) for texts in seen] == [32, 72, 112, 152]  # 20 new ones of either verdict in each round
