@@ -29,8 +29,14 @@ def _with_text(rows: DataFrame, text: F.Column) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without letters or of no known language go."""
-    found = language.identify(_with_row(docs), language.trained_model(docs), key="row")
+    """Documents in one of the corpus's languages; texts without letters or of no known language go.
+
+    Where no model can be trained for want of labelled documents, every text with a letter stays.
+    """
+    model = language.trained_model(docs)
+    if model is None:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = language.identify(_with_row(docs), model, key="row")
     return found.where(~F.col("rejected")).select("row.*")
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from citytrace.llm import language, personal, quality
 from citytrace.llm.tagger import Tagger
 
@@ -19,6 +21,13 @@ def test_language_of_held_out_texts(docs, rows):
     assert language.trained_model(docs.limit(0)) is None
 
 
+def test_texts_stay_where_no_language_is_known(spark, docs, rows):
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.known_languages(spark, unnamed, "")
+    assert found.columns == docs.columns
+    assert sorted(r.doc_id for r in found.collect()) == [row[0] for row in rows if any(map(str.isalpha, row[1] or ""))]
+
+
 def test_patterns_find_spans_and_check_them():
     text = "a.b@c.de x@y 1.2.3.4 1.2.3.400 or 4111 1111 1111 1111, 4111 1111 1111 1112. +1 (437) 555-0689"  # made up for the test
     found = [(personal.KINDS[k], text[a:b]) for k, a, b in personal.pattern_spans(text)]
