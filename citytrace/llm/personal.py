@@ -4,8 +4,9 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. Their
 matches in a bounded sample are the labelled spans that train the tagger,
 together with rewritten ones (such as phone numbers without a country code), so
 that it learns forms the patterns don't know. The tagger reads overlapping
-windows; a span cut by a window's edge counts only where a neighbour sees it
-whole, and of overlapping spans the longest stays.
+windows. Spans are taken where a window sees them whole, and from the tags of
+all windows joined, each deciding its middle part, so that longer ones are found
+too; of overlapping spans the longest stays.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ _FORMS = (
     re.compile(r"[+(0-9][0-9 ()./-]+[0-9]"),
 )
 
+#: Phone numbers of 8 or 9 digits: with a country or area code, or in groups that dates, years and amounts don't have.
+_SHORT_PHONE = re.compile(
+    r"\+.+|\([0-9]+\).+|[0-9]{3}([ -])[0-9]{3}\1[0-9]{3}|[0-9]{3}([ -])[0-9]{2}(\2[0-9]{2}){2}|[0-9]{2}([ -])[0-9]{2}(\4[0-9]{2}){2}"
+    r"|(?!(19|20)[0-9]{2}.(19|20))[0-9]{4}[ -][0-9]{4}"
+)
+
 WINDOW, STEP = 80, 40
 
 
@@ -85,18 +92,23 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def _is_clear_phone(text: str) -> bool:
+    return is_phone(text, 10) or is_phone(text) and bool(_SHORT_PHONE.fullmatch(text))
+
+
 def _valid(kind: int, text: str) -> bool:
-    return bool(_FORMS[kind].fullmatch(text)) and (kind == 0 or (is_ip, is_card, lambda t: is_phone(t, 10))[kind - 1](text))
+    return bool(_FORMS[kind].fullmatch(text)) and (kind == 0 or (is_ip, is_card, _is_clear_phone)[kind - 1](text))
 
 
 def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and codes of the text's windows that hold a digit or an @; without one there is no span of any kind."""
+    """Starts and codes of the text's windows that hold a digit or are near an @; elsewhere there is no span of any kind."""
     signs = codes(text)
     starts = np.arange(0, max(1, len(signs) - WINDOW + STEP), STEP)
     filled = np.zeros(starts[-1] + WINDOW, np.int64)
     filled[: len(signs)] = signs
-    hints = np.cumsum(np.append(0, (filled == 64) | ((filled >= 48) & (filled < 58))))
-    starts = starts[hints[starts + WINDOW] > hints[starts]]
+    digits, ats = (np.cumsum(np.append(0, found)) for found in ((filled >= 48) & (filled < 58), filled == 64))
+    near = ats[np.minimum(starts + 2 * WINDOW, len(filled))] > ats[np.maximum(starts - WINDOW, 0)]
+    starts = starts[near | (digits[starts + WINDOW] > digits[starts])]
     return starts, filled[starts[:, None] + np.arange(WINDOW)]
 
 
@@ -116,6 +128,8 @@ def _tag_spans(tags: np.ndarray) -> list[Span]:
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """What the tagger finds in each text."""
     found: list[set[Span]] = [set() for _ in texts]
+    joined: dict[int, np.ndarray] = {}
+    edge = (WINDOW - STEP) // 2
     parts = [(i, *_windows(text)) for i, text in enumerate(texts) if _HINT.search(text)]
     if not parts:
         return [[] for _ in texts]
@@ -126,10 +140,14 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
         for k in np.flatnonzero(tags.any(axis=1)):
             row, begin = int(rows[first + k]), int(begins[first + k])
             size = len(texts[row])
+            low, high = begin and begin + edge, size if begin + WINDOW >= size else begin + WINDOW - edge
+            joined.setdefault(row, np.zeros(size, np.int8))[low:high] = tags[k, low - begin : high - begin]
             for kind, a, b in _tag_spans(tags[k]):
                 whole = (a > 0 or begin == 0) and (b < WINDOW or begin + WINDOW >= size)
                 if whole and begin + b <= size and _valid(kind, texts[row][begin + a : begin + b]):
                     found[row].add((kind, begin + a, begin + b))
+    for row, tags in joined.items():
+        found[row].update(span for span in _tag_spans(tags) if _valid(span[0], texts[row][span[1] : span[2]]))
     return [_apart(sorted(spans, key=lambda s: (s[1] - s[2], s))) for spans in found]
 
 

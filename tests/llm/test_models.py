@@ -64,6 +64,29 @@ def test_tagger_adds_what_patterns_miss(spark):
     assert found[6].masked is None and found[7].masked == given[7] and not found[7].added
 
 
+def test_tagged_spans_longer_than_a_window_are_joined():
+    class Words:
+        """Tags every word as an address."""
+
+        def decode(self, signs):
+            word = signs > 32
+            begins = word & ~np.pad(word, ((0, 0), (1, 0)), constant_values=True)[:, :-1]
+            return np.where(begins, 1, np.where(word, 2, 0))
+
+    for size in (30, 50, 70, 95):  # addresses made up for the test
+        address = "n" * (size - 20) + "@mail.example.com.xx"
+        for before in range(0, 200, 7):
+            text = "w " * (before // 2) + address + " w" * 60
+            start = before // 2 * 2
+            assert personal.tagged_spans([text], Words()) == [[(0, start, start + size)]], (size, before)
+
+
+def test_short_phone_numbers_are_told_from_dates():
+    phones = ["912 345 678", "912 34 56 78", "22 33 44 55", "5550 1234", "(91) 234 567"]  # made up for the test
+    assert all(personal._valid(3, text) for text in phones)
+    assert not any(personal._valid(3, text) for text in ["2024-01-15", "15.01.2024", "1990-2005", "12345678", "10 000 000", "555 0123"])
+
+
 def test_quality_of_rows_without_label(spark):
     rng = np.random.default_rng(3)
     words = ["house", "street", "river", "bridge", "tree", "road"]
