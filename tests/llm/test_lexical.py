@@ -54,7 +54,7 @@ def test_ranks_equal_those_of_all_scores(spark, monkeypatch, sample):
 
 def test_balls_skip_documents_but_none_that_counts():
     rng = np.random.default_rng(5)
-    found = 6 * rng.integers(0, 8, 4000)[:, None] + np.arange(6)  # eight groups of similar documents
+    found = 6 * rng.integers(0, 4, 4000)[:, None] + np.arange(6)  # four groups of similar documents
     values, bounds = rng.integers(9 * 10**5, 10**6, 24000), np.arange(0, 24001, 6)
     tree = lexical.BallTree(bounds, found.ravel(), values, 48)
     query = np.zeros(48, np.int64)
