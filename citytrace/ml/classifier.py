@@ -1,6 +1,6 @@
-"""Gradient-boosted-tree pollution classifiers: train, persist, reload, score.
+"""Gradient-boosted-tree pollution classifiers: train and score.
 
-The saved artefact is a Spark ML ``PipelineModel`` (cell indexer, assembler,
+A classifier is a Spark ML ``PipelineModel`` (cell indexer, assembler,
 trees), so scoring a table or a stream applies exactly the transformations
 used in training.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytrace.ml.features import assembler, cell_indexer
@@ -56,27 +56,6 @@ def train_one_vs_rest(
     return Pipeline(stages=[indexer, assembler(), ovr]).fit(train)
 
 
-def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
-    """Persist a fitted pipeline; with ``overwrite`` an earlier model at ``path`` is replaced."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
-
-
-def load_model(path: str) -> PipelineModel:
-    """Reload a saved pipeline (indexer, assembler and classifier)."""
-    return PipelineModel.load(path)
-
-
-def model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a saved model is at ``path`` (on any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/metadata")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def score(model: PipelineModel, df: DataFrame, with_probability: bool = False) -> DataFrame:
     """Input columns plus an integer ``prediction`` (and the class-1 ``probability``).
 

@@ -1,9 +1,8 @@
 """Per-cell tumbling-window figures and rankings.
 
 The same operators serve historical tables (windows on simulation seconds)
-and live streams (windows on message time): a caller first adds
-``start_time`` and ``end_time`` with :func:`with_sim_window` or
-:func:`with_time_window`, then aggregates by those bounds and the grid cell.
+and live streams (windows on message time), once a caller has given the rows
+their ``start_time`` and ``end_time``, as :func:`with_sim_window` does.
 A NULL ``location_id`` is one more cell. Speeds compare as numbers.
 
 Rankings run over already aggregated (window, cell) rows, so the window
@@ -14,6 +13,8 @@ the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +30,6 @@ def with_sim_window(df: DataFrame, seconds: int = 10, time_col: str = "timestep_
     return df.withColumn("start_time", start).withColumn("end_time", end)
 
 
-def with_time_window(df: DataFrame, duration: str = "10 seconds", time_col: str = "timestamp") -> DataFrame:
-    """Add timestamp ``start_time`` and ``end_time``: the epoch-aligned window of ``time_col``."""
-    w = F.window(time_col, duration)
-    return df.withColumn("_w", w).withColumn("start_time", F.col("_w.start")).withColumn(
-        "end_time", F.col("_w.end")
-    ).drop("_w")
-
-
 def figure_aggs(figures: tuple[str, ...]) -> list[Column]:
     """Aggregate expressions for the named per-cell figures."""
     exprs = {
@@ -111,6 +104,20 @@ def top_overall(figures: DataFrame, value_col: str, n: int = 3) -> DataFrame:
     )
 
 
+def usual_peak(figures: DataFrame, value_col: str, share: float = 0.99, key: str = "location_id") -> DataFrame:
+    """``key`` and ``threshold``: the smallest of a key's values that at least ``share`` of its values don't exceed.
+
+    Equal values are counted before the shuffle, and a key's distinct values pass
+    a sorted running count, so none of them has to fit into memory.
+    """
+    counts = figures.groupBy(key, value_col).agg(F.count("*").alias("n"))
+    by_key = Window.partitionBy(key)
+    running = F.sum("n").over(by_key.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    needed = F.lit(Decimal(str(share))) * F.sum("n").over(by_key).cast("decimal(20,0)")
+    enough = counts.select(key, value_col, (running.cast("decimal(20,0)") >= needed).alias("enough"))
+    return enough.where("enough").groupBy(key).agg(F.min(value_col).alias("threshold"))
+
+
 def window_extreme(
     windowed: DataFrame,
     kind: str = "min",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +20,20 @@ from citytrace.functions.columns import pollution_score
 from citytrace.ml import classifier as C
 from citytrace.ml import evaluation as EV
 from citytrace.ml import features as FT
+from citytrace.ml.store import ModelStore
 from citytrace.operators.prepare import binarize
-from citytrace.session import workspace
 from citytrace.sources.telemetry import read_labelled
 
 SEED = 1712
 RULE_THRESHOLD = 2500.0
 
 
-def default_model_path(spark: SparkSession, data_dir: str, name: str = "pollution_gbt") -> str:
-    """Where the jobs keep the model trained on ``data_dir`` in this application."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{workspace(spark)}/models/{name}-{tag}"
+CLASSIFIER, THREE_CLASSES = "pollution-classifier", "pollution-classes"
+
+
+def model_name(kind: str, data_dir: str) -> str:
+    """The name under which the models of ``data_dir`` are published."""
+    return f"{kind}-{hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]}"
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,35 +135,26 @@ RULE_METRICS_SQL = (
 # ---------------------------------------------------------------- learned models
 
 
-def _replace(own: bool, overwrite: bool | None) -> bool:
-    """Replace an earlier model: always in this application's workspace, elsewhere only when asked."""
-    return own if overwrite is None else overwrite
-
-
 def train_pollution_classifier(
     spark: SparkSession,
     data_dir: str,
-    model_path: str | None = None,
+    models: str | None = None,
     seed: int = SEED,
-    overwrite: bool | None = None,
 ) -> DataFrame:
     """Train, save, reload and evaluate the binary classifier on a random 70/30 split.
 
     Rows with a NULL among the ten numeric features are dropped for training.
-    The split is a seeded hash of the row, the same at every read. The model is saved, replacing
-    an earlier one in this application's workspace (at a caller's
-    ``model_path`` only with ``overwrite=True``), reloaded, and the reloaded
-    model scores the kept rows once: that single pass counts the training
-    rows and measures the 30% test part.
+    The split is a seeded hash of the row, the same at every read. The model is published as
+    the latest version in the store at ``models`` (the shared one, if not given), where other
+    applications find it. Loaded from there, it scores the kept rows once: that single
+    pass counts the training rows and measures the 30% test part.
     """
-    own = model_path is None
-    model_path = model_path or default_model_path(spark, data_dir)
+    store, name = ModelStore(spark, models), model_name(CLASSIFIER, data_dir)
     kept = FT.complete_rows(_labelled(spark, data_dir))
     kept = kept.withColumn("_u", FT.row_draw(kept, seed))
     model = C.train_binary(kept.filter(F.col("_u") < F.lit(0.7)), seed=seed)
-    C.save_model(model, model_path, overwrite=_replace(own, overwrite))
-    reloaded = C.load_model(model_path)
-    scored = C.score(reloaded, kept)
+    store.publish(name, model)
+    scored = C.score(store.load(name), kept)
     is_test = F.col("_u") >= F.lit(0.7)
     lab, pred = F.col("label") == F.lit(1), F.col("prediction") == F.lit(1)
     counts = scored.agg(
@@ -185,31 +179,26 @@ def train_pollution_classifier(
     )
 
 
-def ensure_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
-    """Path of the saved binary model.
+def saved_classifier(spark: SparkSession, data_dir: str, models: str | None = None) -> PipelineModel:
+    """The published binary classifier of ``data_dir``.
 
-    Without ``model_path``, this application's own model is trained first if there is
-    none yet. A given path must hold a model; it is never trained in its place.
+    If the shared store has none yet, it is trained first. A store given as ``models`` must
+    hold one; none is trained in its place.
     """
-    if model_path is not None:
-        if not C.model_exists(spark, model_path):
-            raise FileNotFoundError(f"no saved model at {model_path}")
-        return model_path
-    model_path = default_model_path(spark, data_dir)
-    if not C.model_exists(spark, model_path):
+    store, name = ModelStore(spark, models), model_name(CLASSIFIER, data_dir)
+    if models is None and store.find(name) is None:
         train_pollution_classifier(spark, data_dir).collect()
-    return model_path
+    return store.load(name)
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def evaluate_saved_model(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Measure the saved binary classifier on the whole labelled table, without refitting."""
-    model = C.load_model(ensure_model(spark, data_dir, model_path))
-    return EV.binary_metrics(C.score(model, _labelled(spark, data_dir)))
+    return EV.binary_metrics(C.score(saved_classifier(spark, data_dir, models), _labelled(spark, data_dir)))
 
 
-def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Every labelled row with the saved model's prediction and class-1 probability."""
-    model = C.load_model(ensure_model(spark, data_dir, model_path))
+    model = saved_classifier(spark, data_dir, models)
     return C.score(model, read_labelled(spark, data_dir), with_probability=True).select(
         *schemas.LABELLED_COLUMNS, "prediction", "probability"
     )
@@ -218,17 +207,15 @@ def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = Non
 def train_three_class_classifier(
     spark: SparkSession,
     data_dir: str,
-    model_path: str | None = None,
+    models: str | None = None,
     seed: int = SEED,
-    overwrite: bool | None = None,
 ) -> DataFrame:
-    """Train a one-versus-rest classifier of the three pollution levels; test confusion counts."""
-    own = model_path is None
-    model_path = model_path or default_model_path(spark, data_dir, "pollution_ovr")
+    """Train and publish a one-versus-rest classifier of the three pollution levels; test confusion counts."""
+    store, name = ModelStore(spark, models), model_name(THREE_CLASSES, data_dir)
     kept = FT.complete_rows(read_labelled(spark, data_dir))
     kept = kept.withColumn("_u", FT.row_draw(kept, seed)).withColumn("label", F.col("pollution_index").cast("double"))
     model = C.train_one_vs_rest(kept.filter(F.col("_u") < F.lit(0.7)), seed=seed)
-    C.save_model(model, model_path, overwrite=_replace(own, overwrite))
+    store.publish(name, model)
     test = kept.filter(F.col("_u") >= F.lit(0.7))
-    scored = C.score(C.load_model(model_path), test)
+    scored = C.score(store.load(name), test)
     return EV.confusion(scored, label="pollution_index", classes=(0, 1, 2))

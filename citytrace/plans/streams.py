@@ -15,14 +15,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytrace.ml import classifier as C
-from citytrace.plans.models import ensure_model
+from citytrace.ml.store import ModelStore
+from citytrace.operators import windows as W
+from citytrace.plans.models import CLASSIFIER, model_name, saved_classifier
 from citytrace.plans.preparation import DECODED_MESSAGES_SQL
 from citytrace.session import fresh_path
-from citytrace.sources.messages import read_message_log
+from citytrace.sources.messages import decode_messages, read_message_log
+from citytrace.sources.telemetry import read_compact
 from citytrace.streaming import cells as CE
-from citytrace.streaming.jobs import CellJob, job_session
-from citytrace.streaming.scoring import POINT_COLUMNS, points_table, start_scoring
+from citytrace.streaming.closed import closed_windows_table, start_closed_ranking
+from citytrace.streaming.jobs import CellJob, DecodedMessages, finish, job_session
+from citytrace.streaming.scoring import points_table, read_points, start_publishing, start_scoring
 
 TOP_N = 3
 
@@ -46,7 +49,7 @@ def run_cell_job(
     job = CellJob(
         outputs(root),
         checkpoint=f"{root}/checkpoints",
-        quarantine=f"{root}/quarantine",
+        messages=f"{root}/messages",
         duration=duration,
         watermark=watermark,
     )
@@ -114,8 +117,7 @@ def stream_top_visited_overall(spark: SparkSession, data_dir: str, n: int = TOP_
 def _summary(spark: SparkSession, job: CellJob) -> DataFrame:
     """Rows held by each output table, and the number of quarantined messages."""
     tables = [(name, out.read(spark)) for name, out in job.outputs.items()]
-    if job.quarantine:
-        tables.append(("quarantine", spark.read.schema(job.quarantine_schema()).parquet(job.quarantine)))
+    tables.append(("quarantine", job.quarantined(spark)))
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows") for name, df in tables
     ]
@@ -163,21 +165,61 @@ def stream_city_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, run_cell_job(spark, data_dir, "city_monitor", city_monitor_outputs))
 
 
-def stream_score_pollution(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every decodable message with the saved classifier and publish it as a time-series point.
+def _decoded(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The recorded log, decoded once into a table with its quarantine, as a stream."""
+    table = DecodedMessages(f"{root}/messages")
+    table.start(read_message_log(spark, data_dir, True), f"{root}/decoding", {"availableNow": True}).awaitTermination()
+    return table.follow(spark)
 
-    Uses the production 10-second trigger and stops once all available
-    messages are scored; returns the stored points.
+
+def stream_score_pollution(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Score every decodable message with the saved classifier; returns the stored points.
+
+    Uses the production 10-second trigger and stops once all available messages are scored.
     """
-    model = C.load_model(ensure_model(spark, data_dir, model_path))
+    model = saved_classifier(spark, data_dir, models)
     root = fresh_path(spark, "stream-scoring")
-    source = read_message_log(spark, data_dir, streaming=True)
-    query = start_scoring(source, model, f"{root}/points", f"{root}/checkpoint", name=root.rsplit("/", 1)[-1])
-    query.processAllAvailable()
-    query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    return points_table(f"{root}/points").read(spark).select(*POINT_COLUMNS)
+    source = decode_messages(read_message_log(spark, data_dir, streaming=True))
+    finish(start_scoring(source, model, f"{root}/points", f"{root}/checkpoint", name=root.rsplit("/", 1)[-1]))
+    return points_table(f"{root}/points").read(spark)
+
+
+def publish_predictions(spark: SparkSession, data_dir: str, models: str | None = None, measurement: str = "vehicle_pollution") -> DataFrame:
+    """Score every decodable message with the classifier that an earlier program published, and write the points as plain text.
+
+    Fails if there is no such model. Scored rows are also printed. Returns the published
+    lines with their message's ``partition`` and ``offset``.
+    """
+    model = ModelStore(spark, models).load(model_name(CLASSIFIER, data_dir))
+    root = fresh_path(spark, "stream-publishing")
+    source = decode_messages(read_message_log(spark, data_dir, streaming=True))
+    finish(start_publishing(source, model, f"{root}/points", f"{root}/checkpoint", measurement, name=root.rsplit("/", 1)[-1]))
+    return read_points(spark, f"{root}/points")
+
+
+def stream_pollution_alerts(spark: SparkSession, data_dir: str, share: float = 0.99) -> DataFrame:
+    """Live alerts for every cell and window with more pollution than at least ``share`` of the cell's historical windows had."""
+    thresholds = fresh_path(spark, "thresholds")
+    history = W.with_sim_window(read_compact(spark, data_dir).where("location_id is not null"))
+    totals = W.window_pollution(history).withColumn("pollution", F.round("pollution", 4))
+    W.usual_peak(totals, "pollution", share).write.parquet(thresholds)
+    return _single("alerts", lambda path: CE.Alerts(path, thresholds))(spark, data_dir)
+
+
+def top_visited_closed(spark: SparkSession, data_dir: str, delay: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most visited cells of every window, emitted once when a message stamped ``delay`` after its end has come."""
+    root = fresh_path(spark, "stream-closed")
+    query = start_closed_ranking(
+        _decoded(spark, data_dir, root), f"{root}/ranking", f"{root}/checkpoint", delay, n=n, trigger={"availableNow": True}
+    )
+    query.awaitTermination()
+    finish(query)
+    return closed_windows_table(f"{root}/ranking").read(spark)
+
+
+def stream_top_visited_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most visited cells of every window that closed with a delay of 20 minutes."""
+    return top_visited_closed(spark, data_dir, "20 minutes")
 
 
 # ---------------------------------------------------------------- SQL statements
@@ -251,3 +293,18 @@ LIVE_TOP_VISITED_OVERALL_SQL = (
     "AS rank, location_id, visited_count, start_time, end_time FROM (SELECT * FROM t ORDER BY visited_count DESC, "
     f"start_time, location_id ASC NULLS FIRST LIMIT {TOP_N}) AS x"
 )
+# With all messages in one trigger, exactly the windows that the latest message closes are emitted.
+TOP_VISITED_CLOSED_SQL = (
+    f"SELECT * FROM ({LIVE_TOP_VISITED_SQL}) AS ranked "
+    f"WHERE end_time + INTERVAL 20 MINUTE <= ({_VALID} SELECT max(\"timestamp\") FROM w)"
+)
+POLLUTION_ALERTS_SQL = (
+    _VALID
+    + f", t AS (SELECT location_id, floor(timestep_time / 10) AS s, round(sum({_SCORE}), 4) AS p FROM telemetry_compact "
+    "WHERE location_id IS NOT NULL GROUP BY 1, 2), "
+    "c AS (SELECT location_id, p, count(*) OVER (PARTITION BY location_id ORDER BY p) AS n, "
+    "count(*) OVER (PARTITION BY location_id) AS total FROM t), "
+    "h AS (SELECT location_id, min(p) AS threshold FROM c WHERE 100 * n >= 99 * total GROUP BY location_id), "
+    f"live AS (SELECT location_id, start_time, end_time, round(sum({_SCORE}), 4) AS pollution FROM w GROUP BY 1, 2, 3) "
+    "SELECT location_id, start_time, end_time, pollution, threshold FROM live JOIN h USING (location_id) WHERE pollution > threshold"
+)

@@ -13,7 +13,7 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from citytrace import schemas
 from citytrace.functions.columns import text_to_double, text_to_int, trimmed_text
@@ -21,8 +21,8 @@ from citytrace.session import fresh_path
 
 CORRUPT = "corrupt_record"
 
-#: A message is parsed as the only field of an object, so that text after it is an error.
-_WRAPPED = StructType([StructField("record", schemas.MESSAGE_TEXT), StructField(CORRUPT, StringType())])
+#: A message is parsed as the first of two array items. Only a text that is one whole object leaves this one second and last.
+_END = "end of message 7c1f0b52"
 
 
 def _single_file_glob(path: str) -> str:
@@ -82,21 +82,17 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(
-        F.concat(F.lit('{"record":'), text, F.lit("}")),
-        _WRAPPED,
-        {
-            "mode": "PERMISSIVE",
-            "columnNameOfCorruptRecord": CORRUPT,
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": "false",
-        },
+        F.concat(F.lit("["), text, F.lit(f',{{"vehicle_id":"{_END}"}}]')),
+        ArrayType(schemas.MESSAGE_TEXT),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     # A JSON array, string or number is not a record, even where the parser would accept it.
-    is_object = F.coalesce(F.col("text").rlike(r"^[ \t\r\n]*\{"), F.lit(False))
-    bad = F.col("m").isNull() | F.col("m")[CORRUPT].isNotNull() | F.col("m")["record"].isNull() | ~is_object
+    is_object = F.col("text").rlike(r"^[ \t\r\n]*\{") & ~F.contains("text", F.lit(_END))
+    whole = is_object & (F.size("m") == 2) & F.get("m", F.lit(0)).isNotNull() & (F.get("m", F.lit(1))["vehicle_id"] == _END)
+    bad = ~F.coalesce(whole, F.lit(False))
 
     def field(name: str) -> Column:
-        raw = F.col("m")["record"][name]
+        raw = F.get("m", F.lit(0))[name]
         if name == "timestep_time":
             value = text_to_int(raw)
         elif name in ("vehicle_id", "location_id"):

@@ -29,10 +29,7 @@ from citytrace import schemas
 from citytrace.functions.columns import pollution_score, row_key
 from citytrace.operators import windows as W
 from citytrace.sources.messages import valid_messages
-from citytrace.streaming.tables import VersionedTable
-
-# Result tables write their resolved state as a base every this many micro-batches.
-COMPACT_EVERY = 100
+from citytrace.streaming.tables import HOUR, ResultTable, hour_of
 
 # Arrival order of messages: earliest timestamp, then lowest partition, then lowest offset.
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -47,6 +44,7 @@ def _figure(name: str) -> Column:
         "max_speed": F.max("vehicle_speed"),
         "avg_waiting": F.avg("vehicle_waiting"),
         "pollution": F.sum(pollution_score()),
+        "least_pollution": F.min(pollution_score()),
         "first": F.min_by(F.struct(*[F.col(c) for c in CARRIED]), F.struct(*[F.col(c) for c in ARRIVAL])),
     }
     return exprs[name].alias(name)
@@ -75,8 +73,9 @@ def cell_window_state(
         raise ValueError("clock must be 'record' or 'processing'")
     if watermark:
         rows = rows.withWatermark(time_col, watermark)
-    rows = W.with_time_window(rows, duration, time_col)
-    return rows.groupBy("start_time", "end_time", "location_id").agg(*[_figure(f) for f in figures])
+    # Grouped by the window itself, so that a watermark can remove its state.
+    grouped = rows.groupBy(F.window(time_col, duration).alias("_w"), "location_id").agg(*[_figure(f) for f in figures])
+    return grouped.select(F.col("_w.start").alias("start_time"), F.col("_w.end").alias("end_time"), "location_id", *figures)
 
 
 def _ts(name: str) -> StructField:
@@ -93,7 +92,7 @@ class Output:
     """
 
     figures: list[str] = []
-    table: VersionedTable
+    table: ResultTable
     session = None
 
     def bind(self, session) -> None:
@@ -129,7 +128,7 @@ class Statistics(Output):
     )
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
+        self.table = ResultTable(path, self.SCHEMA, ["location_id", "start_time"])
 
     def write(self, batch, batch_id):
         self.table.write(
@@ -143,7 +142,6 @@ class Statistics(Output):
                 "end_time",
             ),
             batch_id,
-            session=self.session,
         )
 
 
@@ -161,10 +159,10 @@ class Visits(Output):
     )
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
+        self.table = ResultTable(path, self.SCHEMA, ["location_id", "start_time"])
 
     def write(self, batch, batch_id):
-        self.table.write(batch.withColumnRenamed("count", "visited_count"), batch_id, session=self.session)
+        self.table.write(batch.withColumnRenamed("count", "visited_count"), batch_id)
 
 
 class Pollution(Output):
@@ -182,10 +180,10 @@ class Pollution(Output):
     )
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
+        self.table = ResultTable(path, self.SCHEMA, ["location_id", "start_time"])
 
     def write(self, batch, batch_id):
-        self.table.write(batch, batch_id, session=self.session)
+        self.table.write(batch, batch_id)
 
 
 class Flow(Output):
@@ -205,11 +203,11 @@ class Flow(Output):
     )
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, self.SCHEMA, ["partition_key"], compact_every=COMPACT_EVERY)
+        self.table = ResultTable(path, self.SCHEMA, ["partition_key"])
 
     def write(self, batch, batch_id):
         key = row_key(F.col("location_id").alias("cell"), F.unix_micros("start_time").alias("start"))
-        self.table.write(batch.withColumn("partition_key", key), batch_id, session=self.session)
+        self.table.write(batch.withColumn("partition_key", key), batch_id)
 
 
 class ExtremeRecord(Output):
@@ -222,7 +220,7 @@ class ExtremeRecord(Output):
     def __init__(self, path: str, kind: str):
         self.kind = kind
         self.figures = [f"{kind}_speed", "first"]
-        self.table = VersionedTable(path, self.SCHEMA, ["location_id", "start_time"], compact_every=COMPACT_EVERY)
+        self.table = ResultTable(path, self.SCHEMA, ["location_id", "start_time"])
 
     def write(self, batch, batch_id):
         cols = [
@@ -230,68 +228,45 @@ class ExtremeRecord(Output):
             for c in schemas.COMPACT_COLUMNS
             if c != "location_id"
         ]
-        self.table.write(batch.select("start_time", "end_time", *cols, "location_id"), batch_id, session=self.session)
+        self.table.write(batch.select("start_time", "end_time", *cols, "location_id"), batch_id)
 
 
 class TopPerWindow(Output):
     """The ``n`` leading cells of every window by a figure, kept current as windows grow.
 
-    Each batch upserts its changed (cell, window) totals, then re-ranks only
-    the windows the batch touched, from the totals table; a window's ranking
-    replaces its earlier version. Re-ranking from totals stays exact even when
-    a total could shrink. The totals are read only within the batch's window
-    range, which the Parquet scan uses to skip result files of older windows.
+    Each batch upserts its changed (cell, window) totals, then re-ranks the windows
+    it touched, from the totals. These lie apart by hour, and only the folders of the
+    batch's hours are listed and read, however late a message comes.
     """
 
     def __init__(self, path: str, figure: str, value_col: str, n: int = 3, decimals: int | None = None):
         self.figures = [figure]
         self.figure, self.value_col, self.n, self.decimals = figure, value_col, n, decimals
-        vtype = LongType() if figure == "count" else DoubleType()
-        totals = StructType(
-            [
-                _ts("start_time"),
-                _ts("end_time"),
-                StructField("location_id", StringType()),
-                StructField(value_col, vtype),
-            ]
-        )
-        ranks = StructType(
-            [
-                _ts("start_time"),
-                _ts("end_time"),
-                StructField("rank", IntegerType()),
-                StructField("location_id", StringType()),
-                StructField(value_col, vtype),
-            ]
-        )
-        self.totals = VersionedTable(
-            f"{path}/totals", totals, ["location_id", "start_time"], compact_every=COMPACT_EVERY
-        )
-        self.table = VersionedTable(f"{path}/ranking", ranks, ["start_time"], compact_every=COMPACT_EVERY)
+        bounds = [_ts("start_time"), _ts("end_time")]
+        cell = [StructField("location_id", StringType()), StructField(value_col, LongType() if figure == "count" else DoubleType())]
+        self.totals = ResultTable(f"{path}/totals", StructType(bounds + cell), ["location_id", "start_time"], hourly=True)
+        ranks = StructType([*bounds, StructField("rank", IntegerType()), *cell])
+        self.table = ResultTable(f"{path}/ranking", ranks, ["start_time", "rank"])
 
     def write(self, batch, batch_id):
         value = F.col(self.figure)
         if self.decimals is not None:
             value = F.round(value, self.decimals)
-        spark = self._session(batch)
-        rows = batch.select("start_time", "end_time", "location_id", value.alias(self.value_col))
-        self.totals.write(rows, batch_id, session=spark)
-        written = self.totals.batch(spark, batch_id)
-        span = written.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
-        if span.lo is None:
-            return
-        touched = written.select("start_time").distinct()
-        in_span = F.col("start_time").between(F.lit(span.lo), F.lit(span.hi))
-        current = self.totals.read(spark, where=in_span).join(touched, "start_time", "left_semi")
-        self.table.write(W.top_per_window(current, self.value_col, self.n), batch_id, session=spark)
+        self.totals.write(batch.select("start_time", "end_time", "location_id", value.alias(self.value_col)), batch_id)
+        hours = [row.hour for row in batch.select(hour_of("start_time").alias("hour")).distinct().collect()]
+        if hours:
+            totals = self.totals.rows(self._session(batch), *(f"{HOUR}={hour}" for hour in hours))
+            touched = totals.where(F.col("batch_id") == batch_id).select("start_time").distinct()
+            current = self.totals.current(totals.join(touched, "start_time", "left_semi"))
+            self.table.write(W.top_per_window(current, self.value_col, self.n), batch_id)
 
 
 class TopOverall(Output):
-    """The ``n`` busiest (cell, window) pairs so far, as a snapshot replaced every batch.
+    """The ``n`` busiest (cell, window) pairs so far.
 
     Counts only grow, so the new leaders are among the previous leaders and
-    the groups this batch changed; merging those keeps the snapshot exact
-    without rescanning all state.
+    the groups this batch changed; merging those keeps the ranking exact
+    without reading anything but the previous batch's folder.
     """
 
     figures = ["count"]
@@ -307,19 +282,50 @@ class TopOverall(Output):
 
     def __init__(self, path: str, n: int = 3):
         self.n = n
-        self.table = VersionedTable(path, self.SCHEMA, compact_every=COMPACT_EVERY)
+        self.table = ResultTable(path, self.SCHEMA, ["rank"])
 
     def write(self, batch, batch_id):
-        spark = self._session(batch)
         changed = batch.select("start_time", "end_time", "location_id", F.col("count").alias("visited_count"))
         # The previous leaders are at most n rows; they join the batch's session as literal rows.
-        leaders = self.table.read(spark, before=batch_id).select(*changed.columns).collect()
+        leaders = self.table.rows(self._session(batch), f"batch_id={batch_id - 1}").select(*changed.columns).collect()
         previous = batch.sparkSession.createDataFrame(leaders, changed.schema)
         same = (previous["start_time"] == changed["start_time"]) & previous["location_id"].eqNullSafe(
             changed["location_id"]
         )
         kept = previous.join(changed, same, "left_anti")
-        self.table.write(W.top_overall(changed.unionByName(kept), "visited_count", self.n), batch_id, session=spark)
+        self.table.write(W.top_overall(changed.unionByName(kept), "visited_count", self.n), batch_id)
+
+
+class Alerts(Output):
+    """(Cell, window) pairs whose pollution is above the cell's threshold.
+
+    ``thresholds`` is a Parquet table of ``location_id`` and ``threshold``; cells without one
+    give no alerts. A total that falls back (only negative measures do that) is
+    stored again, and so takes its alert back.
+    """
+
+    figures = ["pollution", "least_pollution"]
+    SCHEMA = StructType(
+        [
+            StructField("location_id", StringType()),
+            _ts("start_time"),
+            _ts("end_time"),
+            StructField("pollution", DoubleType()),
+            StructField("threshold", DoubleType()),
+        ]
+    )
+
+    def __init__(self, path: str, thresholds: str, decimals: int = 4):
+        self.thresholds, self.decimals = thresholds, decimals
+        self.table = ResultTable(path, self.SCHEMA, ["location_id", "start_time"])
+
+    def write(self, batch, batch_id):
+        usual = batch.sparkSession.read.schema("location_id string, threshold double").parquet(self.thresholds)
+        found = batch.withColumn("pollution", F.round("pollution", self.decimals)).join(usual, "location_id")
+        self.table.write(found.where("pollution > threshold or least_pollution < 0"), batch_id)
+
+    def read(self, spark):
+        return self.table.read(spark).where("pollution > threshold")
 
 
 class Console(Output):

@@ -1,53 +1,55 @@
-"""Rankings of closed windows with bounded state.
-
-With a watermark, a live ranking can be emitted once per window, when the
-window closes, instead of being re-ranked on every update: a first streaming
-aggregation keeps the per-(window, cell) figure, a second one collects the
-window's cells (at most one entry per grid cell) and keeps the leading ``n``.
-Both states are dropped once the watermark passes the window, so state stays
-bounded on an endless stream. Messages later than the watermark are left out,
-which is the price of bounded state.
+"""Rankings of closed windows, each emitted once, with bounded state.
+
+With a watermark, the counts of a window's cells leave the streaming state
+together, in the micro-batch that closes the window. That batch holds all of them, so they are
+ranked right there and never again. Messages later than the watermark are left
+out, which is the price of bounded state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+
+from citytrace.operators.windows import top_per_window
+from citytrace.streaming.cells import cell_window_state
+from citytrace.streaming.tables import ResultTable
+
 
-from citytrace.functions.columns import pollution_score
-from citytrace.sources.messages import valid_messages
+def closed_windows_table(path: str, figure: str = "count") -> ResultTable:
+    """The table of closed windows' rankings: ``start_time, end_time, rank, location_id`` and the figure."""
+    names = {"start_time": TimestampType(), "end_time": TimestampType(), "rank": IntegerType(), "location_id": StringType()}
+    names[figure] = LongType() if figure == "count" else DoubleType()
+    return ResultTable(path, StructType([StructField(name, kind) for name, kind in names.items()]))
 
 
-def closed_window_ranking(
+def start_closed_ranking(
     decoded: DataFrame,
-    watermark: str,
+    path: str,
+    checkpoint: str,
+    delay: str,
     figure: str = "count",
     n: int = 3,
     duration: str = "10 seconds",
     decimals: int | None = None,
-) -> DataFrame:
-    """Append-mode stream of ``start_time, end_time, rank, location_id, <figure>`` per closed window.
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Write the ``n`` leading cells of each window to :func:`closed_windows_table` once the window is closed.
 
-    Messages later than ``watermark`` are left out. ``figure`` is ``count`` (messages per cell) or ``pollution`` (total
-    score). Equal values go to the smaller cell, a NULL cell first.
+    A window closes when a message stamped ``delay`` after its end, or later, has been received. ``figure``
+    is ``count`` (messages per cell) or ``pollution`` (total score). Equal values go to the smaller cell, a NULL cell first.
     """
-    value = {"count": F.count(F.lit(1)), "pollution": F.sum(pollution_score())}[figure]
-    rows = valid_messages(decoded).withWatermark("timestamp", watermark)
-    per_cell = rows.groupBy(F.window("timestamp", duration).alias("window"), "location_id").agg(value.alias("v"))
+    table = closed_windows_table(path, figure)
+    closed = cell_window_state(decoded, [figure], duration, watermark=delay)
     if decimals is not None:
-        per_cell = per_cell.withColumn("v", F.round("v", decimals))
-    # Sorting (-value, cell) ascending puts the largest value first and, among
-    # equal values, the NULL cell and then the smaller cell.
-    entry = F.struct((-F.col("v")).alias("k"), F.col("location_id"), F.col("v"))
-    per_window = per_cell.groupBy("window").agg(F.sort_array(F.collect_list(entry)).alias("cells"))
-    return per_window.select(
-        F.col("window.start").alias("start_time"),
-        F.col("window.end").alias("end_time"),
-        F.posexplode(F.slice("cells", 1, n)).alias("pos", "cell"),
-    ).select(
-        "start_time",
-        "end_time",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("cell.location_id").alias("location_id"),
-        F.col("cell.v").alias(figure),
-    )
+        closed = closed.withColumn(figure, F.round(figure, decimals))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        table.write(top_per_window(batch, figure, n), batch_id)
+
+    writer = closed.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(rank)
+    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
+    return (writer.queryName(name) if name else writer).start()

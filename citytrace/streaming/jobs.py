@@ -1,10 +1,10 @@
 """Starting and draining live jobs.
 
-A job is one streaming query over a message source: decode, aggregate per
-(window, cell) and fan each micro-batch out to its result tables. A second
-query on the same source keeps undecodable messages in a quarantine table.
-Each query has its own checkpoint, so a restart resumes from the last
-committed batch and neither loses nor double-counts messages.
+The first query of a job reads and parses the source once, and writes decoded and
+undecodable messages apart into one table. A second one follows that table: it
+aggregates the decoded messages per (window, cell) and fans each micro-batch out to the
+result tables. Each query has its own checkpoint, so a restart resumes from the
+last committed batch and neither loses nor double-counts messages.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from pyspark.util import inheritable_thread_target
 
 from citytrace import schemas
@@ -37,23 +37,64 @@ def job_session(spark: SparkSession, state_partitions: int | None = None) -> Spa
     return own
 
 
+def _decoded_schema() -> StructType:
+    envelope = [StructField(n, schemas.MESSAGE[n].dataType) for n in ("partition", "offset", "timestamp")]
+    fields = [StructField(f.name, f.dataType) for f in schemas.COMPACT.fields]
+    return StructType(envelope + fields + [StructField(CORRUPT, StringType()), StructField("decoded", BooleanType())])
+
+
+class DecodedMessages:
+    """A table of the messages received so far, in two parts: ``decoded=true``, and the quarantine ``decoded=false``.
+
+    A streaming query appends to it exactly once for each message; others follow it.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def start(self, messages: DataFrame, checkpoint: str, trigger: dict, name: str | None = None) -> StreamingQuery:
+        """Start decoding a message source into this table."""
+        writer = decode_messages(messages).writeStream.outputMode("append").format("parquet").partitionBy("decoded")
+        writer = writer.option("path", self.path).option("checkpointLocation", checkpoint).trigger(**trigger)
+        return (writer.queryName(name) if name else writer).start()
+
+    def follow(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream; decoding must have been started."""
+        return spark.readStream.schema(_decoded_schema()).parquet(self.path)
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """The undecodable messages with their text."""
+        return quarantined_messages(spark.read.schema(_decoded_schema()).parquet(self.path))
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Wait until each query, in this order, has processed what is available; then stop it and report its failure."""
+    for query in queries:
+        if query.isActive:
+            query.processAllAvailable()
+        query.stop()
+        if query.exception() is not None:
+            raise query.exception()
+
+
 @dataclass
 class CellJob:
-    """A live per-cell job: its outputs, checkpoint folder and quarantine folder."""
+    """A live per-cell job: its outputs, its checkpoint folder and the folder of its decoded messages.
+
+    Without ``messages``, undecodable messages are left out and nothing but the outputs is kept.
+    """
 
     outputs: dict[str, Output]
     checkpoint: str
-    quarantine: str | None = None
+    messages: str | None = None
     duration: str = "10 seconds"
     watermark: str | None = None
     clock: str = "record"
     queries: list[StreamingQuery] = field(default_factory=list)
 
-    def quarantine_schema(self) -> StructType:
-        """Schema of the quarantine table: envelope columns, decoded (all NULL) fields, message text."""
-        envelope = [StructField(n, schemas.MESSAGE[n].dataType) for n in ("partition", "offset", "timestamp")]
-        decoded = [StructField(f.name, f.dataType) for f in schemas.COMPACT.fields]
-        return StructType(envelope + decoded + [StructField(CORRUPT, StringType())])
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """The undecodable messages with their text."""
+        return DecodedMessages(self.messages).quarantined(spark)
 
     def figures(self) -> list[str]:
         """The figures the attached outputs need, each computed once."""
@@ -63,9 +104,17 @@ class CellJob:
         return wanted
 
     def start(self, messages: DataFrame, trigger: dict | None = None, name: str = "cells") -> list[StreamingQuery]:
-        """Start the aggregation (and quarantine) queries on a streaming message source."""
+        """Start the job's queries on a streaming message source, by default on a 10-second trigger."""
         trigger = trigger or {"processingTime": "10 seconds"}
-        decoded = decode_messages(messages)
+        self.queries = []
+        if self.messages:
+            table = DecodedMessages(self.messages)
+            self.queries.append(table.start(messages, f"{self.checkpoint}/{name}-messages", trigger, f"{name}-messages"))
+            if "availableNow" in trigger:
+                self.queries[0].awaitTermination()
+            decoded = table.follow(messages.sparkSession)
+        else:
+            decoded = decode_messages(messages)
         state = cell_window_state(decoded, self.figures(), self.duration, self.watermark, self.clock)
 
         outputs = list(self.outputs.values())
@@ -98,35 +147,15 @@ class CellJob:
             .trigger(**trigger)
             .foreachBatch(fan_out)
         )
-        self.queries = [writer.start()]
-        if self.quarantine:
-            bad = (
-                quarantined_messages(decoded)
-                .writeStream.outputMode("append")
-                .format("parquet")
-                .option("path", self.quarantine)
-                .option("checkpointLocation", f"{self.checkpoint}/{name}-quarantine")
-                .trigger(**trigger)
-                .start()
-            )
-            self.queries.append(bad)
+        self.queries.append(writer.start())
         return self.queries
 
     def drain(self) -> None:
         """Wait until every started query has processed all available input, then stop it."""
-        for q in self.queries:
-            if q.isActive:
-                q.processAllAvailable()
-            q.stop()
-            exc = q.exception()
-            if exc is not None:
-                raise exc
+        finish(*self.queries)
 
     def run_available(self, messages: DataFrame, name: str = "cells") -> None:
         """Process everything available now and stop (a catch-up run)."""
-        self.start(messages, trigger={"availableNow": True}, name=name)
-        for q in self.queries:
-            q.awaitTermination()
-            exc = q.exception()
-            if exc is not None:
-                raise exc
+        for query in self.start(messages, trigger={"availableNow": True}, name=name):
+            query.awaitTermination()
+        finish(*self.queries)

@@ -1,96 +1,92 @@
-"""Live scoring: every decodable message gets the saved classifier's prediction
-and is published as a time-series point.
+"""Live scoring: every decodable message gets the saved classifier's prediction.
 
-Scoring is stateless; each micro-batch is scored and written to a points
-table partition of its own, so a retried batch rewrites the same points.
-Each point is also rendered in line protocol (measurement, cell tag, ten
-measures, integer prediction, nanosecond time) for time-series databases.
+Scoring is stateless. Each micro-batch is written by the executors as a partition
+of its own, which a retry replaces, so no message is lost or repeated. Scored
+messages go to a table, or as plain-text points in line protocol to files that
+time-series databases read.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from citytrace import schemas
 from citytrace.ml.classifier import score
-from citytrace.sources.messages import decode_messages, valid_messages
-from citytrace.streaming.tables import VersionedTable
+from citytrace.sources.messages import valid_messages
+from citytrace.streaming.tables import BATCH, ResultTable
 
 MEASURES = [c for c in schemas.COMPACT_COLUMNS if c not in ("vehicle_id", "location_id")]
 POINT_COLUMNS = ["partition", "offset"] + [c for c in schemas.COMPACT_COLUMNS if c != "vehicle_id"] + ["prediction"]
 
 
-def _escape_tag(c: Column) -> Column:
-    return F.regexp_replace(c, r"([ ,=\\])", r"\\$1")
+def _quoted(c: Column) -> Column:
+    """A text field: in double quotes, with inner ones and backslashes escaped, and on one line."""
+    return F.concat(F.lit('"'), F.regexp_replace(F.translate(c, "\r\n", "  "), r'(["\\])', r"\\$1"), F.lit('"'))
 
 
-def line_protocol(
-    measurement: str = "vehicle_pollution",
-    fields: list[str] | None = None,
-    tags: tuple[str, ...] = ("location_id",),
-    time_col: str = "timestamp",
-    integer_fields: tuple[str, ...] = ("prediction",),
-) -> Column:
-    """One time-series point per row: measurement, tags, fields and a nanosecond time.
-
-    NULL fields are left out of the point; a NULL tag is written as ``none``.
-    Integer fields carry the ``i`` suffix.
+def line_protocol(measurement: str = "vehicle_pollution", tags: tuple[str, ...] = ("partition", "offset"), time_col: str = "timestamp") -> Column:
+    """One time-series point per scored row: measurement and tags, fields, and a nanosecond time.
+
+    NULL fields are left out. A point never holds a line break; one inside a cell's name becomes a space.
     """
-    fields = fields if fields is not None else MEASURES
-    head = F.concat(
-        F.lit(measurement),
-        *[F.concat(F.lit(f",{t}="), F.coalesce(_escape_tag(F.col(t).cast("string")), F.lit("none"))) for t in tags],
-    )
-    parts = [F.when(F.col(m).isNotNull(), F.concat(F.lit(m + "="), F.col(m).cast("string"))) for m in fields]
-    parts += [
-        F.when(F.col(m).isNotNull(), F.concat(F.lit(m + "="), F.col(m).cast("string"), F.lit("i")))
-        for m in integer_fields
-    ]
-    nanos = (F.unix_micros(F.col(time_col)) * F.lit(1000)).cast("string")
-    return F.concat_ws(" ", head, F.concat_ws(",", *parts), nanos)
-
-
-def to_points(df: DataFrame, measurement: str = "vehicle_pollution", **kwargs) -> DataFrame:
-    """Add a ``line`` column holding each row as a time-series point (see :func:`line_protocol`)."""
-    return df.withColumn("line", line_protocol(measurement, **kwargs))
-
-
-def points_table(path: str) -> VersionedTable:
-    """The append table of scored points, with their line-protocol text."""
-    schema = StructType(
-        [StructField("partition", schemas.MESSAGE["partition"].dataType), StructField("offset", LongType())]
-        + [StructField(f.name, f.dataType) for f in schemas.COMPACT.fields if f.name != "vehicle_id"]
-        + [StructField("prediction", schemas.LABELLED["pollution_index"].dataType), StructField("line", StringType())]
-    )
-    return VersionedTable(path, schema, append=True)
+    head = F.concat(F.lit(measurement), *(F.concat(F.lit(f",{tag}="), F.col(tag).cast("string")) for tag in tags))
+    values = {"location_id": _quoted(F.col("location_id"))} | {name: F.col(name).cast("string") for name in MEASURES}
+    values["prediction"] = F.concat(F.col("prediction").cast("string"), F.lit("i"))
+    fields = F.concat_ws(",", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+    return F.concat_ws(" ", head, fields, (F.unix_micros(F.col(time_col)) * F.lit(1000)).cast("string"))
+
+
+def points_table(path: str) -> ResultTable:
+    """The table of scored messages."""
+    kinds = {f.name: f.dataType for f in schemas.COMPACT.fields} | {"partition": schemas.MESSAGE["partition"].dataType, "offset": LongType()}
+    kinds["prediction"] = schemas.LABELLED["pollution_index"].dataType
+    return ResultTable(path, StructType([StructField(name, kinds[name]) for name in POINT_COLUMNS]))
+
+
+def _start(rows: DataFrame, write, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
+    return (writer.queryName(name) if name else writer).start()
 
 
 def start_scoring(
-    messages: DataFrame,
+    decoded: DataFrame, model: PipelineModel, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
+    """Score decoded messages into :func:`points_table`, by default on a 10-second trigger."""
+    return _start(score(model, valid_messages(decoded)), points_table(path).write, checkpoint, trigger, name)
+
+
+def start_publishing(
+    decoded: DataFrame,
     model: PipelineModel,
-    points_path: str,
+    path: str,
     checkpoint: str,
+    measurement: str = "vehicle_pollution",
+    console_rows: int = 20,
     trigger: dict | None = None,
-    name: str = "scoring",
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Score a message stream and write one point per decodable message (10-second trigger by default)."""
-    table = points_table(points_path)
-    decoded = valid_messages(decode_messages(messages))
-    # Messages of one cell may share a time; partition and offset keep their points apart.
-    scored = to_points(score(model, decoded), tags=("location_id", "partition", "offset"))
+    """Score decoded messages and write them as plain text, one point per line; print the first rows of each batch.
+
+    The files of a micro-batch lie in the folder ``batch_id=N`` below ``path``, which appears when they are complete.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-
-    return (
-        scored.writeStream.outputMode("append")
-        .queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .foreachBatch(write)
-        .start()
-    )
+        lines = batch.select(line_protocol(measurement).alias("line"), F.lit(batch_id).alias(BATCH))
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).text(path)
+        if console_rows:
+            print(f"batch {batch_id}")
+            batch.select(*POINT_COLUMNS).show(console_rows, truncate=False)
+
+    return _start(score(model, valid_messages(decoded)), write, checkpoint, trigger, name)
+
+
+def read_points(spark: SparkSession, path: str) -> DataFrame:
+    """Published points with the ``partition`` and ``offset`` that their tags name."""
+    lines = spark.read.schema("value string").text(path)
+    tag = lambda name, kind: F.regexp_extract("value", f"^[^ ]*,{name}=([0-9-]+)", 1).cast(kind).alias(name)
+    return lines.select(tag("partition", "int"), tag("offset", "bigint"), F.col("value").alias("line"))

@@ -1,8 +1,7 @@
 """Attach any streaming DataFrame to a result table or an external store.
 
 ``write_table`` starts a micro-batch query that hands every batch to a
-:class:`~citytrace.streaming.tables.VersionedTable` (idempotent upsert,
-ranking replacement or snapshot) or to any Spark data source given by format
+:class:`~citytrace.streaming.tables.ResultTable` (the latest row of a key wins) or to any Spark data source given by format
 and options, such as a wide-column store whose inserts are upserts by primary
 key. Each query has its own checkpoint, so a restart resumes after the last
 committed batch.
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from citytrace.functions.columns import with_row_key
-from citytrace.streaming.tables import VersionedTable
+from citytrace.streaming.tables import ResultTable
 
 
 @dataclass
@@ -35,7 +34,7 @@ class ExternalTable:
 
 def write_table(
     stream: DataFrame,
-    target: VersionedTable | ExternalTable,
+    target: ResultTable | ExternalTable,
     checkpoint: str,
     mode: str = "update",
     trigger: dict | None = None,

@@ -1,145 +1,61 @@
-"""Idempotent result tables for micro-batch sinks.
+"""Result tables that micro-batches write to.
 
-Parquet has no upsert, so a result table is a folder with one partition per
-micro-batch (``batch_id=N``). A retried batch finds its partition already
-committed and adds nothing; an unfinished attempt is replaced within its own
-partition only. Readers resolve the current state: for every key group, the
-rows of the latest batch that wrote that group. With the group being a row
-key this is an upsert ("latest value wins"); with the group being a window it
-replaces a window's whole ranking; with no group it is a snapshot of the
-latest batch. An append table keeps every batch.
-
-A long-running job adds a partition per trigger. Every ``compact_every``
-batches the resolved state is written once as a base (``<path>.base/upto=N``);
-readers then read the latest base plus only the batch partitions after it,
-which partition pruning skips at the directory level. Nothing is deleted:
-superseded partitions stay until an operator's retention policy removes them.
+Each micro-batch is a partition (``batch_id=N``) of a Parquet table, written by
+Spark's dynamic partition overwrite: a partition appears when its batch is
+complete, and a retried batch replaces its own. The current row of a key is the
+one of its latest batch. Where a table format with upserts is installed, write
+there instead (see :mod:`citytrace.streaming.sinks`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-BATCH = "batch_id"
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-class VersionedTable:
-    """A result table written one micro-batch partition at a time."""
-
-    def __init__(
-        self,
-        path: str,
-        schema: StructType,
-        group: list[str] | None = None,
-        append: bool = False,
-        compact_every: int | None = None,
-    ):
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.group = list(group or [])
-        self.append = append
-        self.compact_every = None if append else compact_every
-
-    @property
-    def base_path(self) -> str:
-        """Folder of the compacted bases, next to the table."""
-        return f"{self.path}.base"
-
-    def write(self, rows: DataFrame, batch_id: int, session: SparkSession | None = None) -> None:
-        """Store ``rows`` as batch ``batch_id``, then compact if this batch completes a period.
-
-        A batch that was already committed (a retry after a failure further
-        on) is left as it is: a micro-batch recomputes to the same rows.
-        Compaction reads through ``session`` when given.
-        """
-        spark = session or rows.sparkSession
-        target = f"{self.path}/{BATCH}={batch_id}"
-        if not _exists(spark, f"{target}/_SUCCESS"):
-            rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(spark, batch_id)
-
-    def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the state resolved up to batch ``upto`` as a new base (once)."""
-        target = f"{self.base_path}/upto={upto}"
-        if _exists(spark, f"{target}/_SUCCESS"):
-            return
-        state = self._resolve(self._rows(spark, upto_inclusive=upto), keep_batch=True)
-        state.write.mode("overwrite").parquet(target)
-
-    def _latest_base(self, spark: SparkSession, upto_inclusive: int | None = None) -> int | None:
-        if not self.compact_every or not _exists(spark, self.base_path):
-            return None
-        p, fs = _fs_path(spark, self.base_path)
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                n = int(name.split("=", 1)[1])
-                if upto_inclusive is None or n <= upto_inclusive:
-                    found.append(n)
-        return max(found) if found else None
-
-    def _full_schema(self) -> StructType:
-        return StructType(self.schema.fields + [StructField(BATCH, IntegerType())])
-
-    def _rows(self, spark: SparkSession, upto_inclusive: int | None = None) -> DataFrame:
-        """Base rows (if any) and the batch rows after the base, with their ``batch_id``."""
-        if not _exists(spark, self.path):
-            empty = StructType(self.schema.fields + [StructField(BATCH, LongType())])
-            return spark.createDataFrame([], empty)
-        rows = spark.read.schema(self._full_schema()).parquet(self.path).withColumn(BATCH, F.col(BATCH).cast("bigint"))
-        if upto_inclusive is not None:
-            rows = rows.filter(F.col(BATCH) <= F.lit(upto_inclusive))
-        base = self._latest_base(spark, upto_inclusive)
-        if base is None:
-            return rows
-        base_rows = spark.read.schema(
-            StructType(self.schema.fields + [StructField(BATCH, LongType())])
-        ).parquet(f"{self.base_path}/upto={base}")
-        return base_rows.unionByName(rows.filter(F.col(BATCH) > F.lit(base)))
-
-    def _resolve(self, rows: DataFrame, keep_batch: bool = False) -> DataFrame:
-        if self.append:
-            pass
-        elif self.group:
-            latest = F.max(BATCH).over(Window.partitionBy(*self.group))
-            rows = rows.withColumn("_latest", latest).filter(F.col(BATCH) == F.col("_latest")).drop("_latest")
-        else:
-            last = rows.agg(F.max(BATCH).alias("_latest"))
-            rows = rows.join(F.broadcast(last), F.col(BATCH) == F.col("_latest")).drop("_latest")
-        return rows if keep_batch else rows.drop(BATCH)
-
-    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows stored for one batch (read from its partition only)."""
-        return self.history(spark).filter(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
-
-    def history(self, spark: SparkSession) -> DataFrame:
-        """Every stored batch partition, with its ``batch_id`` (bases not included)."""
-        if not _exists(spark, self.path):
-            return spark.createDataFrame([], StructType(self.schema.fields + [StructField(BATCH, LongType())]))
-        return spark.read.schema(self._full_schema()).parquet(self.path).withColumn(BATCH, F.col(BATCH).cast("bigint"))
-
-    def read(self, spark: SparkSession, before: int | None = None, where=None) -> DataFrame:
-        """Current content: for every group, the rows of its latest batch (optionally before a batch).
-
-        ``where`` (a Column on group columns) is applied before resolving, so
-        it reaches the Parquet scan and skips files outside its range.
-        """
-        rows = self._rows(spark, upto_inclusive=None if before is None else before - 1)
-        if where is not None:
-            rows = rows.filter(where)
-        return self._resolve(rows)
+from pyspark.sql.types import LongType, StructField, StructType
+
+BATCH, HOUR = "batch_id", "hour"
+
+
+def hour_of(time: str) -> Column:
+    """Whole hours since the epoch."""
+    return F.floor(F.unix_seconds(F.col(time)) / 3600).cast("bigint")
+
+
+class ResultTable:
+    """Rows by micro-batch; with a ``key``, the latest batch wins. With ``hourly``, rows lie apart by the hour of ``start_time``."""
+
+    def __init__(self, path: str, schema: StructType, key: list[str] | None = None, hourly: bool = False):
+        self.path, self.schema, self.key = path.rstrip("/"), schema, key
+        self.parts = [HOUR, BATCH] if hourly else [BATCH]
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as batch ``batch_id``."""
+        rows = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH))
+        if HOUR in self.parts:
+            rows = rows.withColumn(HOUR, hour_of("start_time"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.parts).parquet(self.path)
+
+    def rows(self, spark: SparkSession, *folders: str) -> DataFrame:
+        """All stored rows with their ``batch_id``, or those in some of the table's folders, such as ``batch_id=3``."""
+        schema = StructType(self.schema.fields + [StructField(name, LongType()) for name in self.parts])
+        reader = spark.read.schema(schema).option("basePath", self.path)
+        try:
+            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders or [""]))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)  # no batch has had rows yet
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Of ``rows``, the latest of each key."""
+        if not self.key:
+            return rows.select(*self.schema.names)
+        values = [name for name in self.schema.names if name not in self.key]
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), BATCH).alias("_latest"))
+        return latest.select(*(F.col(name) if name in self.key else F.col("_latest")[name].alias(name) for name in self.schema.names))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's current content."""
+        return self.current(self.rows(spark))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citytrace.ml import features as FT
 from citytrace.plans import models as MD
 from citytrace.sources.telemetry import read_labelled
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_root
 
 CASES = [
     (MD.cell_index, MD.CELL_INDEX_SQL),
@@ -57,12 +57,13 @@ def test_metrics_fixture(spark):
     assert none.precision is None and none.recall == 0.0
 
 
-def test_train_evaluate_and_score(spark, sf001):
-    model_path = MD.default_model_path(spark, sf001) + "-test"
+def test_train_evaluate_and_score(spark, sf001, tmp_path):
+    model_path = str(tmp_path)
     r = MD.train_pollution_classifier(spark, sf001, model_path).first()
     assert r.tn + r.fp + r.fn + r.tp == r.test_rows
     kept = FT.complete_rows(spark.read.parquet(f"{sf001}/telemetry_labelled.parquet")).count()
     assert r.train_rows + r.test_rows == kept
+    assert r.accuracy > max(r.tn + r.fp, r.fn + r.tp) / r.test_rows
     ev = MD.evaluate_saved_model(spark, sf001, model_path).first()
     total = spark.read.parquet(f"{sf001}/telemetry_labelled.parquet").count()
     assert ev.tn + ev.fp + ev.fn + ev.tp == total
@@ -80,7 +81,7 @@ def test_train_evaluate_and_score(spark, sf001):
 
 
 def test_three_class_laws(spark, sf001):
-    rows = MD.train_three_class_classifier(spark, sf001, MD.default_model_path(spark, sf001, "ovr") + "-test").collect()
+    rows = MD.train_three_class_classifier(spark, sf001).collect()
     assert len(rows) == 9 and {(r.label, r.prediction) for r in rows} == {(a, p) for a in range(3) for p in range(3)}
     test_rows = sum(r["count"] for r in rows)
     kept = FT.complete_rows(spark.read.parquet(f"{sf001}/telemetry_labelled.parquet")).count()
@@ -110,7 +111,7 @@ def test_scoring_unseen_cells_and_null_fields(spark, sf001):
     from citytrace import schemas
     from citytrace.ml import classifier as C
 
-    model = C.load_model(MD.ensure_model(spark, sf001))
+    model = MD.saved_classifier(spark, sf001)
     # Made-up rows: a cell the model never saw, a NULL cell, and every measure NULL.
     rows = [
         (10, "vehX", 30.0, 21.9, 43.3, 1.0, 3000.0, 0.1, 0.01, 60.0, 0.0, "99_99", 1),
@@ -143,12 +144,10 @@ def test_read_with_inference(spark, tmp_path):
     assert dict(inferred.dtypes) == {"vehicle_speed": "double", "vehicle_id": "string"}
 
 
-def test_model_replacement_rules(spark, sf001, tmp_path):
-    path = str(tmp_path / "model")
-    MD.train_pollution_classifier(spark, sf001, path).collect()
-    with pytest.raises(Exception):
-        MD.train_pollution_classifier(spark, sf001, path).collect()
-    MD.train_pollution_classifier(spark, sf001, path, overwrite=True).collect()
+def test_test_part_of_a_large_table_is_three_tenths(spark):
+    labelled = FT.complete_rows(read_labelled(spark, f"{data_root()}/sf0.1"))
+    share = labelled.select(F.avg((FT.row_draw(labelled, MD.SEED) >= 0.7).cast("int"))).first()[0]
+    assert labelled.count() > 10_000 and abs(share - 0.3) < 0.02
 
 
 def test_hold_out_does_not_depend_on_file_splits(spark, sf001):
@@ -157,7 +156,7 @@ def test_hold_out_does_not_depend_on_file_splits(spark, sf001):
     assert sides[0] == sides[1]
 
 
-def test_a_given_path_must_hold_a_model(spark, sf001, tmp_path):
+def test_a_given_store_must_hold_a_model(spark, sf001, tmp_path):
     for job in (MD.evaluate_saved_model, MD.batch_score):
         with pytest.raises(FileNotFoundError):
             job(spark, sf001, str(tmp_path / "none"))

@@ -184,9 +184,12 @@ def test_speed_stats_and_flow(windowed):
 
 
 def test_time_series_points(spark):
-    from citytrace.streaming.scoring import to_points
-
-    df = spark.createDataFrame([("1 1", 2.5, None, 1, 0)], "location_id string, vehicle_speed double, vehicle_x double, prediction int, t long")
-    df = df.withColumn("timestamp", F.timestamp_seconds("t"))
-    line = to_points(df, fields=["vehicle_speed", "vehicle_x"]).first().line
-    assert line == "vehicle_pollution,location_id=1\\ 1 vehicle_speed=2.5,prediction=1i 0"
+    from citytrace import schemas
+    from citytrace.streaming.scoring import line_protocol
+
+    # A cell name made up for the test: quotes, a backslash and line breaks.
+    row = dict.fromkeys(schemas.COMPACT.names) | {"timestep_time": 7, "vehicle_speed": 2.5e-7, "vehicle_x": 1e12, "location_id": 'a "b"\\\r\nc'}
+    df = spark.createDataFrame([tuple(row.values())], schemas.COMPACT).withColumn("timestamp", F.timestamp_micros(F.lit(1500001)))
+    df = df.withColumn("partition", F.lit(3)).withColumn("offset", F.lit(12)).withColumn("prediction", F.lit(1))
+    line = df.select(line_protocol("pollution")).first()[0]
+    assert line == 'pollution,partition=3,offset=12 location_id="a \\"b\\"\\\\  c",timestep_time=7,vehicle_speed=2.5E-7,vehicle_x=1.0E12,prediction=1i 1500001000'

@@ -150,3 +150,16 @@ def test_only_whole_json_objects_are_records(spark):
     decoded = M.decode_messages(rows, keep=("value",))
     assert {r.value and bytes(r.value).decode(): r.decoded for r in decoded.collect() if r.value} == {t: ok for t, ok in texts.items() if t}
     assert M.valid_messages(decoded).count() == 2 and M.quarantined_messages(decoded).count() == 6
+
+
+def test_text_that_closes_or_extends_its_record_is_quarantined(spark):
+    # Messages made up for the test.
+    end = M._END
+    speed = '{"vehicle_speed":"1.5"}'
+    bad = [speed + rest for rest in ("}", "} junk", ', "z": 1', ', "record": {"vehicle_speed":"9"}', "]", "] junk", "," + speed, f',{{"vehicle_id":"{end}"}}]', ",", "\n" + speed)]
+    good = [speed, f" \n{speed}\t", '{"vehicle_speed":1.5, "record": {"a": [1, "]"]}}']
+    rows = [(0, i, text.encode()) for i, text in enumerate(bad + good)]
+    messages = spark.createDataFrame(rows, "partition int, offset long, value binary").withColumn("timestamp", F.lit("2026-05-04").cast("timestamp"))
+    found = M.decode_messages(messages).orderBy("offset").collect()
+    assert [row.corrupt_record for row in found] == bad + [None] * len(good)
+    assert [row.vehicle_speed for row in found] == [None] * len(bad) + [1.5] * len(good)

@@ -19,6 +19,8 @@ CASES = [
     (S.stream_top_visited, S.LIVE_TOP_VISITED_SQL),
     (S.stream_top_polluted, S.LIVE_TOP_POLLUTED_SQL),
     (S.stream_top_visited_overall, S.LIVE_TOP_VISITED_OVERALL_SQL),
+    (S.stream_pollution_alerts, S.POLLUTION_ALERTS_SQL),
+    (S.stream_top_visited_closed, S.TOP_VISITED_CLOSED_SQL),
 ]
 
 
@@ -49,13 +51,10 @@ def _split_log(spark, data_dir, folder, files, order=("offset", "partition")):
     return names
 
 
-def test_many_batches_and_restart(spark, odd, tmp_path, monkeypatch):
+def test_many_batches_and_restart(spark, odd, tmp_path):
     from citytrace.sources.messages import read_messages
-    from citytrace.streaming import cells as CE
     from citytrace.streaming.jobs import CellJob
 
-    monkeypatch.setattr(CE, "COMPACT_EVERY", 2)
-
     whole = tmp_path / "whole"
     names = _split_log(spark, odd, str(whole), 6)
     landing = tmp_path / "landing"
@@ -87,9 +86,50 @@ def test_many_batches_and_restart(spark, odd, tmp_path, monkeypatch):
     assert_same_rows(out["visits_snapshot"].read(spark), S.LIVE_TOP_VISITED_OVERALL_SQL, odd)
     flow = out["avg_data"].read(spark)
     assert flow.count() == flow.select("partition_key").distinct().count()
-    batches = out["statistics"].table.history(spark).select("batch_id").distinct().count()
+    batches = out["statistics"].table.rows(spark).select("batch_id").distinct().count()
     assert batches == 6
-    assert (tmp_path / "job" / "statistics.base" / "upto=4" / "_SUCCESS").exists()
+
+
+def test_restart_between_decoding_and_aggregating(spark, odd, tmp_path):
+    from citytrace.sources.messages import read_messages
+    from citytrace.streaming import cells as CE
+    from citytrace.streaming.jobs import CellJob, DecodedMessages
+
+    whole, landing, root = tmp_path / "whole", tmp_path / "landing", str(tmp_path / "job")
+    names = _split_log(spark, odd, str(whole), 4)
+    landing.mkdir()
+    source = lambda: read_messages(spark, str(landing), streaming=True, max_files_per_trigger=1)
+    job = CellJob({"visits": CE.Visits(f"{root}/visits")}, checkpoint=f"{root}/ck", messages=f"{root}/messages")
+    for part in (names[:2], names[2:]):
+        for name in part:
+            (landing / name).write_bytes((whole / name).read_bytes())
+        # Decoding ends before the aggregation has seen anything.
+        DecodedMessages(job.messages).start(source(), f"{root}/ck/cells-messages", {"availableNow": True}).awaitTermination()
+        job.run_available(source())
+    assert_same_rows(job.outputs["visits"].read(spark), S.LIVE_VISITS_SQL, odd)
+    kept = spark.read.parquet(job.messages)
+    assert kept.count() == spark.read.parquet(f"{odd}/telemetry_messages.parquet").count()
+    assert job.quarantined(spark).count() == kept.where("not decoded").count() > 0
+
+
+def test_a_late_message_reads_only_its_hour(spark, tmp_path, monkeypatch):
+    from citytrace.streaming import cells as CE
+    from citytrace.streaming.tables import ResultTable
+
+    def batch(hours):
+        rows = spark.createDataFrame([(hour, cell, n) for hour in hours for cell, n in (("0_0", 1 + hour), ("1_0", 3))], "hour long, location_id string, count long")
+        start = F.timestamp_seconds(F.col("hour") * 3600)
+        return rows.select(start.alias("start_time"), (start + F.expr("INTERVAL 10 SECONDS")).alias("end_time"), "location_id", "count")
+
+    out, read, rows = CE.TopPerWindow(str(tmp_path), "count", "count", n=1), [], ResultTable.rows
+    monkeypatch.setattr(ResultTable, "rows", lambda self, *given: read.append(rows(self, *given)) or read[-1])
+    out.write(batch(range(12)), 0)
+    read.clear()
+    out.write(batch([1]).withColumn("count", F.lit(9)), 1)
+    folders = {path.split("totals/")[1].rsplit("/", 1)[0] for frame in read for path in frame.inputFiles()}
+    assert folders == {"hour=1/batch_id=0", "hour=1/batch_id=1"}
+    best = {row.start_time.minute * 60 + row.start_time.hour: (row.location_id, row["count"]) for row in out.read(spark).collect()}
+    assert len(best) == 12 and ("0_0", 9) in best.values()
 
 
 def test_retried_batch_adds_no_rows(spark, sf001, tmp_path):
@@ -102,7 +142,7 @@ def test_retried_batch_adds_no_rows(spark, sf001, tmp_path):
     out.write(rows, 0)
     out.write(rows, 0)
     assert out.read(spark).count() == 2
-    assert out.table.history(spark).count() == 2
+    assert out.table.rows(spark).count() == 2
     out.write(rows.withColumn("count", F.col("count") + 1), 1)
     got = {r.location_id: r.visited_count for r in out.read(spark).collect()}
     assert got == {"1_1": 4, None: 3}
@@ -110,11 +150,11 @@ def test_retried_batch_adds_no_rows(spark, sf001, tmp_path):
 
 def test_scoring_stream_equals_batch_scoring(spark, sf001):
     from citytrace.ml import classifier as C
-    from citytrace.plans.models import ensure_model
+    from citytrace.plans.models import saved_classifier
     from citytrace.plans.preparation import decode_messages
 
     points = S.stream_score_pollution(spark, sf001)
-    model = C.load_model(ensure_model(spark, sf001))
+    model = saved_classifier(spark, sf001)
     decoded = decode_messages(spark, sf001).filter("corrupt_record IS NULL").drop("corrupt_record")
     batch = C.score(model, decoded).select(*points.columns)
     assert points.count() == decoded.count()
@@ -160,34 +200,28 @@ def test_city_monitor_summary(spark, odd):
     assert visits == {"statistics": rows(S.LIVE_STATISTICS_SQL), "visits_snapshot": 3, "quarantine": quarantined}
 
 
-def test_compaction_keeps_the_same_state(spark, tmp_path):
-    from citytrace.streaming.tables import VersionedTable
-
-    schema = "k string, v long"
-    plain = VersionedTable(str(tmp_path / "plain"), spark.createDataFrame([], schema).schema, ["k"])
-    compacted = VersionedTable(str(tmp_path / "compacted"), plain.schema, ["k"], compact_every=2)
-    # Made-up updates: key a changes every batch, b only in some, None is a key too.
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("a", 3), (None, 7)], [("b", 4)], [("a", 5)], [(None, 8)]]
-    for i, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, schema)
-        plain.write(df, i)
-        compacted.write(df, i)
-        want = sorted(map(tuple, plain.read(spark).collect()), key=str)
-        assert sorted(map(tuple, compacted.read(spark).collect()), key=str) == want
-        assert sorted(map(tuple, compacted.read(spark, before=i).collect()), key=str) == sorted(
-            map(tuple, plain.read(spark, before=i).collect()), key=str
-        )
-    assert (tmp_path / "compacted.base" / "upto=4" / "_SUCCESS").exists()
+def test_unfinished_batches_are_ignored(spark, tmp_path):
+    from citytrace.streaming.tables import ResultTable
+
+    rows = spark.createDataFrame([("a", 1), (None, 2)], "k string, v long")
+    table = ResultTable(str(tmp_path / "table"), rows.schema, ["k"])
+    assert table.read(spark).count() == 0
+    table.write(rows, 0)
+    # What a write leaves behind that stopped before its end.
+    rows.withColumn("v", F.lit(7)).write.parquet(str(tmp_path / "table" / ".spark-staging-1" / "batch_id=1"))
+    assert {(r.k, r.v) for r in table.read(spark).collect()} == {("a", 1), (None, 2)}
+    table.write(rows.limit(1).withColumn("v", F.lit(5)), 1)
+    assert {(r.k, r.v) for r in table.read(spark).collect()} == {("a", 5), (None, 2)}
 
 
 def test_write_table_with_any_stream(spark, sf001, tmp_path):
     from citytrace.sources.messages import decode_messages, read_message_log, valid_messages
     from citytrace.streaming.sinks import ExternalTable, write_table
-    from citytrace.streaming.tables import VersionedTable
+    from citytrace.streaming.tables import ResultTable
 
     decoded = valid_messages(decode_messages(read_message_log(spark, sf001, streaming=True)))
     per_vehicle = decoded.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("messages"))
-    table = VersionedTable(str(tmp_path / "per_vehicle"), per_vehicle.schema, ["vehicle_id"])
+    table = ResultTable(str(tmp_path / "per_vehicle"), per_vehicle.schema, ["vehicle_id"])
     q = write_table(per_vehicle, table, str(tmp_path / "ck"), trigger={"availableNow": True})
     q.awaitTermination()
     batch = valid_messages(decode_messages(read_message_log(spark, sf001))).groupBy("vehicle_id").count()
@@ -202,8 +236,7 @@ def test_write_table_with_any_stream(spark, sf001, tmp_path):
 
 
 def test_scoring_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
-    from citytrace.ml import classifier as C
-    from citytrace.plans.models import ensure_model
+    from citytrace.plans.models import saved_classifier
     from citytrace.sources.messages import decode_messages, read_message_log, read_messages, valid_messages
     from citytrace.streaming.scoring import points_table, start_scoring
 
@@ -211,12 +244,12 @@ def test_scoring_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     names = _split_log(spark, sf001, str(whole), 4)
     landing = tmp_path / "landing"
     landing.mkdir()
-    model = C.load_model(ensure_model(spark, sf001))
+    model = saved_classifier(spark, sf001)
     points, ck = str(tmp_path / "points"), str(tmp_path / "ck")
 
     def run():
         q = start_scoring(
-            read_messages(spark, str(landing), streaming=True, max_files_per_trigger=1),
+            decode_messages(read_messages(spark, str(landing), streaming=True, max_files_per_trigger=1)),
             model,
             points,
             ck,
@@ -237,30 +270,40 @@ def test_scoring_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
 
 
 @pytest.mark.parametrize("figure,sql", [("count", S.LIVE_TOP_VISITED_SQL), ("pollution", S.LIVE_TOP_POLLUTED_SQL)])
-def test_closed_window_rankings(spark, odd, tmp_path, figure, sql):
+def test_closed_windows_are_emitted_once_over_restarts(spark, odd, tmp_path, figure, sql):
     from citytrace.sources.messages import decode_messages, read_messages
-    from citytrace.streaming.closed import closed_window_ranking
+    from citytrace.streaming.closed import closed_windows_table, start_closed_ranking
 
     # Files in arrival-time order: messages are then at most 15 minutes late, within the watermark.
-    folder = tmp_path / "log"
-    _split_log(spark, odd, str(folder), 4, order=("timestamp", "partition", "offset"))
-    source = read_messages(spark, str(folder), streaming=True, max_files_per_trigger=1)
-    ranking = closed_window_ranking(decode_messages(source), "20 minutes", figure, decimals=4 if figure == "pollution" else None)
-    name = f"closed_{figure}"
-    q = (
-        ranking.writeStream.outputMode("append")
-        .format("memory")
-        .queryName(name)
-        .option("checkpointLocation", str(tmp_path / "ck"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    got = spark.table(name)
-    assert got.select("start_time").distinct().count() > 100
+    whole, landing = tmp_path / "log", tmp_path / "landing"
+    names = _split_log(spark, odd, str(whole), 4, order=("timestamp", "partition", "offset"))
+    landing.mkdir()
+    for part in (names[:2], names[2:]):
+        for name in part:
+            (landing / name).write_bytes((whole / name).read_bytes())
+        decoded = decode_messages(read_messages(spark, str(landing), streaming=True, max_files_per_trigger=1))
+        start_closed_ranking(
+            decoded, str(tmp_path / "out"), str(tmp_path / "ck"), "20 minutes", figure,
+            decimals=4 if figure == "pollution" else None, trigger={"availableNow": True},
+        ).awaitTermination()
+    got = closed_windows_table(str(tmp_path / "out"), figure).read(spark)
     assert got.groupBy("start_time", "rank").count().filter("count > 1").count() == 0
-    emitted = ", ".join(f"TIMESTAMP '{r.start_time}'" for r in got.select("start_time").distinct().collect())
-    assert_same_rows(got, f"SELECT * FROM ({sql}) AS r WHERE start_time IN ({emitted})", odd)
+    last = f"(SELECT max(\"timestamp\") FROM ({S.DECODED_MESSAGES_SQL} WHERE \"value\" IS NOT NULL) AS d WHERE corrupt_record IS NULL)"
+    assert_same_rows(got, f"SELECT * FROM ({sql}) AS r WHERE end_time + INTERVAL 20 MINUTE <= {last}", odd)
+
+
+def test_published_points(spark, odd, tmp_path, capfd):
+    from citytrace.plans.models import saved_classifier
+
+    with pytest.raises(FileNotFoundError):
+        S.publish_predictions(spark, odd, str(tmp_path))
+    saved_classifier(spark, odd)
+    scored = {(r.partition, r.offset, r.prediction) for r in S.stream_score_pollution(spark, odd).collect()}
+    capfd.readouterr()
+    lines = S.publish_predictions(spark, odd, measurement="pollution").collect()
+    assert "|partition|offset|" in capfd.readouterr().out
+    assert {(r.partition, r.offset, int(r.line.split("prediction=")[1].split("i ")[0])) for r in lines} == scored
+    assert all(r.line.startswith(f"pollution,partition={r.partition},offset={r.offset} ") for r in lines)
 
 
 def test_jobs_with_their_own_state_partitions(spark, sf001, tmp_path):
@@ -294,7 +337,7 @@ def test_start_and_drain_on_processing_trigger(spark, sf001, tmp_path):
     from citytrace.streaming.jobs import CellJob
 
     root = str(tmp_path / "live")
-    job = CellJob({"statistics": CE.Statistics(f"{root}/statistics")}, checkpoint=f"{root}/ck", quarantine=f"{root}/q")
+    job = CellJob({"statistics": CE.Statistics(f"{root}/statistics")}, checkpoint=f"{root}/ck", messages=f"{root}/q")
     queries = job.start(read_message_log(spark, sf001, streaming=True), name="live_statistics")
     assert len(queries) == 2 and all(q.isActive for q in queries)
     job.drain()
