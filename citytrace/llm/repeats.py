@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citytrace.llm.common import bit_filter, filtered, map_batches, passes, read_table, stored, text_bytes
+from citytrace.llm.common import bit_filter, filtered, map_batches, passes, read_table, row_blocks, stored, text_bytes
 
 LENGTH, GRAM = 100, 32
 SIDE = LENGTH - GRAM
@@ -37,10 +37,27 @@ def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[:-rest], x[rest:]) if rest else x
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's anchors; every ``LENGTH`` bytes hold at least one."""
+def anchors(text: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of a text's anchors; every ``LENGTH`` bytes hold at least one.
+
+    A long text is taken in pieces that overlap by what decides about an anchor.
+    """
     if len(text) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    if len(text) <= piece + 2 * LENGTH:
+        return _anchors(text)
+    places, keys = [], []
+    for first in range(0, len(text), piece):
+        begin = max(0, first - SIDE)
+        if len(text) - begin >= LENGTH:
+            at, key = _anchors(text[begin : first + piece + LENGTH])
+            own = (at + begin >= first) & (at + begin < first + piece)
+            places.append(at[own] + begin)
+            keys.append(key[own])
+    return np.concatenate(places), np.concatenate(keys)
+
+
+def _anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     grams, span = text.astype(np.uint64) + np.uint64(1), 1
     while span < GRAM:
         grams = (grams[:-span] * np.uint64(0x9E3779B97F4A7C15)) ^ grams[span:]
@@ -59,6 +76,13 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield i, data[first:last]
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a mebibyte of text, since what is made of a text can be many times its size."""
+    for batch in batches:
+        for first, last in row_blocks(text_bytes(batch.column(1))[1], 1 << 20):
+            yield batch.slice(first, last - first)
+
+
 def _repeated_anchors(docs: DataFrame) -> DataFrame:
     """Anchor hashes (``key``) that occur more than once."""
 
@@ -78,7 +102,7 @@ def _surroundings(docs: DataFrame, repeated: Broadcast) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = repeated.value
-        for batch in batches:
+        for batch in _small(batches):
             rows, places, keys, around = [], [], [], []
             for i, text in _texts(batch):
                 at, key = anchors(text)
@@ -255,12 +279,14 @@ def repeated_passages(docs: DataFrame, most: int = 50_000) -> DataFrame:
     return spans
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", characters: bool = False) -> DataFrame:
     """Each row of ``docs`` (``doc_id``, ``text``): ``key``, ``n_bytes``, ``kept`` (binary) and ``spans``.
 
     Texts are taken as UTF-8, nulls as empty. ``spans`` are the removed runs of bytes
     (``start``, ``end``), in order; ``kept`` is what remains. Of repeats, the one with
     the smallest ``doc_id`` and position stays. Rows without an id stay whole and count as no one's original.
+    Rows that share an id are the same place: each loses the positions at which any of them repeats an earlier one.
+    With ``characters``, a character that is cut in part goes as a whole, so that ``kept`` is valid text.
     ``key`` names the column to return beside them; others are ignored.
     """
     spans = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
@@ -274,9 +300,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                 found = batch.column(2)[i].values
                 change = np.zeros(len(text) + 1, np.int64)
                 if found is not None:
-                    np.add.at(change, found.field(0).to_numpy(), 1)
-                    np.add.at(change, found.field(1).to_numpy(), -1)
+                    np.add.at(change, np.minimum(found.field(0).to_numpy(), len(text)), 1)
+                    np.add.at(change, np.minimum(found.field(1).to_numpy(), len(text)), -1)
                 gone = np.cumsum(change) > 0
+                if characters and gone.any():
+                    character = np.cumsum(text & 0xC0 != 0x80)
+                    gone[:-1] = (np.bincount(character, gone[:-1]) > 0)[character]
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)))
                 sizes.append(len(text))
                 kept.append(text[~gone[:-1]].tobytes())

@@ -73,6 +73,24 @@ def test_repeated_passages(docs, rows):
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.spans) for r in found)
 
 
+def test_characters_go_whole(spark):
+    rng = np.random.default_rng(7)
+    passage = "".join(rng.choice(list("абвгдежз\ufffd"), 80))
+    rows = [(1, "1" + passage + "конец\ufffd"), (2, "2я" + passage[1:] + "Ѐ!"), (3, "я" * 300), (3, passage), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, bytes(r.kept).decode()) for r in repeats.without_repeats(docs, characters=True).collect()]
+    assert dict(found)[1] == rows[0][1] and dict(found)[4] == "" and len(found) == 5
+    assert [text for i, text in found if i == 2] == ["2я!"]  # "Ѐ" begins with the same byte as what follows the passage above
+
+
+def test_anchors_of_long_texts_do_not_depend_on_pieces():
+    text = np.random.default_rng(3).integers(97, 101, 5000).astype(np.uint8)
+    text[1000:3000] = 97
+    for piece in (130, 700, 4995):
+        for whole, part in zip(repeats.anchors(text), repeats.anchors(text, piece)):
+            assert whole.tolist() == part.tolist()
+
+
 def test_anchors_with_many_surroundings_are_compared_by_hash(spark):
     rng = np.random.default_rng(1)
     base = "".join(rng.choice(list("abcdefgh"), 400))
