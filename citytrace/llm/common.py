@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(rows: DataFrame, limit: int, salt: str, condition: str = "true", key: str = "doc_id") -> list[Row]:
+    """The ``limit`` rows with the smallest hash of ``key`` among those that meet ``condition``.
+
+    Tasks send rows below a bound on the hash only, so that what reaches the driver follows ``limit``, not the table.
+    """
+    order = F.xxhash64(F.col(key).cast("string"), F.lit(salt))
+    share = 2 * limit / max(1, rows.count())
+    while True:
+        few = rows if share >= 1 else rows.where(order < F.lit(int((share - 0.5) * 2**64)))
+        found = few.where(condition).orderBy(order, key).limit(limit).collect()
+        if len(found) == limit or share >= 1:
+            return found
+        share *= 8
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and each row's bounds in them (nulls are empty)."""
     column = pc.fill_null(column, "")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citytrace.llm.common import map_batches, read_table, row_blocks, sums, text_bytes
+from citytrace.llm.common import hashed_sample, map_batches, read_table, row_blocks, sums, text_bytes
 
 UNDETERMINED = "und"
 LENGTHS = (2, 3, 4)
@@ -145,9 +145,8 @@ def _calibrate(model: LanguageModel, rows: list[tuple[bytes, int]], lost: float
 
 def training_rows(docs: DataFrame, limit: int = 2000) -> list[tuple[str, str]]:
     """At most ``limit`` labelled rows, chosen by a hash of the id; the model's only input."""
-    known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    chosen = known.orderBy(F.xxhash64(F.col("doc_id").cast("string"), F.lit("language")), "doc_id").limit(limit)
-    return [(row.text, row.lang) for row in chosen.collect()]
+    rows = docs.select("doc_id", "text", "lang")
+    return [(row.text, row.lang) for row in hashed_sample(rows, limit, "language", "text is not null and lang is not null")]
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citytrace.llm.common import map_batches, read_table
+from citytrace.llm.common import hashed_sample, map_batches, read_table
 from citytrace.llm.tagger import Tagger, codes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -204,9 +204,9 @@ def train_tagger(labelled: list[tuple[str, list[Span]]], windows: int = 4000, se
 
 
 def trained_tagger(docs: DataFrame, limit: int = 300) -> Tagger | None:
-    """A tagger trained on the pattern matches of at most ``limit`` documents, chosen by a hash of the text."""
-    likely = docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike(r"@|\+[0-9]|[0-9][0-9.-]{6}"))
-    texts = [row.text for row in likely.orderBy(F.xxhash64("text"), "text").limit(limit).collect()]
+    """A tagger trained on the pattern matches of at most ``limit`` documents, chosen by a hash of the id."""
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = [row.text for row in hashed_sample(rows, limit, "personal", r"text rlike r'@|\+[0-9]|[0-9][0-9.-]{6}'")]
     return train_tagger([(text, pattern_spans(text)) for text in texts])
 
 
