@@ -14,18 +14,17 @@ from citytrace.llm import language, neardup, packing, personal, repeats
 from citytrace.llm.common import read_table, stored
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns once more as the struct ``row``, to be carried through an operator."""
-    return docs.withColumn("row", F.struct(*docs.columns))
+def _carried(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all else that a document has as the struct ``row``, to be carried through an operator."""
+    others = [F.col(name) for name in docs.columns if name != "text"]
+    return docs.select("doc_id", "text", F.struct(F.struct(*others).alias("others"), F.isnull("text").alias("no_text")).alias("row"))
 
 
-def _with_text(rows: DataFrame, text: F.Column) -> DataFrame:
-    """The columns of ``row`` with another text and its length."""
-    fields = rows.schema["row"].dataType
-    changed = {"text": text}
-    if "n_chars" in fields.names:
-        changed["n_chars"] = F.char_length(text).cast(fields["n_chars"].dataType)
-    return rows.select(*(changed[name].alias(name) if name in changed else F.col("row")[name].alias(name) for name in fields.names))
+def _with_text(rows: DataFrame, text: F.Column, docs: DataFrame) -> DataFrame:
+    """Documents with the columns of ``docs``, another text and its length; a null text stays null."""
+    text = F.when(~F.col("row.no_text"), text)
+    new = {"text": text} | ({"n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return rows.select(*(new.get(name, F.col("row.others")[name]).alias(name) for name in docs.columns))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = language.trained_model(docs)
     if model is None:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    found = language.identify(_with_row(docs), model, key="row")
+    found = language.identify(docs.withColumn("row", F.struct(*docs.columns)), model, key="row")
     return found.where(~F.col("rejected")).select("row.*")
 
 
@@ -48,14 +47,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; a character cut in part goes as a whole."""
-    found = repeats.without_repeats(_with_row(docs), key="row")
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return _with_text(found, F.when(F.size("spans") == 0, F.col("row.text")).otherwise(left))
+    found = repeats.without_repeats(_carried(docs), key="row", characters=True)
+    return _with_text(found, F.col("kept").cast("string"), docs)
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return _with_text(personal.personal_data(_with_row(docs), personal.trained_tagger(docs), key="row"), F.col("masked"))
+    return _with_text(personal.personal_data(_carried(docs), personal.trained_tagger(docs), key="row"), F.col("masked"), docs)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
