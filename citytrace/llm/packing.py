@@ -34,32 +34,30 @@ class WordIds:
     """Ids of each distinct word of texts, for a vocabulary that drops white space.
 
     Words in Latin letters go straight to the vocabulary's merges; all others take
-    the tokenizer's whole path. When ``limit`` words are held, the table starts
-    anew; results don't depend on it.
+    the tokenizer's whole path. When ``limit`` words are held (about 150 MB), the table
+    starts anew; results don't depend on it.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 200_000):
+    def __init__(self, tokenizer: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.merge = self.tokenizer.model.tokenize
         self.limit = limit
         self.ids: dict[str, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
             named = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_NAMES)
-            ids = self.parts[part] = [token.id for token in self.merge(named)]
+            ids = self.parts[part] = array("I", [token.id for token in self.merge(named)]).tobytes()
         return ids
 
     def word(self, word: str) -> bytes:
         if _LATIN.fullmatch(word) and "<|" not in word:
-            ids = [i for part in _PARTS.findall(word.lower()) for i in self._part(part)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+            return b"".join(map(self._part, _PARTS.findall(word.lower())))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, little-endian, 4 bytes each."""
