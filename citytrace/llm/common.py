@@ -39,12 +39,20 @@ def release_memory() -> None:
         trim(0)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes; what is made of a text can be many times its size."""
+    for batch in batches:
+        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for first in range(0, batch.num_rows, step):
+            yield batch.slice(first, step)
+
+
 def map_batches(rows: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
-    """``rows.mapInArrow`` with this package at hand in the workers, which release their memory after each task."""
+    """``rows.mapInArrow`` in small batches, with this package at hand in the workers, which release their memory after each task."""
     ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
+        yield from function(small_batches(batches))
         release_memory()
 
     return rows.mapInArrow(run, schema)

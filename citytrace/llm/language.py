@@ -9,7 +9,7 @@ set the confidence below which a text is rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,11 @@ class LanguageModel:
     sharpness: float = 1.0
     reject_below: float = 0.0
 
+    def folded(self) -> LanguageModel:
+        """The same model with each bucket's votes in place of its embedding: small enough to send with every task."""
+        votes = (self.embeddings @ self.weights).astype(np.float32)
+        return replace(self, embeddings=votes, weights=np.eye(len(self.languages), dtype=np.float32))
+
     def scores(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Calibrated probability of each language (columns) for each text (rows)."""
         votes = np.ascontiguousarray((self.embeddings @ self.weights).T.astype(np.float32))
@@ -149,15 +154,17 @@ def training_rows(docs: DataFrame, limit: int = 2000) -> list[tuple[str, str]]:
     return [(row.text, row.lang) for row in hashed_sample(rows, limit, "language", "text is not null and lang is not null")]
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text", keep_text: bool = False) -> DataFrame:
     """``key``, ``lang_pred``, ``score`` (0 to 1) and ``rejected``, one row for each input row.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every
-    text where no model could be trained; those are rejected. Other columns are
-    ignored.
+    text where no model could be trained; those are rejected. With ``keep_text``, the
+    column ``text`` follows. Other columns are ignored.
     """
+    model = model and model.folded()
     rows = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
     schema = T.StructType([rows.schema[0], *T._parse_datatype_string("lang_pred string, score double, rejected boolean")])
+    schema = schema.add(rows.schema["text"]) if keep_text else schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,9 +180,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id",
             score = np.where(letters, found.max(axis=1), 0.0)
             named = np.where(letters, names[found.argmax(axis=1)], UNDETERMINED)
             rejected = ~letters | (score < (model.reject_below if model else 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(named, pa.string()), pa.array(score), pa.array(rejected)], names=schema.names
-            )
+            verdict = [pa.array(named, pa.string()), pa.array(score), pa.array(rejected)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *verdict, *batch.columns[1 : 1 + keep_text]], names=schema.names)
 
     return map_batches(rows, predict, schema)
 

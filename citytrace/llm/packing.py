@@ -34,11 +34,11 @@ class WordIds:
     """Ids of each distinct word of texts, for a vocabulary that drops white space.
 
     Words in Latin letters go straight to the vocabulary's merges; all others take
-    the tokenizer's whole path. When ``limit`` words are held (about 150 MB), the table
+    the tokenizer's whole path. When ``limit`` words are held (about 100 MB), the table
     starts anew; results don't depend on it.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 600_000):
+    def __init__(self, tokenizer: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -48,7 +48,9 @@ class WordIds:
         self.parts: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
+        ids = self.ids.get(part)  # a part that is also a word by itself
+        if ids is None:
+            ids = self.parts.get(part)
         if ids is None:
             named = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_NAMES)
             ids = self.parts[part] = array("I", [token.id for token in self.merge(named)]).tobytes()
