@@ -35,8 +35,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = language.trained_model(docs)
     if model is None:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    found = language.identify(docs.withColumn("row", F.struct(*docs.columns)), model, key="row")
-    return found.where(~F.col("rejected")).select("row.*")
+    found = language.identify(_carried(docs), model, key="row", keep_text=True).where(~F.col("rejected"))
+    return found.select(*(F.col("text" if name == "text" else f"row.others.{name}") for name in docs.columns))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
