@@ -43,17 +43,8 @@ def repaired(wide: DataFrame) -> DataFrame:
     return wide.withColumns({"vehicle_type": _vehicle_type(), **placed, "hour": hour})
 
 
-def clean_telemetry(
-    spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
-) -> DataFrame:
-    """One row per vehicle and second, written as a table; contradictory rows go to a second table as they came.
-
-    Rows of one vehicle and second agree if no column holds two different values
-    among them; a value that only some of them have is kept. Both tables come
-    from aggregates with a map-side step, so a large group of repeats shrinks
-    before it is shuffled.
-    """
-    wide = read_wide(spark, data_dir)
+def _seconds(wide: DataFrame) -> tuple[DataFrame, Column]:
+    """Lowest and highest value of every column for each vehicle and second, and whether they agree."""
     measures = [c for c in wide.columns if c not in SECOND]
     agree = F.lit(True)
     for c in measures:
@@ -62,11 +53,31 @@ def clean_telemetry(
         F.struct(*(F.min(c).alias(c) for c in measures)).alias("low"),
         F.struct(*(F.max(c).alias(c) for c in measures)).alias("high"),
     )
+    return groups, agree
+
+
+def clean_rows(wide: DataFrame) -> DataFrame:
+    """One row per vehicle and second, without those whose rows contradict each other.
+
+    Rows of one vehicle and second agree if no column holds two different values
+    among them; a value that only some of them have is kept.
+    """
+    groups, agree = _seconds(wide)
+    return groups.where(agree).select(*(F.col(c) if c in SECOND else F.col(f"low.{c}").alias(c) for c in wide.columns))
+
+
+def clean_telemetry(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """The clean rows, written as a table; contradictory rows go to a second table as they came.
+
+    Both tables come from aggregates with a map-side step, so a large group of
+    repeats shrinks before it is shuffled.
+    """
+    wide = read_wide(spark, data_dir)
     output, quarantine = output or fresh_path(spark, "telemetry_clean"), quarantine or fresh_path(spark, "telemetry_contradictory")
-    clean = groups.where(agree).select(
-        *(F.col(c) if c in SECOND else F.col(f"low.{c}").alias(c) for c in wide.columns)
-    )
-    clean.write.mode("errorifexists").parquet(output)
+    clean_rows(wide).write.mode("errorifexists").parquet(output)
+    groups, agree = _seconds(wide)
     wide.join(groups.where(~agree).select(*SECOND), SECOND, "left_semi").select(wide.columns).write.mode(
         "errorifexists"
     ).parquet(quarantine)
