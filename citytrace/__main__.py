@@ -14,13 +14,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from citytrace.plans import batch, forecast, history, models, preparation, streams, trips
+from citytrace.plans import batch, comparison, forecast, history, incidents, models, preparation, refresh, streams, trips
 
 
 def jobs() -> dict:
     """Every job of ``citytrace.plans`` that takes ``(spark, data_dir)`` and returns a table."""
     found = {}
-    for module in (batch, forecast, history, preparation, models, streams, trips):
+    for module in (batch, comparison, forecast, history, incidents, preparation, models, refresh, streams, trips):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

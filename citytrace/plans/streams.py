@@ -24,6 +24,7 @@ from citytrace.sources.messages import decode_messages, read_message_log
 from citytrace.sources.telemetry import read_compact
 from citytrace.streaming import cells as CE
 from citytrace.streaming.closed import closed_windows_table, start_closed_ranking
+from citytrace.streaming.history import settle, start_history
 from citytrace.streaming.jobs import CellJob, DecodedMessages, finish, job_session
 from citytrace.streaming.scoring import points_table, read_points, start_publishing, start_scoring
 
@@ -222,6 +223,18 @@ def stream_top_visited_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_visited_closed(spark, data_dir, "20 minutes")
 
 
+def stream_telemetry_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The message stream as lasting history, one row per vehicle and second.
+
+    ``output`` becomes a data folder with the table ``telemetry_compact``, which batch jobs can be given in place of ``data_dir``.
+    """
+    root = fresh_path(spark, "stream-history")
+    query = start_history(read_message_log(spark, data_dir, True), f"{root}/received", f"{root}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    finish(query)
+    return settle(spark, f"{root}/received", f"{output or root}/telemetry_compact.parquet")
+
+
 # ---------------------------------------------------------------- SQL statements
 
 _VALID = (
@@ -251,6 +264,10 @@ LIVE_POLLUTION_SQL = (
     _VALID + f"SELECT location_id, sum({_SCORE}) AS pollution, CAST(count(*) AS BIGINT) AS count, start_time, end_time "
     "FROM w GROUP BY location_id, start_time, end_time"
 )
+TELEMETRY_HISTORY_SQL = (
+    _VALID + f"SELECT {', '.join(CE.schemas.COMPACT_COLUMNS)} FROM (SELECT *, row_number() OVER (PARTITION BY timestep_time, vehicle_id "
+    "ORDER BY \"timestamp\", partition, \"offset\") AS r FROM w WHERE timestep_time IS NOT NULL AND vehicle_id IS NOT NULL) AS x WHERE r = 1"
+)
 
 
 def _extreme_sql(fn: str) -> str:
