@@ -68,14 +68,22 @@ def assign_shards(rows: DataFrame, limit: int, key: str = "doc_id", text: str =
     )
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     bits = min(MAX_BITS, 4 + max(0, math.ceil(math.log2(max(1, total / limit)))))
-    buckets = stored(directory(sizes, limit, bits), "buckets")
-    while bits < MAX_BITS and not buckets.where("not whole").isEmpty():
+    buckets, crowded = stored(directory(sizes, limit, bits), "buckets"), sizes
+    while bits < MAX_BITS and not (full := buckets.where("not whole")).isEmpty():
+        # Only rows of buckets that are still too large look at further bits.
+        crowded = crowded.withColumn("prefix", _prefix("hash", bits)).join(full, "prefix", "left_semi").select(sizes.columns)
         bits = min(MAX_BITS, bits + 8)
-        buckets = stored(directory(sizes, limit, bits), "buckets")
-    leaf = F.explode(F.expr(f"sequence(shiftleft(prefix, {bits} - depth), shiftleft(prefix + 1, {bits} - depth) - 1)"))
+        buckets = stored(buckets.where("whole").union(directory(crowded, limit, bits)), "buckets")
+    # Rows meet buckets on the bits that all buckets have, and of the few with equal ones take their own.
+    shared = buckets.agg(F.min("depth")).first()[0] or 0
     named = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-    leaves = buckets.select(leaf.alias("leaf"), named.alias("shard"), F.col("bucket_bytes").alias("shard_bytes"))
-    return sizes.withColumn("leaf", _prefix("hash", bits)).join(leaves, "leaf").select(key, "n_bytes", "shard", "shard_bytes")
+    shards = buckets.select(
+        "depth", "prefix", F.expr(f"shiftrightunsigned(prefix, depth - {shared})").alias("start"),
+        named.alias("shard"), F.col("bucket_bytes").alias("shard_bytes"),
+    )
+    leaves = sizes.withColumn("leaf", _prefix("hash", bits)).withColumn("start", F.shiftrightunsigned("leaf", bits - shared))
+    own = F.expr(f"shiftrightunsigned(leaf, {bits} - depth) = prefix")
+    return leaves.join(shards, (leaves["start"] == shards["start"]) & own).select(key, "n_bytes", "shard", "shard_bytes")
 
 
 def write_shards(rows: DataFrame, path: str, limit: int, key: str = "doc_id", text: str = "text") -> None:

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from citytrace.llm.common import map_batches, read_table, stored
 from citytrace.llm.vectors import Best, chunks, matrix, ranked, usable
 
-#: Scaled components must stay below this size for a score to fit a long.
-LARGEST = 2**27
 _BLOCK = "block long, ids binary, vectors binary"
 
 
@@ -30,7 +28,10 @@ def _blocks(rows: DataFrame, width: int, scale: float, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, size):
             ids = block.column(0).to_numpy()
-            vectors = np.floor(scale * matrix(block.column(1), width)).astype(np.int64)
+            scaled = np.floor(scale * matrix(block.column(1), width))
+            if (np.abs(scaled) >= 2.0**63).any():
+                raise OverflowError("a scaled component does not fit a 64-bit integer")
+            vectors = scaled.astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(ids[0])]), pa.array([ids.tobytes()]), pa.array([vectors.tobytes()])], names=["block", "ids", "vectors"]
             )
@@ -57,6 +58,17 @@ def _rotation(blocks: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(total)[1][:, ::-1]
 
 
+def _products(a: np.ndarray, b: np.ndarray, largest: np.ndarray) -> np.ndarray:
+    """Inner product of each pair of rows; those that may leave 64 bits on the way (``largest``) are summed without a limit."""
+    out = np.einsum("ij,ij->i", a, b)
+    for i in np.flatnonzero(largest >= 2.0**62):
+        score = sum(x * y for x, y in zip(a[i].tolist(), b[i].tolist()))
+        if abs(score) >= 2**63:
+            raise OverflowError("a score does not fit a 64-bit integer")
+        out[i] = score
+    return out
+
+
 class _Search:
     """Matches of query blocks in candidate blocks; what is found raises the bounds for later blocks."""
 
@@ -65,9 +77,13 @@ class _Search:
         self.best = Best(k, np.int64)
 
     def split(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Leading components after the rotation, length of the others, length of all.
+
+        One more leading component makes up for rounding, which grows with the lengths and not with the score.
+        """
         turned = vectors @ self.rotation
-        rest = np.linalg.norm(turned[:, self.head :], axis=1)
-        return turned[:, : self.head], rest, np.linalg.norm(turned, axis=1)
+        rest, length = np.linalg.norm(turned[:, self.head :], axis=1), np.linalg.norm(turned, axis=1)
+        return np.column_stack([turned[:, : self.head], 1e-6 * length]), rest, length
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """Score of each query's k-th match so far."""
@@ -93,7 +109,7 @@ class _Search:
             q, v = q[~own], v[~own]
             for at in range(0, len(q), 1 << 17):
                 i, j = q[at : at + (1 << 17)], v[at : at + (1 << 17)]
-                self.best.add(query_ids[i], ids[j], np.einsum("ij,ij->i", queries[i], vectors[j]))
+                self.best.add(query_ids[i], ids[j], _products(queries[i], vectors[j], length[i] * lengths[j]))
 
 
 def largest_products(
@@ -104,12 +120,12 @@ def largest_products(
     Components are first turned into ``floor(scale * x)``. ``queries`` is a
     condition on the column ``id``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``
     (long); equal scores rank by smaller id, and a query has fewer rows if there
-    are fewer candidates. Vectors that are null, empty or hold a null, non-finite
-    or oversized component (:data:`LARGEST`) take no part. Shorter vectors count
-    as filled up with zeros. Rows of one id count once, with their best score.
+    are fewer candidates. Vectors that are null, empty or hold a null or non-finite
+    component take no part. Shorter vectors count as filled up with zeros. Rows of
+    one id count once, with their best score. The search stops with an error where
+    a scaled component or a score that it needs does not fit a long.
     """
-    fits = F.forall("vector", lambda x: F.abs(x) < LARGEST / scale)
-    rows = stored(usable(rows, key, vector).where(fits), "vectors")
+    rows = stored(usable(rows, key, vector), "vectors")
     found = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     count, width = found[0], found[1] or 1
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)

@@ -36,6 +36,19 @@ def test_largest_products_are_exact(table, vectors):
     assert all(r.score == whole[r.query_id] @ whole[r.vec_id] for r in found)
 
 
+def test_large_components_take_part(spark):
+    # Made-up vectors: products of 2**64 that cancel out, and a score beyond 64 bits.
+    big = float(2**22)
+    found = [(0, [big, big, 1.0]), (1, [big, -big, 2.0]), (2, [-big, big, 5.0]), (3, [0.0, 0.0, 4.0]), (4, [200000.0, 0.0, 0.0])]
+    rows = spark.createDataFrame(found, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in topk.largest_products(rows, F.col("id") == 0, scale=1024).orderBy("rank").collect()]
+    scores = {i: sum(int(1024 * x) * int(1024 * y) for x, y in zip(found[0][1], vector)) for i, vector in found[1:]}
+    assert scores[4] < 2**63
+    assert got == [(0, rank, i, scores[i]) for rank, i in enumerate(sorted(scores, key=lambda i: (-scores[i], i)), 1)]
+    with pytest.raises(Exception, match="does not fit a 64-bit integer"):
+        topk.largest_products(rows.union(rows.where("vec_id = 0").selectExpr("9L", "embedding")), F.col("id") == 0).collect()
+
+
 def test_neighbours_reach_the_wanted_share(table, vectors):
     found = neighbours.nearest(table, F.col("id") % 10 == 0, k=20, block=32).collect()
     want = set(_exact(vectors, range(0, 900, 10), 20))
@@ -64,3 +77,15 @@ def test_shards_fit_and_only_full_buckets_split(docs, rows, tmp_path):
     assert sharding.assign_shards(docs.limit(0), limit).count() == 0
     sharding.write_shards(docs, str(tmp_path / "shards"), limit)
     assert docs.sparkSession.read.parquet(str(tmp_path / "shards")).count() == len(rows)
+
+
+def test_texts_above_the_limit_leave_other_shards_alone(spark):
+    # Made-up texts: three above the limit among many small ones.
+    texts = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', IF(id % 1000 = 7, 5000, 10)) AS text")
+    found = sharding.assign_shards(texts, 2000).toPandas()
+    assert sorted(found.doc_id) == list(range(3000))
+    sizes = found.groupby("shard").agg(total=("n_bytes", "sum"), said=("shard_bytes", "first"), largest=("n_bytes", "max"), count=("doc_id", "size"))
+    assert (sizes.total == sizes.said).all() and ((sizes.total <= 2000) | (sizes["count"] == 1)).all()
+    assert sizes["count"].median() > 20
+    names = sorted(sizes.index)
+    assert not any(later.startswith(name) for name, later in zip(names, names[1:]))
