@@ -8,7 +8,7 @@ every curve, and the best of all curves are ranked by their exact score.
 
 How far to look is measured, not guessed: for a bounded sample of queries the
 exact neighbours are found first, and the window is made as wide as needed to
-hold the wanted share of them. On clustered vectors it stays narrow; on vectors
+hold the wanted share of them, on as many of the curves as make for the fewest comparisons. On clustered vectors it stays narrow; on vectors
 without structure no ordering helps, and it grows to a large part of the table.
 """
 
@@ -55,7 +55,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _curve_blocks(rows: DataFrame, width: int, count: int, curves: int, size: int, dims: int, bits: int, seed: int) -> DataFrame:
-    """Blocks of vectors in the order of each curve: ``curve``, ``place`` (from 0), ``ids``, ``vectors``."""
+    """Blocks of vectors in the order of each curve: ``curve``, ``place`` (number of vectors before it), ``ids``, ``vectors``."""
     rng = np.random.default_rng(seed)
     dims = min(dims, width)
     axes = [np.linalg.qr(rng.normal(size=(width, width)))[0][:, :dims] for _ in range(curves)]
@@ -91,8 +91,9 @@ def _curve_blocks(rows: DataFrame, width: int, count: int, curves: int, size: in
         map_batches(ordered.sortWithinPartitions("curve", "key", "id"), cut, "curve long, key long, first long, ids binary, vectors binary"),
         "curves",
     )
-    order = Window.partitionBy("curve").orderBy("key", "first")
-    places = blocks.select("curve", "key", "first").withColumn("place", F.row_number().over(order) - 1)
+    before = Window.partitionBy("curve").orderBy("key", "first").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = blocks.select("curve", "key", "first", F.expr("octet_length(ids) div 8").alias("size"))
+    places = sizes.select("curve", "key", "first", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("place"))
     return stored(blocks.join(places, ["curve", "key", "first"]).select("curve", "place", "ids", "vectors"), "places")
 
 
@@ -113,8 +114,8 @@ def _compare(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: np.nda
         best.add(query_ids[i], ids[j], (queries[i] * vectors[j]).sum(axis=1))
 
 
-def _window(blocks: DataFrame, sample: list, width: int, k: int, wanted: float) -> int:
-    """Blocks to look at on each side so that ``wanted`` of the sample's exact neighbours are found on some curve."""
+def _window(blocks: DataFrame, sample: list, width: int, k: int, wanted: float, block: int, count: int) -> tuple[int, int]:
+    """How many curves to search, and how far to each side, to find ``wanted`` of the sample's exact neighbours with the least work."""
     query_ids = np.array([row.id for row in sample])
     queries = np.zeros((len(sample), width))
     for i, row in enumerate(sample):
@@ -144,8 +145,13 @@ def _window(blocks: DataFrame, sample: list, width: int, k: int, wanted: float)
 
     place = {(r.curve, r.id): r.place for r in map_batches(blocks.select("curve", "place", "ids"), locate, "curve long, place long, id long").collect()}
     curves = sorted({curve for curve, _ in place})
-    apart = [min(abs(place[c, q] - place[c, v]) for c in curves) for q, found in wanted_ids.items() for v in found]
-    return int(np.quantile(apart, wanted, method="higher")) if apart else 0
+    apart = np.array([[abs(place[c, q] - place[c, v]) for c in curves] for q, found in wanted_ids.items() for v in found])
+    if not len(apart):
+        return 1, 0
+    reaches = [int(np.quantile(apart[:, :n].min(axis=1), wanted, method="higher")) for n in range(1, len(curves) + 1)]
+    work = [n * min(2 * reach + block, count) for n, reach in enumerate(reaches, 1)]
+    best = int(np.argmin(work))
+    return best + 1, reaches[best]
 
 
 def nearest(
@@ -154,7 +160,7 @@ def nearest(
 ) -> DataFrame:
     """About the ``k`` largest inner products of each query row with all other rows.
 
-    ``queries`` is a condition on the column ``id``. At most ``sample`` queries measure the window;
+    ``queries`` is a condition on the column ``id``. At most ``sample`` queries measure the window and how many of the ``curves`` are needed;
     every row is indexed and every query answered. Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score`` (exact, double); equal scores rank by smaller id.
     Vectors that are null, empty, zero or hold a null or non-finite component take no part.
@@ -166,7 +172,8 @@ def nearest(
     blocks = _curve_blocks(rows, width, count, curves, block, dims, bits, seed)
     asked = rows.where(queries)
     chosen = asked.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
-    reach = _window(blocks, chosen, width, k, recall)
+    needed, reach = _window(blocks, chosen, width, k, recall, block, count)
+    blocks = blocks.where(F.col("curve") < needed)
     places = blocks.select("curve", "place", "ids")
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +190,11 @@ def nearest(
 
 
 def _search(blocks: DataFrame, asked: DataFrame, reach: int, width: int, k: int, block: int) -> DataFrame:
-    """Compare queries (``id``, ``vector``, ``curve``, ``at``) with all blocks at most ``reach`` away."""
+    """Compare queries (``id``, ``vector``, ``curve``, ``at``) with all blocks at most ``reach`` away.
+
+    Stretches of 16 blocks' length on a curve stay together, so that a query's matches are merged before they are shuffled.
+    """
+    stretch = 16 * block
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in chunks(batches, block):
@@ -197,15 +208,22 @@ def _search(blocks: DataFrame, asked: DataFrame, reach: int, width: int, k: int,
 
     together = asked.select("curve", "at", "id", "vector").repartition("curve", "at").sortWithinPartitions("curve", "at")
     groups = map_batches(together, gather, "curve long, at long, query_ids binary, queries binary")
-    near = groups.withColumn("place", F.explode(F.sequence(F.col("at") - reach, F.col("at") + reach)))
-    pairs = blocks.join(near, ["curve", "place"]).select("ids", "vectors", "query_ids", "queries")
+    first, last = F.greatest(F.col("at") - reach, F.lit(0)), F.col("at") + reach
+    end = blocks.agg(F.max("place")).first()[0] or 0
+    reached = F.sequence(F.floor(first / stretch), F.floor(F.least(last, F.lit(end)) / stretch))
+    near = groups.withColumn("stretch", F.explode(reached))
+    placed = blocks.withColumn("stretch", F.floor(F.col("place") / stretch))
+    pairs = placed.join(near, ["curve", "stretch"]).where(F.abs(F.col("place") - F.col("at")) <= reach)
+    pairs = pairs.select("ids", "vectors", "query_ids", "queries")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = Best(k, float)
+        groups: dict[int, Best] = defaultdict(lambda: Best(k, float))  # small tables of matches are quick to update
         for batch in batches:
             for ids, vectors, query_ids, queries in zip(*batch.columns):
-                _compare(best, _unpack(query_ids, np.int64), _unpack(queries, float, width), _unpack(ids, np.int64), _unpack(vectors, float, width))
-        yield best.batch(["query_id", "vec_id", "score"])
+                asking = _unpack(query_ids, np.int64)
+                _compare(groups[int(asking[0])], asking, _unpack(queries, float, width), _unpack(ids, np.int64), _unpack(vectors, float, width))
+        for best in groups.values():
+            yield best.batch(["query_id", "vec_id", "score"])
 
     return ranked(map_batches(pairs, compare, "query_id long, vec_id long, score double"), k)
 
