@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from citytrace import schemas
 from citytrace.functions.columns import grid_cell, trimmed_text
@@ -35,21 +36,31 @@ def _second_value(name: str) -> Column:
 # ---------------------------------------------------------------- clean telemetry
 
 
+def _hour() -> Column:
+    """The hour that ``timestep_time`` lies in."""
+    return F.floor(F.col("timestep_time") / 3600).cast("double")
+
+
 def repaired(wide: DataFrame) -> DataFrame:
     """Rows with tidy vehicle types, no position at (0, 0), and the hour taken from the time."""
     nowhere = (F.col("vehicle_x") == 0) & (F.col("vehicle_y") == 0)
     placed = {c: F.when(F.coalesce(nowhere, F.lit(False)), F.lit(None)).otherwise(F.col(c)) for c in ("vehicle_x", "vehicle_y")}
-    hour = F.floor(F.col("timestep_time") / 3600).cast("double")
-    return wide.withColumns({"vehicle_type": _vehicle_type(), **placed, "hour": hour})
+    return wide.withColumns({"vehicle_type": _vehicle_type(), **placed, "hour": _hour()})
 
 
 def _seconds(wide: DataFrame) -> tuple[DataFrame, Column]:
-    """Lowest and highest value of every column for each vehicle and second, and whether they agree."""
-    measures = [c for c in wide.columns if c not in SECOND]
+    """Lowest and highest value of every column but the hour for each vehicle and second, and whether they agree.
+
+    Nearly all vehicles have one row a second, so this shuffles the whole table, and its order decides how well that
+    compresses. Grouped by vehicle first, rows lie next to similar ones. With texts last, the lowest and the highest
+    numbers of a lone row are two equal runs, of which the second takes next to no space.
+    """
+    texts = [f.name for f in wide.schema if isinstance(f.dataType, StringType)]
+    measures = [c for c in wide.columns if c not in [*SECOND, "hour", *texts]] + [c for c in texts if c not in SECOND]
     agree = F.lit(True)
     for c in measures:
         agree = agree & F.col(f"low.{c}").eqNullSafe(F.col(f"high.{c}"))
-    groups = repaired(wide).groupBy(*SECOND).agg(
+    groups = repaired(wide).groupBy("vehicle_id", "timestep_time").agg(
         F.struct(*(F.min(c).alias(c) for c in measures)).alias("low"),
         F.struct(*(F.max(c).alias(c) for c in measures)).alias("high"),
     )
@@ -63,7 +74,8 @@ def clean_rows(wide: DataFrame) -> DataFrame:
     among them; a value that only some of them have is kept.
     """
     groups, agree = _seconds(wide)
-    return groups.where(agree).select(*(F.col(c) if c in SECOND else F.col(f"low.{c}").alias(c) for c in wide.columns))
+    known = {**{c: F.col(c) for c in SECOND}, "hour": _hour()}
+    return groups.where(agree).select(*(known.get(c, F.col(f"low.{c}")).alias(c) for c in wide.columns))
 
 
 def clean_telemetry(

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from citytrace.operators import analytics as A
-from citytrace.plans import batch, history, models, preparation
+from citytrace.plans import batch, history, models, preparation, trips
 from citytrace.sources.telemetry import read_wide
 
 
@@ -54,6 +54,14 @@ def test_rankings_use_group_limits(spark, sf001):
     assert "TakeOrderedAndProject" in plan(A.longest_wait(means, "vehicle_lane"))
 
 
+def test_cleaning_shuffles_compressible_rows(spark, sf001):
+    p = plan(trips.clean_rows(read_wide(spark, sf001)))
+    assert re.search(r"^Arguments: hashpartitioning\(vehicle_id#\d+, timestep_time#\d+", p, flags=re.M)
+    lowest = re.findall(r"partial_min\((\w+)#", p)
+    assert len(lowest) == 24 and "hour" not in lowest
+    assert sorted(lowest[-4:]) == ["vehicle_eclass", "vehicle_lane", "vehicle_route", "vehicle_type"]
+
+
 JOBS = [
     batch.region_filter,
     batch.lane_report,

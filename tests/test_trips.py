@@ -46,6 +46,24 @@ def test_contradictions_go_to_quarantine_as_they_came(spark, tmp_path):
     assert sorted((r.vehicle_type, r.vehicle_speed) for r in spark.read.parquet(aside).collect()) == [("CAR", 1.0), ("CAR", 2.0)]
 
 
+def test_odd_rows_are_cleaned_alike(spark):
+    # Made-up rows: a repeat with another hour, gaps that fill each other, two lanes for one second, and rows without a vehicle or a time.
+    def row(time, vehicle, **values):
+        return tuple({"timestep_time": time, "vehicle_id": vehicle, **values}.get(n) for n in schemas.WIDE.fieldNames())
+
+    rows = [
+        row(7200.0, "a", vehicle_lane="l", hour=5.0), row(7200.0, "a", vehicle_lane="l", hour=None),
+        row(1.0, "a", vehicle_speed=2.0), row(1.0, "a", vehicle_lane="m"),
+        row(1.0, "b", vehicle_lane="l"), row(1.0, "b", vehicle_lane="m"),
+        row(1.0, None, vehicle_lane="l"), row(None, "a", hour=3.0), row(None, "a", hour=4.0),
+    ]
+    clean = trips.clean_rows(spark.createDataFrame(rows, schemas.WIDE))
+    assert clean.schema == schemas.WIDE
+    found = {(r.timestep_time, r.vehicle_id, r.vehicle_lane, r.vehicle_speed, r.hour) for r in clean.collect()}
+    assert found == {(7200.0, "a", "l", None, 2.0), (1.0, "a", "m", 2.0, 0.0), (1.0, None, "l", None, 0.0), (None, "a", None, None, None)}
+    assert not trips.clean_rows(spark.createDataFrame([], schemas.WIDE)).collect()
+
+
 def test_episodes_end_where_traffic_flows(spark, tmp_path):
     # Made-up waits: minutes 0, 1 and 3 are jammed, minute 2 is not.
     waits = [(0.0, "a", 10.0), (60.0, "a", 30.0), (61.0, "b", 20.0), (120.0, "c", 1.0), (180.0, "a", 12.0), (181.0, "d", None)]
