stream_top_visited: check each message once and keep decoding compiled

Symptom: The live ranking of visited cells took 1541 JVM CPU seconds a GB of messages, nearly all of it in the stage that decodes them.
Evidence: That stage used 26 CPU seconds for 422100 messages. The test for a whole record stood in each of 14 columns, and every number repeated its trimming and conversion. This made a method of 28367 bytes, and the JVM only interprets methods over 8000 bytes.
Fix: Test the record once, in a projection before the fields, and match and convert each number without repeating its trimming. The longest method is now 6577 bytes. Decoded values stay the same, for junk and odd numbers too.
Effect: at 1 GB of input CPU 487 -> 326 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1797 -> 616 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 74 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 511 -> 315 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -80,7 +80,8 @@ def trimmed_text(c: Column) -> Column:
 
 
 # A plain decimal number with an optional exponent: "47.052", "-3", ".5", "1e-05".
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = f"^{_NUMBER}$"
 
 
 def text_to_double(c: Column) -> Column:
@@ -89,16 +90,15 @@ def text_to_double(c: Column) -> Column:
     Only plain decimal or exponent notation counts, so type suffixes such as
     ``1.5d``, words such as ``NaN`` and values beyond the double range give NULL.
     """
-    t = trimmed_text(c)
-    d = t.try_cast("double")
-    return F.when(t.rlike(NUMBER_PATTERN) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    d = F.when(c.rlike(rf"^\s*{_NUMBER}\s*$"), c.try_cast("double"))
+    return F.nullif(F.nullif(d, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def text_to_int(c: Column) -> Column:
     """A whole number written as text; NULL for fractions, junk or overflow."""
     d = text_to_double(c)
-    whole = (d == F.floor(d)) & (d >= F.lit(-2147483648.0)) & (d <= F.lit(2147483647.0))
-    return F.when(whole, d.cast("int"))
+    i = d.try_cast("int")
+    return F.when(d == i, i)
 
 
 def row_key(*cols: Column) -> Column:

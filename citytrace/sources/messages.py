@@ -89,20 +89,23 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     # A JSON array, string or number is not a record, even where the parser would accept it.
     is_object = F.col("text").rlike(r"^[ \t\r\n]*\{") & ~F.contains("text", F.lit(_END))
     whole = is_object & (F.size("m") == 2) & F.get("m", F.lit(0)).isNotNull() & (F.get("m", F.lit(1))["vehicle_id"] == _END)
-    bad = ~F.coalesce(whole, F.lit(False))
+    # Checked once, before the fields: repeated in each of them, the check makes code too long for the JVM to compile.
+    records = messages.select(*keep, text.alias("text"), parsed.alias("m")).select(
+        *keep, "text", F.coalesce(whole, F.lit(False)).alias("decoded"), F.when(whole, F.get("m", F.lit(0))).alias("record")
+    )
 
     def field(name: str) -> Column:
-        raw = F.get("m", F.lit(0))[name]
+        raw = F.col("record")[name]
         if name == "timestep_time":
             value = text_to_int(raw)
         elif name in ("vehicle_id", "location_id"):
             value = trimmed_text(raw)
         else:
             value = text_to_double(raw)
-        return F.when(~bad, value).alias(name)
+        return value.alias(name)
 
-    return messages.select(*keep, text.alias("text"), parsed.alias("m")).select(
-        *keep, *[field(n) for n in schemas.COMPACT_COLUMNS], F.when(bad, F.col("text")).alias(CORRUPT), (~bad).alias("decoded")
+    return records.select(
+        *keep, *[field(n) for n in schemas.COMPACT_COLUMNS], F.when(~F.col("decoded"), F.col("text")).alias(CORRUPT), "decoded"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from citytrace import schemas
-from citytrace.functions.columns import coerce, grid_cell, half_width, with_row_key
+from citytrace.functions.columns import coerce, grid_cell, half_width, text_to_double, text_to_int, with_row_key
 
 
 def test_grid_cell_edges_and_negatives(spark):
@@ -35,6 +35,18 @@ def test_coerce(spark):
     assert out[0].timestep_time == 7 and out[0].location_id == "x"
 
 
+def test_numbers_in_text(spark):
+    # Made-up texts: numbers in every notation, with white space, beyond their type's range, and junk.
+    wanted = {
+        "1": (1.0, 1), " -3\n": (-3.0, -3), "\x0b+4.\f": (4.0, 4), ".5": (0.5, None), "1e3": (1000.0, 1000), "2147483647": (2147483647.0, 2147483647),
+        "2147483648": (2147483648.0, None), "-2147483648.5": (-2147483648.5, None), "1e400": (None, None), "-1e400": (None, None), "1e-400": (0.0, 0),
+        "": (None, None), " ": (None, None), "NaN": (None, None), "Infinity": (None, None), "1.5d": (None, None), "1 2": (None, None), "9\x1f": (None, None), None: (None, None),
+    }
+    texts = spark.createDataFrame([(text,) for text in wanted], "text string")
+    found = texts.select("text", text_to_double(F.col("text")).alias("d"), text_to_int(F.col("text")).alias("i")).collect()
+    assert {r.text: (r.d, r.i) for r in found} == wanted
+
+
 def test_command_line_lists_and_runs(spark, sf001, capsys):
     from citytrace.__main__ import jobs, main
 

@@ -8,6 +8,7 @@ import pytest
 
 from citytrace.operators import analytics as A
 from citytrace.plans import batch, history, models, preparation, trips
+from citytrace.sources.messages import decode_messages, read_message_log
 from citytrace.sources.telemetry import read_wide
 
 
@@ -62,6 +63,13 @@ def test_cleaning_shuffles_compressible_rows(spark, sf001):
     assert sorted(lowest[-4:]) == ["vehicle_eclass", "vehicle_lane", "vehicle_route", "vehicle_type"]
 
 
+def test_decoding_is_compiled(spark, sf001):
+    executed = decode_messages(read_message_log(spark, sf001))._jdf.queryExecution().executedPlan()
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(executed)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000  # the JVM only interprets longer methods
+
+
 JOBS = [
     batch.region_filter,
     batch.lane_report,
