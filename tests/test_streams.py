@@ -29,6 +29,30 @@ def test_live_job_matches_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
 
+def test_live_pollution_of_odd_numbers(spark, tmp_path):
+    from citytrace import schemas
+    from citytrace.sources.messages import read_message_log
+    from citytrace.streaming.jobs import DecodedMessages
+
+    # Made-up messages: numbers with white space, junk that counts as 0, a missing cell, and a text that is no record.
+    texts = [
+        '{"location_id": "a", "vehicle_CO2": " 1.5 ", "vehicle_CO": "1e1", "vehicle_noise": "NaN"}', '{"location_id": "a", "vehicle_CO2": "1e400"}',
+        '{"location_id": " ", "vehicle_HC": 12, "vehicle_PMx": ""}', '{"location_id": "b", "vehicle_CO2": "2.5d"}', '{"location_id": "c"} 7', None,
+    ]
+    rows = [(i, 0, None, None, text and bytearray(text.encode()), "cars", 0) for i, text in enumerate(texts)]
+    log = spark.createDataFrame(rows, schemas.MESSAGE).withColumn("timestamp", F.timestamp_seconds(F.lit(20)))
+    log.write.parquet(str(tmp_path / "telemetry_messages.parquet"))
+    ranked = S.stream_top_polluted(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [(r.location_id, r.pollution) for r in ranked] == [(None, 12.0), ("a", 11.5), ("b", 0.0)]
+
+    decoding = DecodedMessages(str(tmp_path / "kept")).start(read_message_log(spark, str(tmp_path), True), str(tmp_path / "ck"), {"availableNow": True})
+    decoding.awaitTermination()
+    plan = decoding._jsq.streamingQuery().lastExecution().executedPlan()
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000  # the JVM only interprets longer methods
+
+
 def test_flow_keys_are_stable(spark, sf001):
     a = S.stream_cell_flow(spark, sf001)
     b = S.stream_cell_flow(spark, sf001)
